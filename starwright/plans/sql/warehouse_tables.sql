@@ -118,26 +118,26 @@ delivery_milestones AS (
                    THEN trunc((epoch_us(delivered_at) - epoch_us(shipped_at)) / 3600000000.0) END AS INTEGER) AS actual_hours
   FROM milestones
 ),
-loc_cities AS (
-  SELECT DISTINCT lower(rtrim(nfc_normalize(city))) AS ck FROM (
-    SELECT city FROM shipment_details UNION ALL SELECT origin FROM routes UNION ALL SELECT destination FROM routes)
-  WHERE city IS NOT NULL
-),
+location_rows AS (
+  SELECT DISTINCT lower(rtrim(nfc_normalize(city))) AS ck, postal_code FROM shipment_details WHERE city IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT ck, CAST(NULL AS VARCHAR) FROM (
+    SELECT lower(rtrim(nfc_normalize(c))) AS ck FROM (SELECT origin AS c FROM routes UNION ALL SELECT destination FROM routes)
+    WHERE c IS NOT NULL)
+  WHERE ck NOT IN (SELECT lower(rtrim(nfc_normalize(city))) FROM shipment_details WHERE city IS NOT NULL)
+),
+loc_cities AS (SELECT DISTINCT ck FROM location_rows),
 ship_routes AS (
   SELECT o.id AS source_shipment_id, o.sale_id, o.shipped_at, o.method, r.id AS source_route_id, r.carrier_id,
-         r.est_hours, o.shipped_at + r.est_hours * INTERVAL 1 HOUR AS est_ts
+         r.origin, r.est_hours, o.shipped_at + r.est_hours * INTERVAL 1 HOUR AS est_ts
   FROM (SELECT DISTINCT * FROM shipment_orders) o JOIN routes r ON r.carrier_id = o.id % 50 + 1
   WHERE r.carrier_id IN (SELECT carrier_id FROM dim_carrier)
     AND CAST(o.shipped_at AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2027-01-01'
     AND CAST(o.shipped_at + r.est_hours * INTERVAL 1 HOUR AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2027-01-01'
     AND lower(rtrim(nfc_normalize(r.origin))) IN (SELECT ck FROM loc_cities)
 ),
-ship_best AS (
-  SELECT * FROM ship_routes s
-  WHERE source_route_id = (SELECT min(source_route_id) FROM ship_routes b WHERE b.source_shipment_id = s.source_shipment_id)
-),
-shipments_unique AS (
-  SELECT s.source_shipment_id, s.source_route_id, s.carrier_id, s.method,
+ship_lines AS (
+  SELECT s.source_shipment_id, s.source_route_id, s.carrier_id, s.method, s.origin,
          CAST(strftime(s.shipped_at, '%Y%m%d') AS INTEGER) AS ship_date_key,
          CAST(strftime(s.est_ts, '%Y%m%d') AS INTEGER) AS est_date_key,
          m.delivery_date_key, m.status_id,
@@ -146,8 +146,8 @@ shipments_unique AS (
                    THEN (CASE WHEN s.est_hours > 168 THEN 72 ELSE s.est_hours END) ELSE m.actual_hours END AS INTEGER) AS actual_hours,
          CAST(CASE WHEN lower(rtrim(nfc_normalize(s.method))) = 'express' THEN s.est_hours * 1000 + 20000
                    ELSE s.est_hours * 500 + 10000 END AS DECIMAL(18,2)) AS cost,
-         l.id AS source_line_id, l.product_id, i.customer_id, d.id AS source_detail_id
-  FROM ship_best s
+         l.id AS source_line_id, l.product_id, i.customer_id, d.id AS source_detail_id, d.city AS detail_city
+  FROM ship_routes s
   JOIN delivery_milestones m ON m.shipment_id = s.source_shipment_id
   JOIN invoices i ON i.id = s.sale_id
   JOIN (SELECT DISTINCT id, invoice_id, product_id FROM invoice_lines) l ON l.invoice_id = i.id
@@ -156,3 +156,18 @@ shipments_unique AS (
     AND l.product_id IN (SELECT product_id FROM dim_product)
     AND lower(rtrim(nfc_normalize(d.city))) IN (SELECT ck FROM loc_cities)
 ),
+shipments_unique AS (
+  SELECT * FROM ship_lines s
+  WHERE source_route_id = (SELECT min(source_route_id) FROM ship_routes b WHERE b.source_shipment_id = s.source_shipment_id)
+),
+shipments_fanout AS (
+  SELECT s.* FROM ship_lines s
+  JOIN location_rows o ON o.ck = lower(rtrim(nfc_normalize(s.origin)))
+  JOIN location_rows d ON d.ck = lower(rtrim(nfc_normalize(s.detail_city)))
+),
+unique_orders AS (
+  SELECT source_shipment_id, min(carrier_id) AS carrier_id, min(ship_date_key) AS ship_date_key,
+         min(est_date_key) AS est_date_key, min(delivery_date_key) AS delivery_date_key,
+         min(est_hours) AS est_hours, min(actual_hours) AS actual_hours, min(cost) AS cost, min(method) AS method
+  FROM shipments_unique GROUP BY source_shipment_id
+),

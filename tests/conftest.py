@@ -74,7 +74,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.6g}")
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, datetime):

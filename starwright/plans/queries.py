@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starwright.plans import analysis, loads
+from starwright.plans import analysis, checks, hygiene, loads
 
 ALL = {
     "load_dim_date": loads.load_dim_date,
@@ -35,4 +35,24 @@ ALL = {
     "shipments_by_status": analysis.shipments_by_status,
     "table_row_counts": analysis.table_row_counts,
     "table_samples": analysis.table_samples,
+    "duplicate_emails": hygiene.duplicate_emails,
+    "duplicate_product_names": hygiene.duplicate_product_names,
+    "duplicate_report": hygiene.duplicate_report,
+    "orphan_report": hygiene.orphan_report,
+    "purge_orphan_lines": hygiene.purge_orphan_lines,
+    "deduplicate_lines": hygiene.deduplicate_lines,
+    "deduplicate_customers": hygiene.deduplicate_customers,
+    "constraint_violations": hygiene.constraint_violations,
+    "customer_duplicate_clusters": hygiene.customer_duplicate_clusters,
+    "check_foreign_keys": checks.check_foreign_keys,
+    "check_completeness": checks.check_completeness,
+    "check_ranges": checks.check_ranges,
+    "check_date_order": checks.check_date_order,
+    "check_uniqueness": checks.check_uniqueness,
+    "check_mean_bounds": checks.check_mean_bounds,
+    "check_distribution": checks.check_distribution,
+    "validation_suite": checks.validation_suite,
+    "validation_summary": checks.validation_summary,
+    "validation_errors": checks.validation_errors,
+    "validation_warnings": checks.validation_warnings,
 }

@@ -171,3 +171,67 @@ unique_orders AS (
          min(est_hours) AS est_hours, min(actual_hours) AS actual_hours, min(cost) AS cost, min(method) AS method
   FROM shipments_unique GROUP BY source_shipment_id
 ),
+sales_stats AS (
+  SELECT CAST(sum(total) AS DECIMAL(38,2)) AS s, count(*) AS n,
+         CAST(sum(total) * 100 AS HUGEINT) * 10000 AS micro FROM fact_sales
+),
+dq_suite AS (
+  SELECT 'Integridad Referencial' AS category, 'fact_sales' AS table_name, 'date_key' AS column_name,
+         'FK Validation' AS check_type, 'Registros en fact_sales con date_key que no existe en dim_date' AS description,
+         count(*) FILTER (WHERE date_key IS NULL OR date_key NOT IN (SELECT date_key FROM dim_date)) AS affected_rows,
+         'Error' AS fail_status, CAST(NULL AS VARCHAR) AS detail FROM fact_sales
+  UNION ALL SELECT 'Integridad Referencial', 'fact_sales', 'product_id', 'FK Validation',
+         'Registros en fact_sales con product_id que no existe en dim_product',
+         count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM dim_product)), 'Error', NULL FROM fact_sales
+  UNION ALL SELECT 'Integridad Referencial', 'fact_sales', 'customer_id', 'FK Validation',
+         'Registros en fact_sales con customer_id que no existe en dim_customer',
+         count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customer)), 'Error', NULL FROM fact_sales
+  UNION ALL SELECT 'Integridad Referencial', 'fact_inventory', 'product_id', 'FK Validation',
+         'Registros en fact_inventory con product_id que no existe en dim_product',
+         count(*) FILTER (WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM dim_product)), 'Error', NULL FROM fact_inventory
+  UNION ALL SELECT 'Integridad Referencial', 'fact_shipments', 'customer_id', 'FK Validation',
+         'Registros en fact_shipments con customer_id que no existe en dim_customer',
+         count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customer)), 'Error', NULL FROM shipments_fanout
+  UNION ALL SELECT 'Completitud de Datos', 'dim_product', 'product_name', 'NULL Check', 'Productos sin nombre',
+         count(*) FILTER (WHERE product_name IS NULL OR trim(product_name, ' ') = ''), 'Error', NULL FROM dim_product
+  UNION ALL SELECT 'Completitud de Datos', 'dim_customer', 'customer_name', 'NULL Check', 'Clientes sin nombre',
+         count(*) FILTER (WHERE customer_name IS NULL OR trim(customer_name, ' ') = ''), 'Error', NULL FROM dim_customer
+  UNION ALL SELECT 'Completitud de Datos', 'fact_sales', 'quantity', 'NULL Check', 'Ventas sin cantidad',
+         count(*) FILTER (WHERE quantity IS NULL), 'Error', NULL FROM fact_sales
+  UNION ALL SELECT 'Lógica de Negocio', 'fact_sales', 'quantity', 'Range Check', 'Ventas con cantidad menor o igual a cero',
+         count(*) FILTER (WHERE quantity <= 0), 'Error', NULL FROM fact_sales
+  UNION ALL SELECT 'Lógica de Negocio', 'fact_sales', 'unit_price', 'Range Check', 'Ventas con precio unitario menor o igual a cero',
+         count(*) FILTER (WHERE unit_price <= 0), 'Error', NULL FROM fact_sales
+  UNION ALL SELECT 'Lógica de Negocio', 'fact_inventory', 'quantity', 'Range Check', 'Inventario con cantidad negativa',
+         count(*) FILTER (WHERE quantity < 0), 'Advertencia', NULL FROM fact_inventory
+  UNION ALL SELECT 'Lógica de Negocio', 'fact_shipments', 'delivery_date_key', 'Date Logic', 'Envíos entregados antes de la fecha de envío',
+         count(*) FILTER (WHERE delivery_date_key < ship_date_key), 'Error', NULL FROM shipments_fanout
+  UNION ALL SELECT 'Calidad de Datos', 'dim_product', 'product_name', 'Duplicate Check', 'Posibles valores duplicados en nombres de producto',
+         count(*) - count(DISTINCT lower(rtrim(nfc_normalize(product_name)))), 'Advertencia', NULL FROM dim_product
+),
+dq_mean AS (
+  SELECT 'Estadísticas' AS category, 'fact_sales' AS table_name, 'total' AS column_name, 'Stats Check' AS check_type,
+         CASE WHEN n = 0 THEN 'Éxito' WHEN s < 10000 * n OR s > 10000000 * n THEN 'Advertencia' ELSE 'Éxito' END AS status,
+         CASE WHEN n = 0 THEN 'Verificación de promedio de ventas: sin ventas'
+              ELSE 'Verificación de promedio de ventas: ' || (CASE WHEN micro < 0 THEN '-' ELSE '' END)
+                   || CAST(((2 * abs(micro) + n) // (2 * n)) // 1000000 AS VARCHAR) || '.'
+                   || lpad(CAST(((2 * abs(micro) + n) // (2 * n)) % 1000000 AS VARCHAR), 6, '0') END AS description,
+         CAST(n AS BIGINT) AS affected_rows, CAST(NULL AS VARCHAR) AS detail
+  FROM sales_stats
+),
+dq_distribution AS (
+  SELECT 'Distribución de Datos' AS category, 'dim_product' AS table_name, 'category' AS column_name,
+         'Distribution Check' AS check_type, 'Informativo' AS status,
+         'Distribución de productos por categoría' AS description, count(*) AS affected_rows,
+         'Categoría: ' || min(category) || ' - Cantidad: ' || count(*) AS detail
+  FROM dim_product GROUP BY lower(rtrim(nfc_normalize(category)))
+),
+dq_results AS (
+  SELECT TIMESTAMP '2023-01-01 00:00:00' AS checked_at, category, table_name, column_name, check_type,
+         CASE WHEN affected_rows > 0 THEN fail_status ELSE 'Éxito' END AS status, description,
+         CAST(affected_rows AS BIGINT) AS affected_rows, detail FROM dq_suite
+  UNION ALL SELECT TIMESTAMP '2023-01-01 00:00:00', category, table_name, column_name, check_type, status, description,
+         affected_rows, detail FROM dq_mean
+  UNION ALL SELECT TIMESTAMP '2023-01-01 00:00:00', category, table_name, column_name, check_type, status, description,
+         CAST(affected_rows AS BIGINT), detail FROM dq_distribution
+),

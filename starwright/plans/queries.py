@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starwright.plans import analysis, checks, hygiene, loads
+from starwright.plans import analysis, checks, history, hygiene, loads
 
 ALL = {
     "load_dim_date": loads.load_dim_date,
@@ -55,4 +55,10 @@ ALL = {
     "validation_summary": checks.validation_summary,
     "validation_errors": checks.validation_errors,
     "validation_warnings": checks.validation_warnings,
+    "seed_load_control": history.seed_load_control,
+    "incremental_sales_load": history.incremental_sales_load,
+    "incremental_inventory_load": history.incremental_inventory_load,
+    "detect_product_changes": history.detect_product_changes,
+    "scd2_product_history": history.scd2_product_history,
+    "product_current_upsert": history.product_current_upsert,
 }

@@ -235,3 +235,21 @@ dq_results AS (
   UNION ALL SELECT TIMESTAMP '2023-01-01 00:00:00', category, table_name, column_name, check_type, status, description,
          CAST(affected_rows AS BIGINT), detail FROM dq_distribution
 ),
+change_std AS (
+  SELECT *, CASE
+      WHEN contains(lower(nfc_normalize(category)), 'lectron') THEN 'Electrónicos'
+      WHEN contains(lower(nfc_normalize(category)), 'lectrod') THEN 'Electrodomésticos'
+      WHEN contains(lower(nfc_normalize(category)), 'mueb') OR contains(lower(nfc_normalize(category)), 'mobil') THEN 'Muebles'
+      WHEN contains(lower(nfc_normalize(category)), 'celul') OR contains(lower(nfc_normalize(category)), 'movil')
+        OR contains(lower(nfc_normalize(category)), 'móvil') OR contains(lower(nfc_normalize(category)), 'phone') THEN 'Celulares'
+      WHEN contains(lower(nfc_normalize(category)), 'comp') OR contains(lower(nfc_normalize(category)), 'laptop')
+        OR contains(lower(nfc_normalize(category)), 'pc') THEN 'Computadores'
+      ELSE category END AS std_category
+  FROM (SELECT DISTINCT * FROM product_changes)
+),
+changes_clean AS (
+  SELECT change_id, product_id, changed_at, name, description, std_category AS category,
+         CAST(CASE WHEN price < 1000 AND lower(rtrim(nfc_normalize(std_category))) = 'electrónicos' THEN 50000
+                   WHEN price > 10000000 THEN 5000000 ELSE price END AS DECIMAL(18,2)) AS price
+  FROM change_std
+),

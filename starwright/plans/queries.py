@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starwright.plans import analysis, checks, history, hygiene, loads
+from starwright.plans import analysis, catalog, checks, history, hygiene, loads
+from starwright.streaming import loads as streams
 
 ALL = {
     "load_dim_date": loads.load_dim_date,
@@ -61,4 +62,12 @@ ALL = {
     "detect_product_changes": history.detect_product_changes,
     "scd2_product_history": history.scd2_product_history,
     "product_current_upsert": history.product_current_upsert,
+    "column_profile": catalog.column_profile,
+    "column_profile_approx": catalog.column_profile_approx,
+    "catalog_tables": catalog.catalog_tables,
+    "catalog_columns": catalog.catalog_columns,
+    "catalog_report": catalog.catalog_report,
+    "stream_sales_load": streams.stream_sales_load,
+    "stream_inventory_load": streams.stream_inventory_load,
+    "stream_product_history": streams.stream_product_history,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starwright.plans import analysis, catalog, checks, history, hygiene, loads
+from starwright.plans import analysis, catalog, checks, history, hygiene, loads, pipeline
 from starwright.streaming import loads as streams
 
 ALL = {
@@ -70,4 +70,8 @@ ALL = {
     "stream_sales_load": streams.stream_sales_load,
     "stream_inventory_load": streams.stream_inventory_load,
     "stream_product_history": streams.stream_product_history,
+    "ingest_sources": pipeline.ingest_sources,
+    "fill_missing": pipeline.fill_missing,
+    "cleanse_warehouse": pipeline.cleanse_warehouse,
+    "build_warehouse": pipeline.build_warehouse,
 }

@@ -159,7 +159,7 @@ def dim_location(details: DataFrame, routes: DataFrame, as_of: datetime) -> Data
 
 def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product: DataFrame,
                d_customer: DataFrame, d_employee: DataFrame, as_of: datetime,
-               ) -> tuple[DataFrame, DataFrame]:
+               require_known: bool = True) -> tuple[DataFrame, DataFrame]:
     """Sales at sale-line grain; returns (fact, lines rejected for NULL quantity or price).
 
     Header-level filters (calendar day, known customer and employee) run on invoices before the
@@ -168,11 +168,12 @@ def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product:
     """
     heads = (invoices.filter(cal.contains(F.col("sold_at")))
              .select(F.col("id").alias("source_sale_id"), "sold_at", "customer_id", "employee_id"))
-    heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
-    heads = keep_existing(heads, "employee_id", d_employee, "employee_id")
     body = (lines.repartition("invoice_id")
             .dropDuplicates(["invoice_id", "id"]))
-    body = keep_existing(body, "product_id", d_product, "product_id")
+    if require_known:
+        heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
+        heads = keep_existing(heads, "employee_id", d_employee, "employee_id")
+        body = keep_existing(body, "product_id", d_product, "product_id")
     joined = body.join(heads, F.col("invoice_id") == F.col("source_sale_id"))
     good, rejected = split_required(joined, ["quantity", "unit_price"])
     fact = good.select(
@@ -193,16 +194,18 @@ def repaired_stock(q: Column) -> Column:
     return replace_outliers(q, [(q < 0, 0), (q > R.STOCK_CEILING, R.STOCK_CEILING_VALUE)]).cast("int")
 
 
-def inventory_rows(readings: DataFrame, cal: Calendar, d_product: DataFrame) -> DataFrame:
+def inventory_rows(readings: DataFrame, cal: Calendar, d_product: DataFrame,
+                   require_known: bool = True) -> DataFrame:
     """Distinct readings on a calendar day of a known product (before the quantity rules)."""
     r = readings.filter(cal.contains(F.col("updated_at"))).dropDuplicates(["id"])
-    return keep_existing(r, "product_id", d_product, "product_id")
+    return keep_existing(r, "product_id", d_product, "product_id") if require_known else r
 
 
 def fact_inventory(readings: DataFrame, cal: Calendar, d_product: DataFrame, as_of: datetime,
-                   keep_reading_time: bool = False) -> tuple[DataFrame, DataFrame]:
+                   keep_reading_time: bool = False, require_known: bool = True,
+                   ) -> tuple[DataFrame, DataFrame]:
     """One row per stock reading; returns (fact, readings rejected for NULL quantity)."""
-    good, rejected = split_required(inventory_rows(readings, cal, d_product), ["quantity"])
+    good, rejected = split_required(inventory_rows(readings, cal, d_product, require_known), ["quantity"])
     cols = [
         F.col("id").alias("inventory_fact_id"),
         date_key(F.to_date("updated_at")).alias("date_key"),

@@ -83,18 +83,16 @@ def build_dimension(src: DataFrame, id_col: str, out_id: str, key_col: str, key_
     """Copy a source table into a dimension keyed by its source id.
 
     Returns (dimension, quarantine). ``columns`` are the projected attributes; rows with a NULL in
-    any ``required`` source column go to quarantine. ``distinct_ids`` keeps one row per id when the
-    source may repeat rows.
+    any ``required`` source column go to quarantine. ``distinct_ids`` keeps one row per id for
+    sources that may repeat rows; sources whose ids are unique need no such shuffle.
     """
     base = src.dropDuplicates([id_col]) if distinct_ids else src
-    good, rejected = split_required(base, required)
-    dim = good.select(
+    return split_required(base, required).map(lambda good: good.select(
         F.col(id_col).alias(out_id),
         prefixed_key(key_prefix, F.col(id_col)).alias(key_col),
         *columns,
         *audit_columns(as_of),
-    )
-    return dim, rejected
+    ))
 
 
 def region_lookup(city: Column, regions, default: str) -> Column:

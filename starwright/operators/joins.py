@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from starwright.config import BROADCAST_MAX_ROWS
 
 
+ROW_COUNT_ATTR = "_starwright_row_count"
+
+
+def known_row_count(df: DataFrame) -> int | None:
+    """Row count recorded for a stored table when it was written, if any."""
+    return getattr(df, ROW_COUNT_ATTR, None)
+
+
+def with_row_count(df: DataFrame, n: int) -> DataFrame:
+    """Attach a row count measured while the table was written."""
+    setattr(df, ROW_COUNT_ATTR, n)
+    return df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
@@ -16,6 +30,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     a fixed list). Above the bound the frame is returned unmarked, and Spark shuffles both
     sides, with adaptive execution splitting skewed keys.
     """
+    if known_rows is None:
+        known_rows = known_row_count(df)
     n = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -27,7 +43,8 @@ def keep_existing(df: DataFrame, col: str, dim: DataFrame, dim_col: str,
     The dimension's keys are broadcast when their count is within ``max_broadcast_rows``;
     otherwise both sides shuffle on the key.
     """
-    keys = bounded_broadcast(dim.select(F.col(dim_col).alias("__k")), max_broadcast_rows)
+    keys = bounded_broadcast(dim.select(F.col(dim_col).alias("__k")), max_broadcast_rows,
+                             known_row_count(dim))
     return df.join(keys, F.col(col) == F.col("__k"), "left_semi")
 
 
@@ -43,3 +60,18 @@ def drop_existing(df: DataFrame, col: str, dim: DataFrame, dim_col: str,
     if null_is_orphan:
         return orphans
     return orphans.filter(F.col(col).isNotNull())
+
+
+def map_distinct(df: DataFrame, col: str, outputs: dict, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add columns computed from ``col`` by evaluating each expression once per distinct value.
+
+    ``outputs`` maps new column names to functions of the value column. Rule chains over text
+    (collation-aware matching) cost far more per row than a hash lookup, and columns such as
+    categories, cities or statuses hold few distinct values, so the rules run on the distinct
+    values and the results join back on the raw value (NULL matching NULL). The lookup is
+    broadcast when its size allows, else shuffled.
+    """
+    vals = df.select(F.col(col).alias("__v")).distinct()
+    lookup = vals.select("__v", *[fn(F.col("__v")).alias(name) for name, fn in outputs.items()])
+    lookup = bounded_broadcast(lookup, max_rows)
+    return df.join(lookup, df[col].eqNullSafe(lookup["__v"]), "left").drop("__v")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import date_of_key
 from starwright.functions.text import ci_equal
-from starwright.operators.joins import bounded_broadcast
+from starwright.operators.joins import bounded_broadcast, map_distinct
 from starwright.operators.reports import cube_report, hierarchy_rollup, ordinal_rank, top_k
 from starwright.plans import retail
 from starwright.plans.model import DIMENSIONS, FACTS, table_kind
@@ -88,8 +88,9 @@ def sales_category_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def _customer_regions(wh) -> DataFrame:
-    return wh.table("dim_customer").select("customer_id", "city",
-                                           retail.region_of(F.col("city")).alias("region"))
+    """Customer id, city and region; the region rules run once per distinct city."""
+    c = wh.table("dim_customer").select("customer_id", "city")
+    return map_distinct(c, "city", {"region": retail.region_of})
 
 
 def sales_geo_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from starwright.functions.keys import prefixed_key, stable_id
 from starwright.functions.rules import first_match, map_values, replace_outliers
 from starwright.functions.text import ci_equal, fold, strip_chars
 from starwright.operators import dimensions as dims
-from starwright.operators.joins import bounded_broadcast, keep_existing
+from starwright.operators.joins import bounded_broadcast, keep_existing, map_distinct
 from starwright.operators.quarantine import split_required
 from starwright.plans import rules as R
 
@@ -81,11 +81,19 @@ def standard_category(c: Column) -> Column:
     return first_match(c, R.CATEGORY_RULES)
 
 
-def repaired_price(price: Column, category: Column) -> Column:
-    """Price with outliers replaced, judged against the standardized category."""
+def is_floor_category(category: Column) -> Column:
+    """The category whose low prices are typing errors (compared ignoring case and trailing spaces)."""
+    return F.coalesce(ci_equal(category, R.PRICE_FLOOR_CATEGORY), F.lit(False))
+
+
+def repaired_price(price: Column, category: Column, floor_category: Column | None = None) -> Column:
+    """Price with outliers replaced, judged against the standardized category.
+
+    ``floor_category`` may carry :func:`is_floor_category` precomputed per distinct category.
+    """
+    in_floor = is_floor_category(category) if floor_category is None else floor_category
     return replace_outliers(price, [
-        ((price < F.lit(R.PRICE_FLOOR)) & (category == F.lit(R.PRICE_FLOOR_CATEGORY)),
-         F.lit(R.PRICE_FLOOR_VALUE).cast(MONEY)),
+        ((price < F.lit(R.PRICE_FLOOR)) & in_floor, F.lit(R.PRICE_FLOOR_VALUE).cast(MONEY)),
         (price > F.lit(R.PRICE_CEILING), F.lit(R.PRICE_CEILING_VALUE).cast(MONEY)),
     ]).cast(MONEY)
 
@@ -107,14 +115,21 @@ def region_of(city: Column) -> Column:
 
 
 def cleansed_product_values(df: DataFrame) -> DataFrame:
-    """Apply the category rules, then the price rules that depend on the new category."""
-    cat = standard_category(F.col("category"))
-    return (df.withColumn("category", cat)
-              .withColumn("price", repaired_price(F.col("price"), F.col("category"))))
+    """Apply the category rules, then the price rules that depend on the new category.
+
+    The rules run once per distinct raw category.
+    """
+    cols = df.columns
+    mapped = map_distinct(df, "category", {
+        "__cat": standard_category,
+        "__floor": lambda c: is_floor_category(standard_category(c)),
+    })
+    return (mapped.withColumn("price", repaired_price(F.col("price"), F.col("__cat"), F.col("__floor")))
+            .withColumn("category", F.col("__cat")).select(*cols))
 
 
 def dim_product(products: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    src = cleansed_product_values(products.dropDuplicates(["id"]))
+    src = cleansed_product_values(products)
     return dims.build_dimension(
         src, "id", "product_id", "product_key", R.KEY_PREFIX["product"],
         [F.col("name").alias("product_name"), F.col("description"), F.col("category"),
@@ -123,31 +138,32 @@ def dim_product(products: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFr
 
 
 def dim_customer(customers: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    src = map_distinct(customers, "city", {"__city": standard_city})
     return dims.build_dimension(
-        customers.dropDuplicates(["id"]), "id", "customer_id", "customer_key", R.KEY_PREFIX["customer"],
+        src, "id", "customer_id", "customer_key", R.KEY_PREFIX["customer"],
         [F.col("name").alias("customer_name"), normalized_email(F.col("email")).alias("email"),
          normalized_phone(F.col("phone")).alias("phone"), F.col("address"),
-         standard_city(F.col("city")).alias("city"), F.col("postal_code"),
+         F.col("__city").alias("city"), F.col("postal_code"),
          F.lit(R.COUNTRY).alias("country")],
         ["name"], as_of)
 
 
 def dim_employee(employees: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return dims.build_dimension(
-        employees.dropDuplicates(["id"]), "id", "employee_id", "employee_key", R.KEY_PREFIX["employee"],
+        employees, "id", "employee_id", "employee_key", R.KEY_PREFIX["employee"],
         [F.col("name").alias("employee_name"), "job_title", "email", "phone", "hired_at"],
         ["name", "job_title"], as_of)
 
 
 def dim_supplier(suppliers: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return dims.build_dimension(
-        suppliers.dropDuplicates(["id"]), "id", "supplier_id", "supplier_key", R.KEY_PREFIX["supplier"],
+        suppliers, "id", "supplier_id", "supplier_key", R.KEY_PREFIX["supplier"],
         [F.col("name").alias("supplier_name"), "contact", "phone", "address"], ["name"], as_of)
 
 
 def dim_carrier(carriers: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return dims.build_dimension(
-        carriers.dropDuplicates(["id"]), "id", "carrier_id", "carrier_key", R.KEY_PREFIX["carrier"],
+        carriers, "id", "carrier_id", "carrier_key", R.KEY_PREFIX["carrier"],
         [F.col("name").alias("carrier_name"), "contact", "phone", "email"], ["name"], as_of)
 
 
@@ -175,8 +191,8 @@ def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product:
         heads = keep_existing(heads, "employee_id", d_employee, "employee_id")
         body = keep_existing(body, "product_id", d_product, "product_id")
     joined = body.join(heads, F.col("invoice_id") == F.col("source_sale_id"))
-    good, rejected = split_required(joined, ["quantity", "unit_price"])
-    fact = good.select(
+    split = split_required(joined, ["quantity", "unit_price"])
+    return split.map(lambda good: good.select(
         F.col("id").alias("sales_fact_id"),
         date_key(F.to_date("sold_at")).alias("date_key"),
         "product_id", "customer_id", "employee_id", "quantity",
@@ -186,8 +202,7 @@ def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product:
         "source_sale_id",
         F.col("id").alias("source_line_id"),
         _as_of(as_of).alias("loaded_at"),
-    )
-    return fact, rejected.select(lines.columns + ["failed_columns"])
+    ), lambda rejected: rejected.select(lines.columns + ["failed_columns"]))
 
 
 def repaired_stock(q: Column) -> Column:
@@ -205,7 +220,7 @@ def fact_inventory(readings: DataFrame, cal: Calendar, d_product: DataFrame, as_
                    keep_reading_time: bool = False, require_known: bool = True,
                    ) -> tuple[DataFrame, DataFrame]:
     """One row per stock reading; returns (fact, readings rejected for NULL quantity)."""
-    good, rejected = split_required(inventory_rows(readings, cal, d_product, require_known), ["quantity"])
+    split = split_required(inventory_rows(readings, cal, d_product, require_known), ["quantity"])
     cols = [
         F.col("id").alias("inventory_fact_id"),
         date_key(F.to_date("updated_at")).alias("date_key"),
@@ -216,24 +231,31 @@ def fact_inventory(readings: DataFrame, cal: Calendar, d_product: DataFrame, as_
     ]
     if keep_reading_time:
         cols.append("updated_at")
-    return good.select(*cols), rejected
+    return split.map(lambda good: good.select(*cols))
 
 
 def status_id(status: Column) -> Column:
     return map_values(status, R.STATUS_ENCODING, R.STATUS_DEFAULT).cast("int")
 
 
+def with_milestones(orders: DataFrame, cal: Calendar) -> DataFrame:
+    """Add status_id, delivery_date_key and actual_hours to shipment order rows.
+
+    The status rules run once per distinct status text.
+    """
+    o = map_distinct(orders, "status", {"__status_id": status_id})
+    st = F.col("__status_id")
+    done = (st == R.DELIVERED_STATUS) & F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull()
+    return (o.withColumn("status_id", st.cast("int"))
+            .withColumn("delivery_date_key", F.when(done, cal.key_of(F.col("delivered_at"))))
+            .withColumn("actual_hours", F.when(done, hours_between(F.col("shipped_at"), F.col("delivered_at"))))
+            .drop("__status_id"))
+
+
 def delivery_milestones(orders: DataFrame, cal: Calendar) -> DataFrame:
     """Status id, delivery day and actual hours per shipment order (accumulating snapshot)."""
-    o = orders.dropDuplicates(["id"])
-    st = status_id(F.col("status"))
-    done = (st == R.DELIVERED_STATUS) & F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull()
-    return o.select(
-        F.col("id").alias("shipment_id"),
-        st.alias("status_id"),
-        F.when(done, cal.key_of(F.col("delivered_at"))).alias("delivery_date_key"),
-        F.when(done, hours_between(F.col("shipped_at"), F.col("delivered_at"))).alias("actual_hours"),
-    )
+    return with_milestones(orders, cal).select(
+        F.col("id").alias("shipment_id"), "status_id", "delivery_date_key", "actual_hours")
 
 
 def carrier_of(order_id: Column) -> Column:
@@ -241,22 +263,26 @@ def carrier_of(order_id: Column) -> Column:
     return order_id % F.lit(R.CARRIER_COUNT) + F.lit(1)
 
 
-def tariff(method: Column, est_hours: Column) -> Column:
-    """Shipping cost of one order on one route."""
+def is_express(method: Column) -> Column:
+    return F.coalesce(ci_equal(method, R.EXPRESS_METHOD), F.lit(False))
+
+
+def tariff(method: Column, est_hours: Column, express: Column | None = None) -> Column:
+    """Shipping cost of one order on one route; ``express`` may be precomputed per method."""
     per_h, base = R.EXPRESS_TARIFF
     s_per_h, s_base = R.STANDARD_TARIFF
-    express = ci_equal(method, R.EXPRESS_METHOD)
+    express = is_express(method) if express is None else express
     cost = F.when(express, est_hours * per_h + base).otherwise(est_hours * s_per_h + s_base)
     return cost.cast(MONEY)
 
 
 def shipping_cost(orders: DataFrame, routes: DataFrame) -> DataFrame:
-    o = orders.dropDuplicates(["id"]).select(
-        F.col("id").alias("shipment_id"), "method", carrier_of(F.col("id")).alias("carrier_key"))
+    o = map_distinct(orders, "method", {"__express": is_express}).select(
+        F.col("id").alias("shipment_id"), "method", "__express", carrier_of(F.col("id")).alias("carrier_key"))
     r = bounded_broadcast(routes.select(F.col("id").alias("route_id"), "carrier_id", "est_hours"))
     j = o.join(r, F.col("carrier_key") == F.col("carrier_id"))
     return j.select("shipment_id", "route_id", "carrier_id", "method", "est_hours",
-                    tariff(F.col("method"), F.col("est_hours")).alias("cost"))
+                    tariff(F.col("method"), F.col("est_hours"), F.col("__express")).alias("cost"))
 
 
 def repaired_est_hours(h: Column) -> Column:
@@ -289,36 +315,33 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
     id, then destinations on the order id); routes and locations, which are small lookup tables,
     fan rows out last through broadcast joins.
     """
-    ms = delivery_milestones(orders, cal)
-    o = (orders.dropDuplicates(["id"])
-         .filter(cal.contains(F.col("shipped_at")))
-         .select(F.col("id").alias("source_shipment_id"), "sale_id", "shipped_at", "method",
-                 carrier_of(F.col("id")).alias("carrier_key"))
-         .join(ms, F.col("source_shipment_id") == F.col("shipment_id")).drop("shipment_id"))
-
-    r = keep_existing(routes, "carrier_id", d_carrier, "carrier_id")
-    r = bounded_broadcast(r.select(F.col("id").alias("source_route_id"), "carrier_id",
-                                   F.col("origin").alias("route_origin"), "est_hours"))
-    # Order x route: estimated day must be a calendar day.
-    est_ts = F.timestamp_add("HOUR", F.col("est_hours"), F.col("shipped_at"))
+    o = with_milestones(orders.filter(cal.contains(F.col("shipped_at"))), cal)
+    o = map_distinct(o, "method", {"__express": is_express}).select(
+        F.col("id").alias("source_shipment_id"), "sale_id", "shipped_at", "method", "__express",
+        carrier_of(F.col("id")).alias("carrier_key"), "status_id", "delivery_date_key", "actual_hours")
 
-    locs = d_location.select("location_id", "city")
+    # Locations by folded city; the unique variant keeps the lowest location id per city.
+    locs = d_location.select("location_id", fold("city").alias("city_key"))
     if unique:
-        locs = locs.groupBy(fold("city").alias("city_key")).agg(F.min("location_id").alias("location_id"))
-    else:
-        locs = locs.select("location_id", fold("city").alias("city_key"))
-    locs = bounded_broadcast(locs)
-    origin_cities = locs.select(F.col("city_key").alias("o_city_key")).distinct()
+        locs = locs.groupBy("city_key").agg(F.min("location_id").alias("location_id"))
 
+    # Routes of known carriers whose origin city has a location, with the origin locations.
+    r = keep_existing(routes, "carrier_id", d_carrier, "carrier_id").select(
+        F.col("id").alias("source_route_id"), "carrier_id", "origin", "est_hours")
+    route_origins = r.join(locs, fold("origin") == F.col("city_key")).select(
+        F.col("source_route_id").alias("o_route_id"), F.col("location_id").alias("origin_id"))
+    r = bounded_broadcast(r.join(route_origins.select(F.col("o_route_id").alias("source_route_id")).distinct(),
+                                 "source_route_id", "left_semi").drop("origin"))
+
+    # Order x route: the estimated day must be a calendar day.
+    est_ts = F.timestamp_add("HOUR", F.col("est_hours"), F.col("shipped_at"))
     orders_routes = (o.join(r, F.col("carrier_key") == F.col("carrier_id"))
-                     .filter(cal.contains(est_ts))
-                     .join(bounded_broadcast(origin_cities),
-                           fold("route_origin") == F.col("o_city_key"), "left_semi"))
+                     .filter(cal.contains(est_ts)).drop("carrier_key"))
     if unique:
-        best = (orders_routes.groupBy("source_shipment_id")
-                .agg(F.min("source_route_id").alias("best_route")))
-        orders_routes = (orders_routes.join(best, "source_shipment_id")
-                         .filter(F.col("source_route_id") == F.col("best_route")).drop("best_route"))
+        order_cols = [c for c in orders_routes.columns if c not in ("source_route_id", "carrier_id", "est_hours")]
+        best = orders_routes.groupBy(*order_cols).agg(
+            F.min(F.struct("source_route_id", "carrier_id", "est_hours")).alias("__r"))
+        orders_routes = best.select(*order_cols, "__r.source_route_id", "__r.carrier_id", "__r.est_hours")
 
     heads = invoices.select(F.col("id").alias("invoice_id"), "customer_id")
     heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
@@ -327,16 +350,21 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
     body = keep_existing(body, "product_id", d_product, "product_id")
     sale = body.join(heads, "invoice_id").withColumnRenamed("id", "source_line_id")
 
+    # Destination locations per raw detail city, resolved once per distinct city.
+    city_map = (details.select(F.col("city").alias("d_city")).filter(F.col("d_city").isNotNull()).distinct()
+                .join(locs, fold("d_city") == F.col("city_key"))
+                .select("d_city", F.col("location_id").alias("destination_id")))
     dests = details.select(F.col("id").alias("source_detail_id"),
                            F.col("shipment_id").alias("detail_shipment_id"),
                            F.col("city").alias("detail_city"))
+    dests = dests.join(city_map.select("d_city").distinct(), F.col("detail_city") == F.col("d_city"),
+                       "left_semi")
 
     rows = (orders_routes.join(sale, F.col("sale_id") == F.col("invoice_id"))
             .join(dests, F.col("source_shipment_id") == F.col("detail_shipment_id")))
-    origin = locs.select(F.col("location_id").alias("origin_id"), F.col("city_key").alias("ok"))
-    dest = locs.select(F.col("location_id").alias("destination_id"), F.col("city_key").alias("dk"))
-    rows = (rows.join(origin, fold("route_origin") == F.col("ok"))
-                .join(dest, fold("detail_city") == F.col("dk")))
+    # Fan out last, through broadcast lookups of small tables.
+    rows = (rows.join(bounded_broadcast(route_origins), F.col("source_route_id") == F.col("o_route_id"))
+                .join(bounded_broadcast(city_map), F.col("detail_city") == F.col("d_city")))
 
     est_fixed = repaired_est_hours(F.col("est_hours"))
     return rows.select(
@@ -348,7 +376,7 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
         "destination_id", "status_id", "method",
         est_fixed.alias("est_hours"),
         repaired_actual_hours(F.col("actual_hours"), est_fixed).alias("actual_hours"),
-        tariff(F.col("method"), F.col("est_hours")).alias("cost"),
+        tariff(F.col("method"), F.col("est_hours"), F.col("__express")).alias("cost"),
         "source_shipment_id", "source_detail_id", "source_route_id", "source_line_id",
         _as_of(as_of).alias("loaded_at"),
     )

@@ -11,9 +11,15 @@ from __future__ import annotations
 from datetime import datetime
 from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.config import DEFAULT_AS_OF, ensure_checkpoint_dir, warehouse_root
+from starwright.operators.joins import with_row_count
+from starwright.operators.quarantine import Split
 from starwright.plans import retail
 from starwright.plans.model import SPECS
 from starwright.sources.reader import Sources
@@ -37,6 +43,7 @@ class Warehouse:
         self.root = f"{base.rstrip('/')}/asof={as_of:%Y%m%dT%H%M%S}"
         self._tables: dict[str, DataFrame] = {}
         self._lock = RLock()
+        self._locks: dict[str, RLock] = {}
 
     # -- storage -------------------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -46,22 +53,45 @@ class Warehouse:
         return ensure_checkpoint_dir(self.spark, f"{self.root}/_checkpoints")
 
     def store(self, name: str, df: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
-        """Write ``df`` as table ``name`` (replacing it) and return the stored table."""
-        write_table(df, self.path(name), "overwrite", SORT_KEYS.get(name))
+        """Write ``df`` as table ``name`` (replacing it) and return the stored table.
+
+        The row count is observed during the write, so joins can size-check the stored table
+        without another pass over it.
+        """
+        obs = Observation(f"rows_{name.replace('/', '_')}_{id(df)}")
+        write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), self.path(name), "overwrite",
+                    SORT_KEYS.get(name))
         if quarantine is not None:
             write_table(quarantine, self.path(f"quarantine/{name}"), "overwrite")
         spec = SPECS.get(name)
-        return read_table(self.spark, self.path(name), spec.schema if spec else None)
+        stored = read_table(self.spark, self.path(name), spec.schema if spec else None)
+        return with_row_count(stored, obs.get["n"])
+
+    def load(self, names, threads: int = 4) -> dict[str, DataFrame]:
+        """Build the named tables, independent ones concurrently (Spark runs their jobs side by side)."""
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            return dict(zip(names, pool.map(self.table, names)))
 
     def quarantine(self, name: str) -> DataFrame:
         self.table(name)
         return read_table(self.spark, self.path(f"quarantine/{name}"))
 
-    def table(self, name: str) -> DataFrame:
+    def _table_lock(self, name: str) -> RLock:
         with self._lock:
+            return self._locks.setdefault(name, RLock())
+
+    def table(self, name: str) -> DataFrame:
+        with self._table_lock(name):
             if name not in self._tables:
                 built = getattr(self, f"_build_{name}")()
-                if isinstance(built, tuple):
+                if isinstance(built, Split):
+                    # Kept and rejected rows come from one plan: cache it across both writes.
+                    built.base.persist(StorageLevel.MEMORY_AND_DISK)
+                    try:
+                        self._tables[name] = self.store(name, *built)
+                    finally:
+                        built.base.unpersist()
+                elif isinstance(built, tuple):
                     self._tables[name] = self.store(name, *built)
                 else:
                     self._tables[name] = self.store(name, built)

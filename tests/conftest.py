@@ -32,6 +32,7 @@ def spark():
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.driver.memory", "6g")
+               .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starwright.config import DEFAULT_AS_OF, ensure_checkpoint_dir, warehouse_root
 from starwright.operators.joins import with_row_count
 from starwright.operators.quarantine import Split
+from starwright.operators.schema import conform_schema
 from starwright.plans import retail
 from starwright.plans.model import SPECS
 from starwright.sources.reader import Sources
@@ -58,12 +59,14 @@ class Warehouse:
         The row count is observed during the write, so joins can size-check the stored table
         without another pass over it.
         """
+        spec = SPECS.get(name)
+        if spec is not None:
+            df = conform_schema(df, spec.schema)
         obs = Observation(f"rows_{name.replace('/', '_')}_{id(df)}")
         write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), self.path(name), "overwrite",
                     SORT_KEYS.get(name))
         if quarantine is not None:
             write_table(quarantine, self.path(f"quarantine/{name}"), "overwrite")
-        spec = SPECS.get(name)
         stored = read_table(self.spark, self.path(name), spec.schema if spec else None)
         return with_row_count(stored, obs.get["n"])
 

@@ -163,3 +163,14 @@ def test_change_detection_null_rules(spark):
     assert sorted((r["id"], r["change_type"]) for r in plain.collect()) == [(3, "NEW")]
     strict = detect_changes(snap, cur, "id", [("d", "d", True)], "NEW", "UPD", null_safe=True)
     assert sorted((r["id"], r["change_type"]) for r in strict.collect()) == [(1, "UPD"), (3, "NEW")]
+
+
+def test_conform_schema_fills_only_missing_columns(spark):
+    from starwright.operators.schema import conform_schema
+    from starwright.plans.model import SPECS
+    src = spark.createDataFrame([(1, "P-1", "a", None, "Ropa", "12.5")],
+                                "product_id bigint, product_key string, product_name string, "
+                                "description string, category string, price string")
+    out = conform_schema(src, SPECS["dim_product"].schema, {"is_active": True, "description": "x"}).first()
+    assert out["price"] == D("12.50") and out["description"] is None and out["is_active"] is True
+    assert out["created_at"] is None

@@ -179,13 +179,14 @@ def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product:
     """Sales at sale-line grain; returns (fact, lines rejected for NULL quantity or price).
 
     Header-level filters (calendar day, known customer and employee) run on invoices before the
-    join, so the large line table is joined once, on ``invoice_id``. Repeated line copies are
-    removed in the same shuffle, since a line's copies share its invoice.
+    join, so the large line table is joined once, on ``invoice_id``; a very large invoice is split
+    by adaptive skew handling.
     """
     heads = (invoices.filter(cal.contains(F.col("sold_at")))
              .select(F.col("id").alias("source_sale_id"), "sold_at", "customer_id", "employee_id"))
-    body = (lines.repartition("invoice_id")
-            .dropDuplicates(["invoice_id", "id"]))
+    # Copies of a line are removed with a partial aggregation before any shuffle, so even a
+    # line repeated across a third of the table reduces map-side.
+    body = lines.dropDuplicates(["id"])
     if require_known:
         heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
         heads = keep_existing(heads, "employee_id", d_employee, "employee_id")
@@ -345,8 +346,7 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
 
     heads = invoices.select(F.col("id").alias("invoice_id"), "customer_id")
     heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
-    body = (lines.select("id", "invoice_id", "product_id").repartition("invoice_id")
-            .dropDuplicates(["invoice_id", "id"]))
+    body = lines.select("id", "invoice_id", "product_id").dropDuplicates(["id"])
     body = keep_existing(body, "product_id", d_product, "product_id")
     sale = body.join(heads, "invoice_id").withColumnRenamed("id", "source_line_id")
 

@@ -185,3 +185,16 @@ def test_history_stream_places_late_changes(spark, tmp_path):
     streams.run_history_stream(wh, str(landing), state, products)
     got = streams.current_history(spark, versions, products, AS_OF)
     assert history_rows(got) == history_rows(history.product_history(products, changes, AS_OF))
+
+
+def test_versions_spread_hot_keys_same_as_window(spark, sf001):
+    from starwright.operators import incremental as inc
+    wh = warehouse_for(spark, sf001)
+    master = history.master_versions(wh.src("products"), AS_OF)
+    ch = history.valid_changes(wh.src("product_changes")).select(
+        "product_id", F.col("changed_at").alias("ts"), *history.PRODUCT_VALUES)
+    events = master.unionByName(ch).dropDuplicates(["product_id", "ts"])
+    cols = ["product_id", "valid_from", "valid_to", "is_current", "version_sk", *history.PRODUCT_VALUES]
+    by_window = inc.versions(events, "product_id", "ts", history.PRODUCT_VALUES).select(*cols)
+    by_ordinal = inc.versions(events, "product_id", "ts", history.PRODUCT_VALUES, max_events_per_key=0).select(*cols)
+    assert sorted(map(tuple, by_window.collect()), key=repr) == sorted(map(tuple, by_ordinal.collect()), key=repr)

@@ -30,66 +30,67 @@ def pct(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, F.lit(None)).otherwise(F.round(exact, 2)).cast("decimal(5,2)")
 
 
-def _sort_key(c: Column, data_type) -> Column:
-    """A key ordering values of one column in their type's order: numbers numerically, times
-    chronologically, text by code point. Only the field for the column's type is set."""
-    num = tim = txt = F.lit(None)
-    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
-        tim = c.cast("timestamp_ntz")
-    elif isinstance(data_type, StringType):
-        txt = c
-    else:
-        num = c.cast("decimal(38,6)")
-    return F.struct(num.cast("decimal(38,6)").alias("n"), tim.cast("timestamp_ntz").alias("t"),
-                    txt.cast("string").alias("s"))
-
-
-def _long_values(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, v, k) for every non-NULL value: ``v`` the value as text and
-    ``k`` its sort key."""
-    items = [F.struct(F.lit(f.name).alias("column_name"),
-                      value_text(F.col(f"`{f.name}`"), f.dataType).alias("v"),
-                      _sort_key(F.col(f"`{f.name}`"), f.dataType).alias("k"))
+def _table_stats(df: DataFrame, table: str) -> DataFrame:
+    """Rows, non-NULL values, minimum and maximum of every column in one global aggregation.
+
+    Minimum and maximum are taken in the column's own type order, then written as text.
+    """
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+    one = df.agg(*aggs)
+    rows = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("values"),
+                     value_text(F.col(f"lo{i}"), f.dataType).alias("min_value"),
+                     value_text(F.col(f"hi{i}"), f.dataType).alias("max_value"))
+            for i, f in enumerate(fields)]
+    return one.select(F.lit(table).alias("table_name"), F.col("__rows").alias("row_count"),
+                      F.explode(F.array(*rows)).alias("r")).select("table_name", "row_count", "r.*")
+
+
+def _values(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, column_name, v) for every non-NULL value, ``v`` being the value as text.
+
+    Text of a typed value is unique to it, so counting distinct text is exact.
+    """
+    items = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v"))
              for f in df.schema.fields]
     return (df.select(F.explode(F.array(*items)).alias("x"))
-            .select(F.lit(table).alias("table_name"), "x.column_name", "x.v", "x.k")
+            .select(F.lit(table).alias("table_name"), "x.column_name", "x.v")
             .filter(F.col("v").isNotNull()))
 
 
-def column_profile(frames: dict[str, DataFrame], approx: bool = False, rsd: float = 0.01) -> DataFrame:
-    """One row per column of each frame: rows, NULLs, NULL share, distinct count, min and max.
+def distinct_counts(frames: dict[str, DataFrame], approx: bool = False, rsd: float = 0.01) -> DataFrame:
+    """(table_name, column_name, distinct_count) for every column of every frame.
 
-    Every value of every table flows through one stream of (table, column, value) rows, so all
-    tables are profiled by the same few aggregations. The exact distinct count removes repeats
-    map-side and shuffles each distinct value once; ``approx`` uses HyperLogLog++ sketches,
-    which merge map-side and shuffle no values. Text of a typed value is unique to it, so
-    counting distinct text is exact.
+    All values of all tables flow through one stream of (table, column, value) rows, so every
+    column is counted by the same two hash aggregations: the first removes repeats map-side and
+    shuffles each distinct value once, the second counts per column. ``approx`` keeps one
+    HyperLogLog++ sketch per column instead, merged map-side, so no values are shuffled.
     """
     longs = None
-    rows = None
     for t, df in frames.items():
-        part = _long_values(df, t)
+        part = _values(df, t)
         longs = part if longs is None else longs.unionByName(part)
-        cnt = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        rows = cnt if rows is None else rows.unionByName(cnt)
-    aggs = [F.count(F.lit(1)).alias("values"), F.min_by("v", "k").alias("min_value"),
-            F.max_by("v", "k").alias("max_value")]
     if approx:
-        per = longs.groupBy("table_name", "column_name").agg(
-            *aggs, F.approx_count_distinct("v", rsd).alias("distinct_count"))
-    else:
-        vals = longs.groupBy("table_name", "column_name", "v").agg(F.min("k").alias("k"),
-                                                                  F.count(F.lit(1)).alias("m"))
-        per = vals.groupBy("table_name", "column_name").agg(
-            F.sum("m").alias("values"), F.min_by("v", "k").alias("min_value"),
-            F.max_by("v", "k").alias("max_value"), F.count(F.lit(1)).alias("distinct_count"))
-    names = None
+        return longs.groupBy("table_name", "column_name").agg(
+            F.approx_count_distinct("v", rsd).cast("bigint").alias("distinct_count"))
+    return (longs.distinct().groupBy("table_name", "column_name")
+            .agg(F.count(F.lit(1)).alias("distinct_count")))
+
+
+def column_profile(frames: dict[str, DataFrame], approx: bool = False, rsd: float = 0.01) -> DataFrame:
+    """One row per column of each frame: rows, NULLs, NULL share, distinct count, min and max.
+
+    Each table gets one global aggregation for counts and extremes (in the column's own type
+    order); distinct counts come from :func:`distinct_counts`.
+    """
+    stats = None
     for t, df in frames.items():
-        part = df.sparkSession.createDataFrame([(t, f.name, i) for i, f in enumerate(df.schema.fields)],
-                                               "table_name string, column_name string, pos int")
-        names = part if names is None else names.unionByName(part)
-    out = (names.join(rows, "table_name").join(per, ["table_name", "column_name"], "left")
-           .withColumn("values", F.coalesce(F.col("values"), F.lit(0))))
+        st = _table_stats(df, t)
+        stats = st if stats is None else stats.unionByName(st)
+    out = stats.join(distinct_counts(frames, approx, rsd), ["table_name", "column_name"], "left")
     null_count = (F.col("row_count") - F.col("values")).cast("bigint")
     return out.select(
         "table_name", "column_name", F.col("row_count").cast("bigint").alias("row_count"),

@@ -255,3 +255,33 @@ def table_samples(spark: SparkSession, sources_dir: str, n: int = 3) -> DataFram
                         F.concat_ws("/", *[F.col(c).cast("string") for c in key]).alias("key_text")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def shipments_by_region(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Shipment orders per destination region: orders, delivered orders and mean delivery days.
+
+    Over the unique shipment fact: an order counts once per region it ships to; the mean is over
+    delivered orders, from ship day to delivery day.
+    """
+    wh = warehouse_for(spark, sources_dir)
+    regions = bounded_broadcast(wh.table("dim_location").select(
+        F.col("location_id").alias("destination_id"), "region"))
+    f = wh.table("fact_shipments_unique").join(regions, "destination_id")
+    per_order = (f.groupBy("region", "source_shipment_id")
+                 .agg(F.min("ship_date_key").alias("s"), F.min("delivery_date_key").alias("d")))
+    days = F.datediff(date_of_key(F.col("d")), date_of_key(F.col("s")))
+    return (per_order.groupBy("region")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count("d").alias("delivered"),
+                 F.avg(F.when(F.col("d").isNotNull(), days)).cast("double").alias("mean_days")))
+
+
+def inventory_stock_value(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Closing stock per day and category, valued at the product's list price."""
+    wh = warehouse_for(spark, sources_dir)
+    snap = inventory_daily_snapshot(spark, sources_dir)
+    prices = wh.table("dim_product").select("product_id", "category", "price")
+    j = snap.join(prices, "product_id")
+    return (j.groupBy("date_key", "category")
+            .agg(F.count(F.lit(1)).alias("products"), F.sum("closing_quantity").cast("bigint").alias("units"),
+                 F.sum(F.col("closing_quantity").cast("decimal(10,0)") * F.col("price")).cast(SUM_MONEY)
+                 .alias("stock_value")))

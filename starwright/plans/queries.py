@@ -74,4 +74,6 @@ ALL = {
     "fill_missing": pipeline.fill_missing,
     "cleanse_warehouse": pipeline.cleanse_warehouse,
     "build_warehouse": pipeline.build_warehouse,
+    "shipments_by_region": analysis.shipments_by_region,
+    "inventory_stock_value": analysis.inventory_stock_value,
 }

@@ -10,7 +10,6 @@ replayed batch add nothing, so a line delivered twice lands once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.operators.incremental import not_yet_loaded
 from starwright.operators.joins import bounded_broadcast

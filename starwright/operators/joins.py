@@ -62,16 +62,22 @@ def drop_existing(df: DataFrame, col: str, dim: DataFrame, dim_col: str,
     return orphans.filter(F.col(col).isNotNull())
 
 
-def map_distinct(df: DataFrame, col: str, outputs: dict, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def map_distinct(df: DataFrame, col, outputs: dict, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add columns computed from ``col`` by evaluating each expression once per distinct value.
 
-    ``outputs`` maps new column names to functions of the value column. Rule chains over text
-    (collation-aware matching) cost far more per row than a hash lookup, and columns such as
-    categories, cities or statuses hold few distinct values, so the rules run on the distinct
-    values and the results join back on the raw value (NULL matching NULL). The lookup is
-    broadcast when its size allows, else shuffled.
+    ``col`` is a column name or a list of names; ``outputs`` maps new column names to functions
+    of the value column(s). Rule chains over text (collation-aware matching) cost far more per
+    row than a hash lookup, and columns such as categories, cities or statuses hold few distinct
+    values, so the rules run on the distinct values and the results join back on the raw values
+    (NULL matching NULL). The lookup is broadcast when its size allows, else shuffled.
     """
-    vals = df.select(F.col(col).alias("__v")).distinct()
-    lookup = vals.select("__v", *[fn(F.col("__v")).alias(name) for name, fn in outputs.items()])
+    cols = [col] if isinstance(col, str) else list(col)
+    keys = [f"__v{i}" for i in range(len(cols))]
+    vals = df.select(*[F.col(c).alias(k) for c, k in zip(cols, keys)]).distinct()
+    lookup = vals.select(*keys, *[fn(*[F.col(k) for k in keys]).alias(name) for name, fn in outputs.items()])
     lookup = bounded_broadcast(lookup, max_rows)
-    return df.join(lookup, df[col].eqNullSafe(lookup["__v"]), "left").drop("__v")
+    cond = None
+    for c, k in zip(cols, keys):
+        one = df[c].eqNullSafe(lookup[k])
+        cond = one if cond is None else (cond & one)
+    return df.join(lookup, cond, "left").drop(*keys)

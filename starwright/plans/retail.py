@@ -239,12 +239,16 @@ def status_id(status: Column) -> Column:
     return map_values(status, R.STATUS_ENCODING, R.STATUS_DEFAULT).cast("int")
 
 
-def with_milestones(orders: DataFrame, cal: Calendar) -> DataFrame:
+def with_milestones(orders: DataFrame, cal: Calendar, status_col: str | None = None) -> DataFrame:
     """Add status_id, delivery_date_key and actual_hours to shipment order rows.
 
-    The status rules run once per distinct status text.
+    The status rules run once per distinct status text, unless ``status_col`` already holds the
+    encoded status.
     """
-    o = map_distinct(orders, "status", {"__status_id": status_id})
+    if status_col is None:
+        o = map_distinct(orders, "status", {"__status_id": status_id})
+    else:
+        o = orders.withColumnRenamed(status_col, "__status_id")
     st = F.col("__status_id")
     done = (st == R.DELIVERED_STATUS) & F.col("shipped_at").isNotNull() & F.col("delivered_at").isNotNull()
     return (o.withColumn("status_id", st.cast("int"))
@@ -316,8 +320,10 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
     id, then destinations on the order id); routes and locations, which are small lookup tables,
     fan rows out last through broadcast joins.
     """
-    o = with_milestones(orders.filter(cal.contains(F.col("shipped_at"))), cal)
-    o = map_distinct(o, "method", {"__express": is_express}).select(
+    # Status and method rules run once per distinct (status, method) pair.
+    o = map_distinct(orders.filter(cal.contains(F.col("shipped_at"))), ["status", "method"],
+                     {"__sid": lambda st, m: status_id(st), "__express": lambda st, m: is_express(m)})
+    o = with_milestones(o, cal, status_col="__sid").select(
         F.col("id").alias("source_shipment_id"), "sale_id", "shipped_at", "method", "__express",
         carrier_of(F.col("id")).alias("carrier_key"), "status_id", "delivery_date_key", "actual_hours")
 

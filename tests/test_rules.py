@@ -174,3 +174,14 @@ def test_conform_schema_fills_only_missing_columns(spark):
     out = conform_schema(src, SPECS["dim_product"].schema, {"is_active": True, "description": "x"}).first()
     assert out["price"] == D("12.50") and out["description"] is None and out["is_active"] is True
     assert out["created_at"] is None
+
+
+def test_lookup_by_distinct_values_keeps_rows_and_nulls(spark):
+    from starwright.operators.joins import map_distinct
+    df = spark.createDataFrame([(1, "Entregado", "express"), (2, None, None), (3, "Entregado", None),
+                                (4, "Entregado", "express")], "id int, st string, m string")
+    out = map_distinct(df, ["st", "m"], {"sid": lambda s, m: retail.status_id(s),
+                                         "x": lambda s, m: retail.is_express(m)})
+    got = sorted(tuple(r) for r in out.select("id", "st", "m", "sid", "x").collect())
+    assert got == [(1, "Entregado", "express", 3, True), (2, None, None, 1, False),
+                   (3, "Entregado", None, 3, False), (4, "Entregado", "express", 3, True)]

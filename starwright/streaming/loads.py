@@ -10,6 +10,7 @@ replayed batch add nothing, so a line delivered twice lands once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.operators.incremental import not_yet_loaded
 from starwright.operators.joins import bounded_broadcast
@@ -74,6 +75,14 @@ def run_inventory_stream(wh: Warehouse, landing: str, state: str, max_files: int
     return sink
 
 
+# Products are hashed into this many buckets; a batch rewrites only the buckets it touches.
+HISTORY_BUCKETS = 64
+
+
+def _bucket(product_id):
+    return F.pmod(F.xxhash64(product_id), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def _latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
     done = []
     for name in list_subdirs(spark, folder):
@@ -86,12 +95,13 @@ def _latest_version(spark: SparkSession, folder: str, below: int | None = None)
 
 def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFrame,
                        max_files: int | None = None, available_now: bool = True):
-    """Keep type 2 product history in ``<state>/history`` from change files in ``landing``.
+    """Keep type 2 product history under ``<state>/history`` from change files in ``landing``.
 
     Every batch appends its new changes to a change log, then rebuilds the history of the
     products it touches from the master and their whole logged change list, so a change that
-    arrives after a later-dated one still lands in its place. The new history is written as a
-    new version folder; unaffected products are carried over.
+    arrives after a later-dated one still lands in its place. History is kept per bucket of
+    products, each bucket as numbered versions; a batch writes a new version only of the buckets
+    it touches, carrying over their untouched products.
     """
     spark = wh.spark
     log = f"{state}/changes"
@@ -102,14 +112,27 @@ def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFr
         _append_new(spark, batch.dropDuplicates(["change_id"]), log, "change_id",
                     f"{state}/staging/{batch_id}")
         changes = read_table(spark, log, RAW_SCHEMAS["product_changes"])
-        touched = batch.select("product_id").distinct()
-        touched = bounded_broadcast(read_table(spark, _stage(spark, touched, f"{state}/touched/{batch_id}")))
-        prev = _latest_version(spark, versions, below=batch_id)
-        base = (read_table(spark, prev) if prev else product_history(products, empty, wh.as_of))
-        redo = product_history(products.join(touched.withColumnRenamed("product_id", "id"), "id", "left_semi"),
-                               changes.join(touched, "product_id", "left_semi"), wh.as_of)
-        new = base.join(touched, "product_id", "left_anti").unionByName(redo)
-        write_table(new.select(*HISTORY_COLUMNS), f"{versions}/batch={batch_id}", "overwrite")
+        touched_path = _stage(spark, batch.select("product_id").distinct()
+                              .withColumn("bucket", _bucket(F.col("product_id"))),
+                              f"{state}/touched/{batch_id}")
+        touched = bounded_broadcast(read_table(spark, touched_path))
+        # One row per touched bucket: bounded by the bucket count.
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        ids = touched.select("product_id")
+        redo = product_history(products.join(ids.withColumnRenamed("product_id", "id"), "id", "left_semi"),
+                               changes.join(ids, "product_id", "left_semi"), wh.as_of)
+        redo = redo.withColumn("__bucket", _bucket(F.col("product_id")))
+        for b in buckets:
+            folder = f"{versions}/bucket={b}"
+            prev = _latest_version(spark, folder, below=batch_id)
+            if prev:
+                base = read_table(spark, prev)
+            else:
+                in_bucket = products.filter(_bucket(F.col("id")) == b)
+                base = product_history(in_bucket, empty, wh.as_of)
+            new = (base.join(ids, "product_id", "left_anti")
+                   .unionByName(redo.filter(F.col("__bucket") == b).drop("__bucket")))
+            write_table(new.select(*HISTORY_COLUMNS), f"{folder}/batch={batch_id}", "overwrite")
 
     _run(file_stream(spark, landing, "product_changes", max_files), load, f"{state}/checkpoint", available_now)
     return versions
@@ -121,11 +144,20 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> str:
 
 
 def current_history(spark: SparkSession, versions: str, products: DataFrame, as_of) -> DataFrame:
-    latest = _latest_version(spark, versions)
-    if latest is None:
-        empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
-        return product_history(products, empty, as_of).select(*HISTORY_COLUMNS)
-    return read_table(spark, latest)
+    """The latest version of every touched bucket, plus the master history of the others."""
+    empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
+    parts, seen = [], []
+    for name in list_subdirs(spark, versions):
+        if name.startswith("bucket="):
+            latest = _latest_version(spark, f"{versions}/{name}")
+            if latest:
+                parts.append(read_table(spark, latest).select(*HISTORY_COLUMNS))
+                seen.append(int(name.split("=", 1)[1]))
+    rest = products.filter(~_bucket(F.col("id")).isin(seen)) if seen else products
+    out = product_history(rest, empty, as_of).select(*HISTORY_COLUMNS)
+    for p in parts:
+        out = out.unionByName(p)
+    return out
 
 
 def stream_sales_load(spark: SparkSession, sources_dir: str) -> DataFrame:

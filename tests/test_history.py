@@ -198,3 +198,9 @@ def test_versions_spread_hot_keys_same_as_window(spark, sf001):
     by_window = inc.versions(events, "product_id", "ts", history.PRODUCT_VALUES).select(*cols)
     by_ordinal = inc.versions(events, "product_id", "ts", history.PRODUCT_VALUES, max_events_per_key=0).select(*cols)
     assert sorted(map(tuple, by_window.collect()), key=repr) == sorted(map(tuple, by_ordinal.collect()), key=repr)
+
+
+def test_registered_history_stream_equals_batch(spark, sf0001):
+    stream = streams.stream_product_history(spark, sf0001)
+    batch = history.scd2_product_history(spark, sf0001)
+    assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)

@@ -83,14 +83,35 @@ def _bucket(product_id):
     return F.pmod(F.xxhash64(product_id), F.lit(HISTORY_BUCKETS)).cast("int")
 
 
-def _latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
-    done = []
+def _bucket_versions(spark: SparkSession, folder: str, below: int | None = None) -> dict[int, str]:
+    """Latest complete version folder of each bucket, among batches below ``below``.
+
+    Versions live at ``<folder>/batch=<id>/bucket=<b>``; listing them touches only folder names,
+    bounded by batches times buckets.
+    """
+    latest: dict[int, tuple[int, str]] = {}
     for name in list_subdirs(spark, folder):
-        if name.startswith("batch=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            n = int(name.split("=", 1)[1])
-            if below is None or n < below:
-                done.append(n)
-    return f"{folder}/batch={max(done)}" if done else None
+        if not name.startswith("batch="):
+            continue
+        n = int(name.split("=", 1)[1])
+        if (below is not None and n >= below) or not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            continue
+        for sub in list_subdirs(spark, f"{folder}/{name}"):
+            if sub.startswith("bucket="):
+                b = int(sub.split("=", 1)[1])
+                if b not in latest or latest[b][0] < n:
+                    latest[b] = (n, f"{folder}/{name}/{sub}")
+    return {b: path for b, (_, path) in latest.items()}
+
+
+def _history_of(spark: SparkSession, paths: list[str], products: DataFrame, missing: list[int], as_of):
+    """History of the given bucket versions plus the master history of ``missing`` buckets."""
+    empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
+    out = product_history(products.filter(_bucket(F.col("id")).isin(missing)), empty, as_of) \
+        .select(*HISTORY_COLUMNS)
+    if paths:
+        out = out.unionByName(spark.read.schema(out.schema).parquet(*paths).select(*HISTORY_COLUMNS))
+    return out
 
 
 def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFrame,
@@ -100,13 +121,12 @@ def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFr
     Every batch appends its new changes to a change log, then rebuilds the history of the
     products it touches from the master and their whole logged change list, so a change that
     arrives after a later-dated one still lands in its place. History is kept per bucket of
-    products, each bucket as numbered versions; a batch writes a new version only of the buckets
-    it touches, carrying over their untouched products.
+    products: a batch writes, in one partitioned write, a new version of just the buckets it
+    touches, carrying over their untouched products.
     """
     spark = wh.spark
     log = f"{state}/changes"
     versions = f"{state}/history"
-    empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
         _append_new(spark, batch.dropDuplicates(["change_id"]), log, "change_id",
@@ -117,22 +137,16 @@ def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFr
                               f"{state}/touched/{batch_id}")
         touched = bounded_broadcast(read_table(spark, touched_path))
         # One row per touched bucket: bounded by the bucket count.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
+        prev = _bucket_versions(spark, versions, below=batch_id)
+        base = _history_of(spark, [prev[b] for b in buckets if b in prev], products,
+                           [b for b in buckets if b not in prev], wh.as_of)
         ids = touched.select("product_id")
         redo = product_history(products.join(ids.withColumnRenamed("product_id", "id"), "id", "left_semi"),
                                changes.join(ids, "product_id", "left_semi"), wh.as_of)
-        redo = redo.withColumn("__bucket", _bucket(F.col("product_id")))
-        for b in buckets:
-            folder = f"{versions}/bucket={b}"
-            prev = _latest_version(spark, folder, below=batch_id)
-            if prev:
-                base = read_table(spark, prev)
-            else:
-                in_bucket = products.filter(_bucket(F.col("id")) == b)
-                base = product_history(in_bucket, empty, wh.as_of)
-            new = (base.join(ids, "product_id", "left_anti")
-                   .unionByName(redo.filter(F.col("__bucket") == b).drop("__bucket")))
-            write_table(new.select(*HISTORY_COLUMNS), f"{folder}/batch={batch_id}", "overwrite")
+        new = base.join(ids, "product_id", "left_anti").unionByName(redo.select(*HISTORY_COLUMNS))
+        (new.withColumn("bucket", _bucket(F.col("product_id"))).write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{versions}/batch={batch_id}"))
 
     _run(file_stream(spark, landing, "product_changes", max_files), load, f"{state}/checkpoint", available_now)
     return versions
@@ -145,19 +159,9 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> str:
 
 def current_history(spark: SparkSession, versions: str, products: DataFrame, as_of) -> DataFrame:
     """The latest version of every touched bucket, plus the master history of the others."""
-    empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
-    parts, seen = [], []
-    for name in list_subdirs(spark, versions):
-        if name.startswith("bucket="):
-            latest = _latest_version(spark, f"{versions}/{name}")
-            if latest:
-                parts.append(read_table(spark, latest).select(*HISTORY_COLUMNS))
-                seen.append(int(name.split("=", 1)[1]))
-    rest = products.filter(~_bucket(F.col("id")).isin(seen)) if seen else products
-    out = product_history(rest, empty, as_of).select(*HISTORY_COLUMNS)
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    latest = _bucket_versions(spark, versions)
+    untouched = [b for b in range(HISTORY_BUCKETS) if b not in latest]
+    return _history_of(spark, list(latest.values()), products, untouched, as_of)
 
 
 def stream_sales_load(spark: SparkSession, sources_dir: str) -> DataFrame:

@@ -76,4 +76,5 @@ ALL = {
     "build_warehouse": pipeline.build_warehouse,
     "shipments_by_region": analysis.shipments_by_region,
     "inventory_stock_value": analysis.inventory_stock_value,
+    "product_price_changes": history.product_price_changes,
 }

@@ -204,3 +204,20 @@ def test_registered_history_stream_equals_batch(spark, sf0001):
     stream = streams.stream_product_history(spark, sf0001)
     batch = history.scd2_product_history(spark, sf0001)
     assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_price_changes_follow_version_order(spark):
+    products = spark.createDataFrame(PRODUCTS, RAW_SCHEMAS["products"])
+    changes = spark.createDataFrame(CHANGES, RAW_SCHEMAS["product_changes"])
+    hist = history.product_history(products, changes, AS_OF)
+    got = sorted(tuple(r) for r in history.price_changes(hist).select(
+        "product_id", "valid_from", "old_price", "new_price", "price_change").collect())
+    expected = []
+    by_product = {}
+    for v in brute_history(PRODUCTS, CHANGES):
+        by_product.setdefault(v[0], []).append(v)
+    for pid, vs in by_product.items():
+        vs.sort(key=lambda v: v[5])
+        for a, b in zip(vs, vs[1:]):
+            expected.append((pid, b[5], a[4], b[4], b[4] - a[4]))
+    assert got == sorted(expected)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import packing, sharding, token_files, token_rollup
+from starwright.llm import jaccard_join, packing, sharding, token_files, token_rollup
 from starwright.llm.storage import shared_folder
 from starwright.llm.tokens import tokenizer_path
 
@@ -40,3 +40,8 @@ def token_count_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
     counts = token_rollup.count_tokens(_documents(spark, sources_dir), tokenizer_path())
     token_rollup.commit_batch(spark, folder, "documents", counts.withColumn("sign", F.lit(1)))
     return token_rollup.token_totals(spark, folder)
+
+
+def near_duplicate_classes(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Near-duplicate class and number of similar documents for every document."""
+    return jaccard_join.near_duplicates(_documents(spark, sources_dir))

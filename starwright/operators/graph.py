@@ -1,10 +1,4 @@
-"""Connected components over a bipartite graph of entities and shared attribute values.
-
-Entities link when they share a value (an e-mail, a phone). Instead of forming entity pairs,
-each value and each entity carries the smallest entity id it can reach, and the labels are
-propagated through the value nodes until nothing changes. Every round is two aggregations and
-two joins; the frame is checkpointed each round so the lineage stays short.
-"""
+"""Connected components in a number of rounds that grows with the logarithm of the longest chain."""
 
 from __future__ import annotations
 
@@ -14,25 +8,52 @@ from pyspark.sql import functions as F
 from starwright.config import reliable_checkpoint
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every entity in ``edges(entity bigint, value string)``.
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Distinct links with the larger end in ``hi``, without loops."""
+    return (edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
+            .filter("hi <> lo").distinct())
+
 
-    Returns ``(entity, component)`` where ``component`` is the smallest entity id of the
-    entity's connected component. Entities without an edge do not appear.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Component of every node in the links ``edges(a bigint, b bigint)``.
+
+    Returns ``(node, component)`` with the smallest node of each component. Each round links the
+    larger neighbours of every node to its smallest neighbour, then the smaller ones. Chains
+    shorten by a constant factor a round, and the links end as one star per component. Each step
+    is an aggregate, which combines before it shuffles, and a join that adaptive execution can
+    split where one node has very many links.
     """
-    e = reliable_checkpoint(edges.select("entity", "value").distinct())
-    labels = e.select("entity").distinct().withColumn("label", F.col("entity"))
-    for _ in range(max_rounds):
-        value_label = (e.join(labels, "entity")
-                       .groupBy("value").agg(F.min("label").alias("vlabel")))
-        new = (e.join(value_label, "value")
-               .groupBy("entity").agg(F.min("vlabel").alias("label")))
-        new = reliable_checkpoint(new)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "entity")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+    links = reliable_checkpoint(_oriented(edges))
+    seen = None
+    while True:
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = _oriented(both.filter("v > u").join(nearest, "u")
+                           .select(F.col("v").alias("a"), F.col("m").alias("b")))
+        smallest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = reliable_checkpoint(_oriented(
+            larger.join(smallest, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+            .union(smallest.select(F.col("hi").alias("a"), F.col("m").alias("b")))))
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == seen:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        seen = now
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
+        links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every entity in ``edges(entity bigint, value string)``.
+
+    Entities link when they share a value (an e-mail, a phone): each is linked to the smallest
+    entity with that value, so no pairs within a value are formed. Returns
+    ``(entity, component)`` where ``component`` is the smallest entity id of the entity's
+    connected component. Entities without an edge do not appear.
+    """
+    known = edges.select("entity", "value").filter("entity IS NOT NULL AND value IS NOT NULL").distinct()
+    first = known.groupBy("value").agg(F.min("entity").alias("first"))
+    linked = linked_components(known.join(first, "value").select(F.col("entity").alias("a"), F.col("first").alias("b")))
+    return (known.select("entity").distinct()
+            .join(linked.withColumnRenamed("node", "entity"), "entity", "left")
+            .select("entity", F.coalesce("component", "entity").alias("component")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import jaccard_join, packing, sharding, token_files, token_rollup
+from starwright.llm import fuzzy_hash, jaccard_join, packing, sharding, token_files, token_rollup
 from starwright.llm.storage import shared_folder
 from starwright.llm.tokens import tokenizer_path
 
@@ -45,3 +45,8 @@ def token_count_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Near-duplicate class and number of similar documents for every document."""
     return jaccard_join.near_duplicates(_documents(spark, sources_dir))
+
+
+def piecewise_fingerprints(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Fingerprint every document and compare it with an edited copy and with the next document."""
+    return fuzzy_hash.compare_with_next(_documents(spark, sources_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import fuzzy_hash, jaccard_join, packing, sharding, token_files, token_rollup
+from starwright.llm import fuzzy_hash, jaccard_join, packing, sharding, token_files, token_rollup, toxicity
 from starwright.llm.storage import shared_folder
 from starwright.llm.tokens import tokenizer_path
 
@@ -50,3 +50,17 @@ def near_duplicate_classes(spark: SparkSession, sources_dir: str) -> DataFrame:
 def piecewise_fingerprints(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited copy and with the next document."""
     return fuzzy_hash.compare_with_next(_documents(spark, sources_dir))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sources_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labels in ``sources_dir``, without the documents kept for testing."""
+    labels = spark.read.parquet(f"{sources_dir}/labels.parquet").filter(~toxicity.is_held_out())
+    return toxicity.fit_toxicity(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Toxicity of every document, from labels of three quarters of the ids."""
+    docs = _documents(spark, sources_dir)
+    model = toxicity_model(spark, docs, sources_dir)
+    return (docs.select("doc_id", toxicity.is_held_out().alias("held_out"), model.score("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import fuzzy_hash, jaccard_join, packing, sharding, token_files, token_rollup, toxicity
+from starwright.llm import (
+    decontamination,
+    fuzzy_hash,
+    jaccard_join,
+    license_scan,
+    packing,
+    sharding,
+    token_files,
+    token_rollup,
+    toxicity,
+)
 from starwright.llm.storage import shared_folder
 from starwright.llm.tokens import tokenizer_path
 
@@ -64,3 +74,14 @@ def toxicity_scores(spark: SparkSession, sources_dir: str) -> DataFrame:
     model = toxicity_model(spark, docs, sources_dir)
     return (docs.select("doc_id", toxicity.is_held_out().alias("held_out"), model.score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
+def benchmark_leaks(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Documents that repeat or paraphrase benchmark passages, with the places."""
+    benchmark = spark.read.parquet(f"{sources_dir}/benchmark.parquet")
+    return decontamination.find_leaks(_documents(spark, sources_dir), benchmark)
+
+
+def license_notices(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """License notices in all documents, with coverage and place."""
+    return license_scan.scan_licenses(_documents(spark, sources_dir))

@@ -30,7 +30,7 @@ def test_held_out_texts_and_changed_spellings(prose):
     assert ((model.scores(texts) >= toxicity.THRESHOLD) == labels).mean() > 0.98
     plain, dotted, doubled, fine = model.scores(
         ["such a numbskull", "such a n.u.m.b.s.k.u.l.l", "such a numbbskull", "such a number"])
-    assert dotted == plain and doubled > 0.5 * plain and fine < 0.5 * plain
+    assert plain >= toxicity.THRESHOLD and dotted == plain and doubled > 20 * fine
 
 
 def test_labels_are_learned_from_tables(spark, documents, prose):

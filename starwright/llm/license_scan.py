@@ -76,7 +76,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, cover
     """Every place in ``docs(doc_id, text)`` that holds at least ``coverage`` of a template's words.
 
     Returns ``doc_id, license, coverage, first_word, last_word, matched``; ``matched`` is the place
-    in lower case. Texts without a notice have no row. Null texts count as empty, rows with null
+    in lower case. Where places overlap, the template with most matching
+    words counts. Texts without a notice have no row. Null texts count as empty, rows with null
     or repeated ids are scanned like others. ``templates`` is sent to every task and must be small.
     """
     names = list(templates)
@@ -97,6 +98,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, cover
             return
         hit = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
         done: dict[tuple[int, int], int] = {}
+        found: list[tuple] = []
         for h, place in zip(hashes[hit].tolist(), at[hit].tolist(), strict=True):
             text = int(np.searchsorted(first, place, side="right")) - 1
             for t, offset in index[h]:
@@ -108,8 +110,14 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, cover
                 if count >= coverage * len(own[t]):
                     a, b = a + low, b + low
                     done[text, t] = b
-                    yield (text, names[t], count / len(own[t]), a - int(first[text]), b - int(first[text]),
-                           data[starts[a]:ends[b]].tobytes().decode("utf-8", "replace"))
+                    found.append((count, count / len(own[t]), text, names[t], a, b))
+        taken: dict[int, list[tuple[int, int]]] = {}
+        for _, share, text, name, a, b in sorted(found, reverse=True):
+            if any(a <= last and b >= start for start, last in taken.get(text, ())):
+                continue  # another template matches more words here
+            taken.setdefault(text, []).append((a, b))
+            yield (text, name, share, a - int(first[text]), b - int(first[text]),
+                   data[starts[a]:ends[b]].tobytes().decode("utf-8", "replace"))
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -15,9 +15,7 @@ def test_notices_are_found_with_their_places(documents, prose):
     docs |= {900: None, 901: "", 902: prose(1, 50_000) + " Licensed under CC BY-NC 4.0."}
     rows = license_scan.scan_licenses(documents(docs)).collect()
     found = {(r["doc_id"], r["license"]) for r in rows}
-    assert expected | {(50, "MIT"), (902, "CC-BY-NC-4.0")} <= found
-    assert {i for i, _ in found} == {i for i, _ in expected} | {50, 902}
-    assert ("Apache-2.0" in {n for i, n in found if i == 1})  # the long header holds the short notice
+    assert expected | {(50, "MIT"), (902, "CC-BY-NC-4.0")} == found
     mit = sorted((r["first_word"], r["last_word"], r["matched"]) for r in rows if r["doc_id"] == 50)
     assert mit[0] == (0, 4, "released under the mit license") and len(mit) == 2
     assert mit[1][2] == "released under the very mit license"

@@ -77,7 +77,10 @@ class PassageIndex:
             return
         latent = np.zeros((first_block[-1], self.to_latent.shape[1]), dtype=np.float32)
         starts = np.flatnonzero(np.diff(block, prepend=-1))
-        latent[block[starts]] = np.add.reduceat(self.to_latent[term], starts)
+        sizes = np.diff(starts, append=len(block))
+        for k in range(int(sizes.max())):  # the k-th known word of every block at once
+            some = starts[sizes > k] + k
+            latent[block[some]] += self.to_latent[term[some]]
         follows = np.ones((len(latent), 1), dtype=np.float32)
         follows[first_block[1:] - 1] = 0  # a text's last block has no neighbour
         windows = latent + np.roll(latent, -1, axis=0) * follows

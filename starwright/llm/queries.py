@@ -12,6 +12,7 @@ from starwright.llm import (
     license_scan,
     packing,
     sharding,
+    suffix_dedup,
     token_files,
     token_rollup,
     toxicity,
@@ -85,3 +86,8 @@ def benchmark_leaks(spark: SparkSession, sources_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sources_dir: str) -> DataFrame:
     """License notices in all documents, with coverage and place."""
     return license_scan.scan_licenses(_documents(spark, sources_dir))
+
+
+def repeated_passages(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """What stays of every document when passages from earlier documents are removed."""
+    return suffix_dedup.remove_repeated_passages(_documents(spark, sources_dir)).drop("kept")

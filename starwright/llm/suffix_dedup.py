@@ -10,7 +10,7 @@ are equal and the smallest document that has each.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,10 @@ LENGTH = 50
 ANCHOR_BYTES = 20
 # Stands between texts; the byte never occurs in UTF-8.
 GAP = 255
+# Texts are cut into strings in groups of so many characters, whose arrays stay in a core's cache.
+GROUP_CHARS = 150_000
+# A shard sorts about so many bytes at a time; equal strings always fall in the same step.
+STEP_BYTES = 1_500_000
 _PLACE_BITS = np.uint64(28)
 _RUN = np.dtype([("piece", "<u8"), ("first", "<i4"), ("last", "<i4"), ("doc", "<i8")])
 
@@ -63,7 +67,7 @@ def _pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _each_group(frame: pd.DataFrame) -> Iterator[tuple]:
     """Per group of texts: ids, bytes, text begins, and the pieces with the id of their document."""
     ids, start = frame["doc_id"].to_numpy(), 0
-    for texts in grouped(frame["text"]):
+    for texts in grouped(frame["text"], GROUP_CHARS):
         data, begins = _encoded(texts)
         first, end, anchor = _pieces(data)
         own = ids[start:start + len(texts)]
@@ -71,6 +75,12 @@ def _each_group(frame: pd.DataFrame) -> Iterator[tuple]:
         start += len(texts)
 
 
+def _ragged(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all entries of the spans that start at ``begins``, one span after the other."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _dealt(frame: pd.DataFrame, anchor: np.ndarray, shards: int, **columns: np.ndarray) -> pd.DataFrame:
     """One row per shard with the entries of ``columns`` whose anchor belongs to it, as bytes."""
     shard = (anchor % np.uint64(shards)).astype(np.int64)
@@ -81,6 +91,13 @@ def _dealt(frame: pd.DataFrame, anchor: np.ndarray, shards: int, **columns: np.n
     return pd.DataFrame({"bucket": int(frame["bucket"].iloc[0]), "shard": full, **out})
 
 
+def _copies(piece: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of each different piece, with the smallest ``low`` and largest ``high`` of its copies."""
+    order = np.argsort(piece, kind="stable")
+    opens = np.flatnonzero(np.concatenate(([True], np.diff(piece[order]) != 0)))
+    return order[opens], np.minimum.reduceat(low[order], opens), np.maximum.reduceat(high[order], opens)
+
+
 def _anchors(shards: int):
     def find(frame: pd.DataFrame) -> pd.DataFrame:
         found = [(anchor, doc) for *_, anchor, doc in _each_group(frame)]
@@ -112,71 +129,76 @@ def _shared(frame: pd.DataFrame) -> pd.DataFrame:
 def _surroundings(shards: int):
     def cut(frame: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
         known = np.sort(np.concatenate([np.frombuffer(x, "<u8") for x in shared["anchors"]] or [np.zeros(0, "<u8")]))
-        found: dict[int, list] = {}
-        if not len(frame) or not len(known):
-            return pd.DataFrame({"bucket": [], "shard": [], "pieces": [], "docs": [], "sizes": [], "text": []})
-        for _, data, _, first, end, anchor, doc in _each_group(frame):
-            some = known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor
-            first, stop, anchor, doc = first[some], end[some] + LENGTH - 1, anchor[some], doc[some]
-            piece = span_hashes(data, first, stop)
-            # Copies within the bucket are sent once, for the smallest and the largest document.
-            order = np.lexsort((doc, piece))
-            opens = np.flatnonzero(np.concatenate(([True], np.diff(piece[order]) != 0))) if len(order) else order
-            last = np.append(opens[1:], len(order))[:len(opens)] - 1
-            for low, high in zip(order[opens].tolist(), order[last].tolist(), strict=True):
-                key, a, b = int(piece[low]), int(doc[low]), int(doc[high])
-                if key in found:
-                    held = found[key]
-                    held[1], held[2] = min(held[1], a), max(held[2], b)
-                else:
-                    found[key] = [int(anchor[low]), a, b, data[first[low]:stop[low]].tobytes()]
-        keys = np.fromiter(found, dtype=np.uint64, count=len(found))
-        rows = list(found.values())
-        shard = (np.array([r[0] for r in rows], dtype=np.uint64) % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        out = []
-        for k in np.flatnonzero(np.diff(edges)):
-            some = order[edges[k]:edges[k + 1]]
-            own = [rows[i] for i in some]
-            out.append((int(frame["bucket"].iloc[0]), k, keys[some].tobytes(),
-                        np.array([r[1:3] for r in own], dtype="<i8").tobytes(),
-                        np.array([len(r[3]) for r in own], dtype="<i4").tobytes(), b"".join(r[3] for r in own)))
-        return pd.DataFrame(out, columns=["bucket", "shard", "pieces", "docs", "sizes", "text"])
+        found = []
+        for _, data, _, first, end, anchor, doc in _each_group(frame) if len(known) and len(frame) else ():
+            some = np.flatnonzero(known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor)
+            if len(some):
+                size = end[some] + LENGTH - 1 - first[some]
+                piece = span_hashes(data, first[some], first[some] + size)
+                one, low, high = _copies(piece, doc[some], doc[some])
+                text = data[_ragged(first[some][one], size[one])]
+                found.append((piece[one], low, high, anchor[some][one], size[one], text))
+        if not found:
+            return pd.DataFrame({c: [] for c in ("bucket", "shard", "pieces", "docs", "sizes", "steps", "text")})
+        piece, low, high, anchor, size, text = (np.concatenate(x) for x in zip(*found, strict=True))
+        # Copies within the bucket are sent once, for the smallest and the largest document.
+        one, low, high = _copies(piece, low, high)
+        begins = (np.cumsum(size) - size)[one]
+        piece, anchor, size = piece[one], anchor[one], size[one]
+        out = _dealt(frame, anchor, shards, pieces=piece, docs=np.column_stack([low, high]).astype("<i8"),
+                     sizes=size.astype("<i4"), steps=(anchor >> np.uint64(40)).astype("<u2"), begins=begins)
+        spans = zip(out.pop("begins"), out["sizes"], strict=True)
+        return out.assign(text=[text[_ragged(np.frombuffer(x, np.int64), np.frombuffer(y, "<i4"))].tobytes()
+                                for x, y in spans])
     return cut
 
 
 def _first_documents(frame: pd.DataFrame) -> pd.DataFrame:
     """Per bucket, runs of strings of its pieces that start in a document before one of its own."""
-    piece, docs, size = (np.concatenate([np.frombuffer(x, kind) for x in frame[name]])
-                         for name, kind in (("pieces", "<u8"), ("docs", "<i8"), ("sizes", "<i4")))
-    docs = docs.reshape(-1, 2)
-    # Pieces are laid out with a gap behind each; strings start at all but their last bytes.
-    begins = np.concatenate(([0], np.cumsum(size[:-1] + 1, dtype=np.int64)))
-    data = np.full(int(size.sum()) + len(size), GAP, dtype=np.uint8)
-    owner = np.repeat(np.arange(len(size)), size)
-    place = np.arange(len(owner)) + owner
-    data[place] = np.frombuffer(b"".join(frame["text"]), dtype=np.uint8)
+    piece, docs, size, step = (np.concatenate([np.frombuffer(x, kind) for x in frame[name]]) for name, kind in
+                               (("pieces", "<u8"), ("docs", "<i8"), ("sizes", "<i4"), ("steps", "<u2")))
+    docs, begins = docs.reshape(-1, 2), np.cumsum(size, dtype=np.int64) - size
+    text = np.frombuffer(b"".join(frame.pop("text")), dtype=np.uint8)
+    bucket = np.repeat(frame["bucket"].to_numpy(), [len(x) // 8 for x in frame["pieces"]])
+    steps, found = 1 + len(text) // STEP_BYTES, []
+    for k in range(steps):
+        some = np.flatnonzero(step % steps == k)
+        if len(some):
+            runs, own = _earlier_runs(text[_ragged(begins[some], size[some])], size[some], docs[some])
+            runs["piece"] = piece[some[own]]
+            found.append((runs, bucket[some[own]]))
+    runs, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
+    some = np.unique(bucket)
+    return pd.DataFrame({"bucket": some, "runs": [runs[bucket == b].tobytes() for b in some]})
+
+
+def _earlier_runs(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of strings that start in a document before the last one of their piece, and those pieces.
+
+    ``docs`` has the first and last document of each piece. A run also tells its first document.
+    """
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    place = np.arange(len(text)) + owner  # pieces are laid out with a gap behind each
+    begins = np.cumsum(size, dtype=np.int64) - size + np.arange(len(size))
+    data = np.full(len(text) + len(size), GAP, dtype=np.uint8)
+    data[place] = text
     order = suffix_array(data, LENGTH)
     equal = repeats_previous(data, order, LENGTH)
-    starts = np.zeros(len(data), dtype=bool)
-    starts[place] = place - begins[owner] <= size[owner] - LENGTH
-    order = order[starts[order]]
-    own = np.searchsorted(begins, order, side="right") - 1
+    piece = np.full(len(data), -1, dtype=np.int32)  # of the string that starts here, if one does
+    starts = place - begins[owner] <= size[owner] - LENGTH
+    piece[place[starts]] = owner[starts]
+    order = order[piece[order] >= 0]
     opens = np.flatnonzero(~equal[order] | (np.arange(len(order)) == 0))
     least = np.full(len(data), np.iinfo(np.int64).max)
-    least[order] = np.repeat(np.minimum.reduceat(docs[own, 0], opens), np.diff(opens, append=len(order)))
-    at = np.flatnonzero(starts)
-    own = np.searchsorted(begins, at, side="right") - 1
-    at, own = at[least[at] < docs[own, 1]], own[least[at] < docs[own, 1]]
-    change = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (np.diff(own) != 0) | (np.diff(least[at]) != 0)))) if len(at) else at
-    runs = np.zeros(len(change), dtype=_RUN)
-    runs["piece"], runs["doc"] = piece[own[change]], least[at[change]]
-    runs["first"] = at[change] - begins[own[change]]
-    runs["last"] = at[np.append(change[1:], len(at)) - 1] - begins[own[change]] if len(at) else 0
-    bucket = np.repeat(frame["bucket"].to_numpy(), [len(x) // 8 for x in frame["pieces"]])[own[change]]
-    some = np.unique(bucket)
-    return pd.DataFrame({"bucket": some, "runs": [runs[bucket == b].tobytes() for b in some]})
+    least[order] = np.repeat(np.minimum.reduceat(docs[piece[order], 0], opens), np.diff(opens, append=len(order)))
+    at = np.flatnonzero(piece >= 0)
+    at = at[least[at] < docs[piece[at], 1]]
+    change = np.concatenate(([True], (np.diff(at) != 1) | (np.diff(least[at]) != 0)))[:len(at)]
+    first, last = at[change], at[np.append(change[1:], [True])[:len(at)]]
+    runs = np.zeros(len(first), dtype=_RUN)
+    runs["doc"], own = least[first], piece[first]
+    runs["first"], runs["last"] = first - begins[own], last - begins[own]
+    return runs, own
 
 
 def _removal(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
@@ -200,29 +222,31 @@ def _removal(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rest = data[a:b][~gone].tobytes()
             out.append((doc_id, int(b - a), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest(), rest))
-    return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    result = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+    carried = frame.columns.difference(["doc_id", "text", "bucket"])
+    return result.assign(**{c: frame[c].to_numpy() for c in carried})
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Remove from ``docs(doc_id, text)`` what also stands in a document with a smaller id.
 
     A byte goes if it lies in a string of 50 bytes that also starts in such a document. All strings
     are judged on the input. Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``:
     ``n_spans`` counts removed runs and ``kept`` has the remaining bytes, which may split a
     character. Null texts count as empty. Rows with one id don't remove from each other, and null
-    ids count as smaller than all others. Other columns are ignored; an empty table gives an empty
-    result.
+    ids count as smaller than all others. The columns ``carry`` (strings) follow the result, others
+    are ignored; an empty table gives an empty result.
     """
-    width = partitions(docs.sparkSession)
+    width = 2 * partitions(docs.sparkSession)
     # The lowest number stands for null; all three uses of this frame share one exchange.
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text").withColumn(
+    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text", *carry).withColumn(
         "bucket", F.expr(f"CAST(pmod(xxhash64(doc_id), {width}) AS int)"))
     anchors = texts.groupBy("bucket").applyInPandas(
         _anchors(width), "bucket int, shard int, anchors binary, marks binary")
     shared = anchors.groupBy("shard").applyInPandas(_shared, "bucket int, anchors binary")
     pieces = texts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInPandas(
-        _surroundings(width), "bucket int, shard int, pieces binary, docs binary, sizes binary, text binary")
+        _surroundings(width), "bucket int, shard int, pieces binary, docs binary, sizes binary, steps binary, text binary")
     marks = pieces.groupBy("shard").applyInPandas(_first_documents, "bucket int, runs binary")
     removed = texts.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInPandas(
-        _removal, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+        _removal, "".join(f"{c} string, " for c in carry) + "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
     return removed.withColumn("doc_id", F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)"))

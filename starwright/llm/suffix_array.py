@@ -42,7 +42,8 @@ def _sorted_leftmost_smaller(data: np.ndarray, at: np.ndarray, depth: int) -> np
 
     Substrings from one such position to the next are named in order, eight bytes at a time, with
     high bytes behind their end: where one substring starts another, the longer one is smaller.
-    The last one runs to the end of the data and is smaller than all that it starts.
+    The last one runs to the end of the data and is smaller than all that it starts. The order
+    holds for the first ``depth`` names, each of two bytes or more.
     """
     length = np.diff(at, append=len(data) - 1) + 1
     padded = np.concatenate((data, np.zeros(int(length.max()) + 8, dtype=np.uint8)))
@@ -98,7 +99,7 @@ def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
 
     ordered = np.zeros(0, np.int32)
     if len(leftmost):
-        ordered = _sorted_leftmost_smaller(data, leftmost, depth or n).astype(np.int32)
+        ordered = _sorted_leftmost_smaller(data, leftmost, (depth or n) // 2 + 1).astype(np.int32)
     splits = np.searchsorted(data[ordered], np.arange(257))
     heads = begins[:-1].copy()
     place(np.array([n - 1], dtype=np.int32), heads, 1)

@@ -160,16 +160,27 @@ def _first_documents(frame: pd.DataFrame) -> pd.DataFrame:
     docs, begins = docs.reshape(-1, 2), np.cumsum(size, dtype=np.int64) - size
     text = np.frombuffer(b"".join(frame.pop("text")), dtype=np.uint8)
     bucket = np.repeat(frame["bucket"].to_numpy(), [len(x) // 8 for x in frame["pieces"]])
-    steps, found = 1 + len(text) // STEP_BYTES, []
+    # Copies that several buckets sent are sorted once.
+    one, low, high = _copies(piece, docs[:, 0], docs[:, 1])
+    span = np.column_stack([low, high])
+    steps, found = 1 + int(size[one].sum()) // STEP_BYTES, []
     for k in range(steps):
-        some = np.flatnonzero(step % steps == k)
+        some = np.flatnonzero(step[one] % steps == k)
         if len(some):
-            runs, own = _earlier_runs(text[_ragged(begins[some], size[some])], size[some], docs[some])
-            runs["piece"] = piece[some[own]]
-            found.append((runs, bucket[some[own]]))
-    runs, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
-    some = np.unique(bucket)
-    return pd.DataFrame({"bucket": some, "runs": [runs[bucket == b].tobytes() for b in some]})
+            own = one[some]
+            runs, of = _earlier_runs(text[_ragged(begins[own], size[own])], size[own], span[some])
+            runs["piece"] = piece[own[of]]
+            found.append(runs)
+    runs = np.concatenate(found)
+    runs = runs[np.argsort(runs["piece"], kind="stable")]
+    begin, end = (np.searchsorted(runs["piece"], piece, side=side) for side in ("left", "right"))
+    runs, last = runs[_ragged(begin, end - begin)], np.repeat(docs[:, 1], end - begin)
+    bucket = np.repeat(bucket, end - begin)[runs["doc"] < last]
+    runs = runs[runs["doc"] < last]
+    order = np.argsort(bucket, kind="stable")
+    some, first = np.unique(bucket[order], return_index=True)
+    parts = np.split(runs[order], first[1:])
+    return pd.DataFrame({"bucket": some, "runs": [x.tobytes() for x in parts[:len(some)]]})
 
 
 def _earlier_runs(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 SUBSTRING_COLLATION = "UNICODE_CI"
 EQUALITY_COLLATION = "UNICODE_CI_RTRIM"
 
+# Spanish letters written with a combining accent, and as one character.
+COMPOSED = {"a\u0301": "á", "e\u0301": "é", "i\u0301": "í", "o\u0301": "ó", "u\u0301": "ú",
+            "u\u0308": "ü", "n\u0303": "ñ"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,3 +41,14 @@ def ci_equal(c: Column | str, value: str) -> Column:
 def strip_chars(c: Column | str, chars: str) -> Column:
     """Remove every occurrence of each character in ``chars``; other characters stay."""
     return F.translate(_col(c), chars, "")
+
+
+def comparison_key(c: Column | str) -> Column:
+    """Plain text that is the same for all spellings equal under ``fold``, for hashed keys.
+
+    Lower case without trailing spaces, with the combining accents of Spanish joined to their letter.
+    """
+    key = F.lower(F.rtrim(_col(c)))
+    for letter, composed in COMPOSED.items():
+        key = F.replace(key, F.lit(letter), F.lit(composed))
+    return key

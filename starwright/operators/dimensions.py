@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from starwright.functions.dates import date_key, sunday_week
 from starwright.functions.keys import prefixed_key, stable_id
 from starwright.functions.rules import map_values
-from starwright.functions.text import fold
+from starwright.functions.text import comparison_key, fold
 from starwright.operators.quarantine import split_required
 
 
@@ -122,7 +122,7 @@ def locations(details: DataFrame, routes: DataFrame, regions, default_region: st
              .select("city_key", F.lit(None).cast("string").alias("postal_code"), "city"))
     allrows = dest.unionByName(extra)
     return allrows.select(
-        stable_id(F.col("city"), F.col("postal_code"),
+        stable_id(comparison_key("city"), F.col("postal_code"),
                   F.col("postal_code").isNull()).alias("location_id"),
         F.col("city"),
         F.col("postal_code"),

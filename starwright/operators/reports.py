@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from starwright.config import reliable_checkpoint
 
-# Rank in one window task only up to this many rows; beyond it, rank through a range sort.
-SINGLE_TASK_RANK_ROWS = 1_000_000
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with ranks 1..k.
 
@@ -23,17 +19,17 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def ordinal_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                 max_single_task_rows: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
+def rank_few(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Ranks 1, 2, ... by ``order`` in one task, for results that are small by their nature."""
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def ordinal_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Distinct ranks 1, 2, ... over all rows by ``order`` (ties must be broken in ``order``).
 
-    Small inputs are ranked in one window. Larger ones are range-partitioned by ``order``; the
-    rank is then the row's position inside its partition plus the rows of all earlier
-    partitions, so no task holds more than its range.
+    Rows are range-partitioned by ``order``; the rank is the row's position inside its partition
+    plus the rows of all earlier partitions, so no task holds more than its range.
     """
-    n = df.count()
-    if n <= max_single_task_rows:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     # The sorted frame is used twice, so it is checkpointed: both uses see the same ranges.
     sorted_df = reliable_checkpoint(df.orderBy(*order).withColumn("__pid", F.spark_partition_id()))
     sorted_df = sorted_df.withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_of_key
 from starwright.functions.text import ci_equal
 from starwright.operators.joins import bounded_broadcast, map_distinct
-from starwright.operators.reports import cube_report, hierarchy_rollup, ordinal_rank, top_k
+from starwright.operators.reports import cube_report, hierarchy_rollup, rank_few, top_k
 from starwright.plans import retail
 from starwright.plans.model import DIMENSIONS, FACTS, table_kind
 from starwright.plans import rules as R
@@ -59,7 +59,7 @@ def employee_sales_ranking(spark: SparkSession, sources_dir: str) -> DataFrame:
     per = (wh.table("fact_sales").groupBy("employee_id")
            .agg(F.count_distinct("source_sale_id").alias("invoices"),
                 F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
-    ranked = ordinal_rank(per, [F.col("revenue").desc(), F.col("employee_id").asc()])
+    ranked = rank_few(per, [F.col("revenue").desc(), F.col("employee_id").asc()])
     names = wh.table("dim_employee").select("employee_id", "employee_name", "job_title")
     return (ranked.join(names, "employee_id", "left")
             .select(F.col("rank").cast("int"), "employee_id", "employee_name", "job_title",
@@ -215,7 +215,7 @@ def shipments_by_status(spark: SparkSession, sources_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("shipments"),
                 F.sum(F.datediff("delivery_day", "ship_day")).alias("__days")))
     mean_days = F.expr("cast(__days / shipments as int)")
-    return ordinal_rank(per.withColumn("mean_days", mean_days),
+    return rank_few(per.withColumn("mean_days", mean_days),
                         [F.col("shipments").desc(), F.col("status_name").asc()]) \
         .select(F.col("rank").cast("int"), "status_name", "shipments", "mean_days")
 
@@ -230,7 +230,7 @@ def table_row_counts(spark: SparkSession, sources_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     group = F.when(F.col("kind") == "Dimensión", 0).otherwise(1)
-    return ordinal_rank(out, [group, F.col("table_name")]).select(
+    return rank_few(out, [group, F.col("table_name")]).select(
         "table_name", "kind", "row_count", F.col("rank").cast("int"))
 
 

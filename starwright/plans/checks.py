@@ -27,9 +27,12 @@ FK = "Integridad Referencial"
 COMPLETE = "Completitud de Datos"
 LOGIC = "Lógica de Negocio"
 
+# Type of the checks that look keys up in their dimension.
+KEYS = "FK Validation"
+
 
 def _fk(fact: str, key: str, dim: str) -> Check:
-    return Check(FK, fact, key, "FK Validation", f"Registros en {fact} con {key} que no existe en {dim}",
+    return Check(FK, fact, key, KEYS, f"Registros en {fact} con {key} que no existe en {dim}",
                  missing_key_count(key, f"__found_{key}"), R.STATUS_ERROR, R.STATUS_PASS)
 
 
@@ -38,11 +41,15 @@ def _with_found(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> Data
     return fact.join(keys, fact[key] == keys[f"__found_{key}"], "left")
 
 
-def _sales_checks(wh) -> DataFrame:
-    f = wh.table("fact_sales")
-    f = _with_found(f, "date_key", wh.table("dim_date"), "date_key")
-    f = _with_found(f, "product_id", wh.table("dim_product"), "product_id")
-    f = _with_found(f, "customer_id", wh.table("dim_customer"), "customer_id")
+def _fact_checks(wh, fact: str, keys: dict[str, str], checks: list[Check], only: str | None) -> DataFrame:
+    """Run ``checks`` of type ``only`` (None: all) on a fact; dimensions join only for key checks."""
+    f = wh.table(fact)
+    for key, dim in keys.items() if only in (None, KEYS) else ():
+        f = _with_found(f, key, wh.table(dim), key)
+    return run_checks(f, [c for c in checks if only in (None, c.check_type)], wh.as_of)
+
+
+def _sales_checks(wh, only: str | None = None) -> DataFrame:
     checks = [
         _fk("fact_sales", "date_key", "dim_date"),
         _fk("fact_sales", "product_id", "dim_product"),
@@ -55,7 +62,8 @@ def _sales_checks(wh) -> DataFrame:
               "Ventas con precio unitario menor o igual a cero",
               F.count_if(F.col("unit_price") <= 0), R.STATUS_ERROR, R.STATUS_PASS),
     ]
-    return run_checks(f, checks, wh.as_of)
+    keys = {"date_key": "dim_date", "product_id": "dim_product", "customer_id": "dim_customer"}
+    return _fact_checks(wh, "fact_sales", keys, checks, only)
 
 
 def _mean_check(wh) -> DataFrame:
@@ -79,24 +87,22 @@ def _mean_check(wh) -> DataFrame:
     return with_time(out, wh.as_of)
 
 
-def _inventory_checks(wh) -> DataFrame:
-    f = _with_found(wh.table("fact_inventory"), "product_id", wh.table("dim_product"), "product_id")
-    return run_checks(f, [
+def _inventory_checks(wh, only: str | None = None) -> DataFrame:
+    return _fact_checks(wh, "fact_inventory", {"product_id": "dim_product"}, [
         _fk("fact_inventory", "product_id", "dim_product"),
         Check(LOGIC, "fact_inventory", "quantity", "Range Check", "Inventario con cantidad negativa",
               F.count_if(F.col("quantity") < 0), R.STATUS_WARNING, R.STATUS_PASS),
-    ], wh.as_of)
+    ], only)
 
 
-def _shipment_checks(wh) -> DataFrame:
-    f = _with_found(wh.table("fact_shipments"), "customer_id", wh.table("dim_customer"), "customer_id")
+def _shipment_checks(wh, only: str | None = None) -> DataFrame:
     # Day keys are yyyymmdd, so comparing keys compares the calendar days they name.
-    return run_checks(f, [
+    return _fact_checks(wh, "fact_shipments", {"customer_id": "dim_customer"}, [
         _fk("fact_shipments", "customer_id", "dim_customer"),
         Check(LOGIC, "fact_shipments", "delivery_date_key", "Date Logic",
               "Envíos entregados antes de la fecha de envío",
               F.count_if(F.col("delivery_date_key") < F.col("ship_date_key")), R.STATUS_ERROR, R.STATUS_PASS),
-    ], wh.as_of)
+    ], only)
 
 
 def _product_checks(wh) -> DataFrame:
@@ -134,27 +140,27 @@ def _distribution(wh) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, sources_dir: str) -> DataFrame:
     wh = warehouse_for(spark, sources_dir)
-    return (_sales_checks(wh).filter(F.col("check_type") == "FK Validation")
-            .unionByName(_inventory_checks(wh).filter(F.col("check_type") == "FK Validation"))
-            .unionByName(_shipment_checks(wh).filter(F.col("check_type") == "FK Validation")))
+    return (_sales_checks(wh, KEYS)
+            .unionByName(_inventory_checks(wh, KEYS))
+            .unionByName(_shipment_checks(wh, KEYS)))
 
 
 def check_completeness(spark: SparkSession, sources_dir: str) -> DataFrame:
     wh = warehouse_for(spark, sources_dir)
     return (_product_checks(wh).filter(F.col("check_type") == "NULL Check")
             .unionByName(_customer_checks(wh))
-            .unionByName(_sales_checks(wh).filter(F.col("check_type") == "NULL Check")))
+            .unionByName(_sales_checks(wh, "NULL Check")))
 
 
 def check_ranges(spark: SparkSession, sources_dir: str) -> DataFrame:
     wh = warehouse_for(spark, sources_dir)
-    return (_sales_checks(wh).filter(F.col("check_type") == "Range Check")
-            .unionByName(_inventory_checks(wh).filter(F.col("check_type") == "Range Check")))
+    return (_sales_checks(wh, "Range Check")
+            .unionByName(_inventory_checks(wh, "Range Check")))
 
 
 def check_date_order(spark: SparkSession, sources_dir: str) -> DataFrame:
     wh = warehouse_for(spark, sources_dir)
-    return _shipment_checks(wh).filter(F.col("check_type") == "Date Logic")
+    return _shipment_checks(wh, "Date Logic")
 
 
 def check_uniqueness(spark: SparkSession, sources_dir: str) -> DataFrame:

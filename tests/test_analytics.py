@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starwright.operators.graph import connected_components
-from starwright.operators.reports import ordinal_rank
-from starwright.plans import catalog, history, hygiene, loads
+from starwright.operators.reports import ordinal_rank, rank_few
+from starwright.plans import catalog, checks, history, hygiene, loads
 from starwright.plans.warehouse import warehouse_for
 from starwright.operators.incremental import delta_by_id
 
@@ -56,6 +56,31 @@ def test_components_follow_chains(spark):
     assert comp == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5}
 
 
+def test_long_chain_is_one_component(spark):
+    # Made-up customers, each sharing a value with the next one.
+    edges = spark.range(1000).selectExpr("id AS entity", "explode(array(concat('v', id), concat('v', id + 1))) AS value")
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_value_checks_join_no_dimension(spark, sf001):
+    for job in (checks.check_ranges, checks.check_completeness, checks.check_date_order):
+        assert "Join" not in _plan(job(spark, sf001))
+
+
+def test_other_spellings_keep_location_ids(spark):
+    from datetime import datetime
+
+    from starwright.operators.dimensions import locations
+
+    def ids(cities):
+        details = spark.createDataFrame([(c, "1") for c in cities], "city string, postal_code string")
+        routes = spark.createDataFrame([], "origin string, destination string")
+        rows = locations(details, routes, [], "Otra", "Colombia", datetime(2023, 1, 1)).collect()
+        return {r["location_id"] for r in rows}
+    assert ids(["Cali"]) == ids(["CALI", "Cali "]) and ids(["Bogotá"]) == ids(["Bogota\u0301", "BOGOTÁ"])
+    assert ids(["Cali"]) < ids(["Cali", "Pasto"])
+
+
 def test_approx_profile_within_five_percent(spark, sf001):
     exact = {(r["table_name"], r["column_name"]): r for r in catalog.column_profile(spark, sf001).collect()}
     approx = catalog.column_profile_approx(spark, sf001).collect()
@@ -69,8 +94,8 @@ def test_approx_profile_within_five_percent(spark, sf001):
 def test_range_rank_equals_window_rank(spark, sf001):
     per = loads.load_fact_sales(spark, sf001).groupBy("customer_id").agg(F.sum("total").alias("s"))
     order = [F.col("s").desc(), F.col("customer_id")]
-    small = {r["customer_id"]: r["rank"] for r in ordinal_rank(per, order).collect()}
-    large = {r["customer_id"]: r["rank"] for r in ordinal_rank(per, order, max_single_task_rows=0).collect()}
+    small = {r["customer_id"]: r["rank"] for r in rank_few(per, order).collect()}
+    large = {r["customer_id"]: r["rank"] for r in ordinal_rank(per, order).collect()}
     assert small == large and sorted(small.values()) == list(range(1, len(small) + 1))
 
 

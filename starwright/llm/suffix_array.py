@@ -12,11 +12,11 @@ def _names(keys: np.ndarray) -> np.ndarray:
 def _order_of_names(names: np.ndarray, depth: int, step: int = 1, order: np.ndarray | None = None) -> np.ndarray:
     """Order of the suffixes of a string of names, by at least their first ``depth`` names.
 
-    Names that occur once are settled. The others are joined with the name ``step`` places on, and
-    the longer names are ordered in the same way.
+    Names that occur once are settled. The others are joined with the names ``step`` places on and
+    further, as many as fit a 64-bit key, and the longer names are ordered in the same way.
     """
     if order is None:
-        order = np.argsort(names, kind="stable")
+        order = np.argsort(names)
     held = names[order]
     same = held[1:] == held[:-1]
     tied = np.concatenate((same, [False])) | np.concatenate(([False], same))
@@ -27,14 +27,18 @@ def _order_of_names(names: np.ndarray, depth: int, step: int = 1, order: np.ndar
     ranks = np.empty(len(names), dtype=np.uint64)
     ranks[order] = place
     some = order[tied]
-    following = np.where(some + step < len(names), ranks[np.minimum(some + step, len(names) - 1)] + np.uint64(1), 0)
-    _, finer = np.unique(ranks[some] * np.uint64(len(names) + 1) + following, return_inverse=True)
-    by = np.argsort(finer, kind="stable")
-    first = np.concatenate(([True], np.diff(finer[by]) > 0))
+    bits = len(names).bit_length()
+    joined = 64 // bits
+    finer = ranks[some]
+    padded = np.concatenate((ranks + np.uint64(1), [np.uint64(0)]))
+    for k in range(1, joined):
+        finer = finer << np.uint64(bits) | padded[np.minimum(some + k * step, len(names))]
+    by = np.argsort(finer)
+    first = np.concatenate(([True], finer[by[1:]] != finer[by[:-1]]))
     ranks[some[by]] = np.flatnonzero(tied)[np.maximum.accumulate(np.where(first, np.arange(len(by)), 0))]
     order = order.copy()
     order[tied] = some[by]
-    return _order_of_names(ranks, depth, 2 * step, order)
+    return _order_of_names(ranks, depth, joined * step, order)
 
 
 def _sorted_leftmost_smaller(data: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
@@ -125,9 +129,11 @@ def suffix_array(data: np.ndarray, depth: int | None = None) -> np.ndarray:
 
 
 def repeats_previous(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """Permuted common prefixes: per position, whether its suffix shares ``length`` bytes with the one before it in order."""
-    previous = np.empty(len(data), dtype=np.int64)
-    previous[suffixes[0]] = -1
+    """Permuted common prefixes: per position, whether its suffix shares ``length`` bytes with the one before it in order.
+
+    ``suffixes`` may leave suffixes out; their positions come out as false.
+    """
+    previous = np.full(len(data), -1, dtype=np.int64)
     previous[suffixes[1:]] = suffixes[:-1]
     alive = np.flatnonzero((previous >= 0) & (np.arange(len(data)) + length <= len(data)) & (previous + length <= len(data)))
     padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))

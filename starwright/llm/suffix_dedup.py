@@ -93,7 +93,7 @@ def _dealt(frame: pd.DataFrame, anchor: np.ndarray, shards: int, **columns: np.n
 
 def _copies(piece: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One place of each different piece, with the smallest ``low`` and largest ``high`` of its copies."""
-    order = np.argsort(piece, kind="stable")
+    order = np.argsort(piece)
     opens = np.flatnonzero(np.concatenate(([True], np.diff(piece[order]) != 0)))
     return order[opens], np.minimum.reduceat(low[order], opens), np.maximum.reduceat(high[order], opens)
 
@@ -194,11 +194,11 @@ def _earlier_runs(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple
     data = np.full(len(text) + len(size), GAP, dtype=np.uint8)
     data[place] = text
     order = suffix_array(data, LENGTH)
-    equal = repeats_previous(data, order, LENGTH)
     piece = np.full(len(data), -1, dtype=np.int32)  # of the string that starts here, if one does
     starts = place - begins[owner] <= size[owner] - LENGTH
     piece[place[starts]] = owner[starts]
-    order = order[piece[order] >= 0]
+    order = order[piece[order] >= 0]  # the others hold a gap, so none of them equals a string
+    equal = repeats_previous(data, order, LENGTH)
     opens = np.flatnonzero(~equal[order] | (np.arange(len(order)) == 0))
     least = np.full(len(data), np.iinfo(np.int64).max)
     least[order] = np.repeat(np.minimum.reduceat(docs[piece[order], 0], opens), np.diff(opens, append=len(order)))

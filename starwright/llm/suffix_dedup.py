@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.storage import partitions
 from starwright.llm.suffix_array import repeats_previous, suffix_array
-from starwright.llm.words import grouped, mixed, span_hashes
+from starwright.llm.words import grouped, span_hashes
 
 LENGTH = 50
 ANCHOR_BYTES = 20
@@ -91,6 +91,17 @@ def _dealt(frame: pd.DataFrame, anchor: np.ndarray, shards: int, **columns: np.n
     return pd.DataFrame({"bucket": int(frame["bucket"].iloc[0]), "shard": full, **out})
 
 
+def _packed(raw: bytes) -> bytes:
+    """Ascending 64-bit numbers as the byte columns of their differences, whose high bytes compress well."""
+    steps = np.diff(np.frombuffer(raw, "<u8"), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    columns = np.frombuffer(raw, np.uint8).reshape(8, len(raw) // 8)
+    return np.cumsum(np.ascontiguousarray(columns.T).reshape(-1).view("<u8"), dtype=np.uint64)
+
+
 def _copies(piece: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One place of each different piece, with the smallest ``low`` and largest ``high`` of its copies."""
     order = np.argsort(piece)
@@ -106,29 +117,28 @@ def _anchors(shards: int):
         anchor, doc = anchor[order], doc[order]
         first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))) if len(anchor) else np.zeros(0, int)
         last = np.append(first[1:], len(anchor))[:len(first)] - 1
-        # An anchor that several documents of this bucket have goes out with the mark 0.
-        mark = (mixed(doc[last].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-        mark[doc[first] != doc[last]] = 0
-        return _dealt(frame, anchor[first], shards, anchors=anchor[first], marks=mark)
+        out = _dealt(frame, anchor[first], shards, anchors=anchor[first], several=doc[first] != doc[last])
+        return out.assign(anchors=[_packed(x) for x in out["anchors"]])
     return find
 
 
 def _shared(frame: pd.DataFrame) -> pd.DataFrame:
     """Of one shard's anchors, those that occur in several documents, for every bucket that has them."""
-    own = [np.frombuffer(x, "<u8") for x in frame["anchors"]]
-    anchor, mark = np.concatenate(own), np.concatenate([np.frombuffer(x, "<u4") for x in frame["marks"]])
-    order = np.argsort(anchor, kind="stable")
-    anchor, mark = anchor[order], mark[order]
+    own = [_unpacked(x) for x in frame["anchors"]]
+    anchor, several = np.concatenate(own), np.concatenate([np.frombuffer(x, bool) for x in frame["several"]])
+    order = np.argsort(anchor)
+    anchor, several = anchor[order], several[order]
     first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
-    several = (np.minimum.reduceat(mark, first) != np.maximum.reduceat(mark, first)) | (np.minimum.reduceat(mark, first) == 0)
+    # A document lies in one bucket, so an anchor that two buckets sent has two documents.
+    several = np.logical_or.reduceat(several, first) | (np.diff(first, append=len(anchor)) > 1)
     known = anchor[first[several]]
-    kept = [x[np.isin(x, known, assume_unique=True)].tobytes() for x in own]
+    kept = [_packed(x[np.isin(x, known, assume_unique=True)].tobytes()) for x in own]
     return pd.DataFrame({"bucket": frame["bucket"], "anchors": kept})
 
 
 def _surroundings(shards: int):
     def cut(frame: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
-        known = np.sort(np.concatenate([np.frombuffer(x, "<u8") for x in shared["anchors"]] or [np.zeros(0, "<u8")]))
+        known = np.sort(np.concatenate([_unpacked(x) for x in shared["anchors"]] or [np.zeros(0, "<u8")]))
         found = []
         for _, data, _, first, end, anchor, doc in _each_group(frame) if len(known) and len(frame) else ():
             some = np.flatnonzero(known[np.minimum(np.searchsorted(known, anchor), len(known) - 1)] == anchor)
@@ -253,7 +263,7 @@ def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> Data
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text", *carry).withColumn(
         "bucket", F.expr(f"CAST(pmod(xxhash64(doc_id), {width}) AS int)"))
     anchors = texts.groupBy("bucket").applyInPandas(
-        _anchors(width), "bucket int, shard int, anchors binary, marks binary")
+        _anchors(width), "bucket int, shard int, anchors binary, several binary")
     shared = anchors.groupBy("shard").applyInPandas(_shared, "bucket int, anchors binary")
     pieces = texts.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInPandas(
         _surroundings(width), "bucket int, shard int, pieces binary, docs binary, sizes binary, steps binary, text binary")

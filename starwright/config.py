@@ -22,15 +22,17 @@ def _digest(text: str) -> str:
 
 
 def warehouse_root(spark: SparkSession, sources_dir: str) -> str:
-    """Folder holding the warehouse built from ``sources_dir`` by this Spark application.
+    """Folder holding the warehouse built from ``sources_dir``.
 
-    It lives under ``spark.starwright.warehouse.dir`` when set, else under Spark's own
-    ``spark.sql.warehouse.dir``; both name shared storage on a cluster. The application id
-    keeps concurrent applications apart.
+    Under ``spark.starwright.warehouse.dir`` it outlives the application, so later ones find its
+    tables, marks and stream checkpoints. Without that setting each application has a folder of its
+    own under ``spark.sql.warehouse.dir``. Both name shared storage on a cluster.
     """
-    base = spark.conf.get(WAREHOUSE_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
-    app = spark.sparkContext.applicationId
-    return f"{base.rstrip('/')}/starwright/{_digest(sources_dir)}/{app}"
+    lasting = spark.conf.get(WAREHOUSE_DIR_KEY, None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/starwright/{_digest(sources_dir)}"
+    base = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/starwright/{_digest(sources_dir)}/{spark.sparkContext.applicationId}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:

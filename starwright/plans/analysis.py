@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.config import DEFAULT_AS_OF
 from starwright.functions.dates import date_of_key
 from starwright.functions.text import ci_equal
 from starwright.operators.joins import bounded_broadcast, map_distinct
@@ -26,12 +29,13 @@ def _calendar(wh) -> DataFrame:
     return bounded_broadcast(cal, known_rows=wh.calendar.days)
 
 
-def top_products(spark: SparkSession, sources_dir: str, k: int = 5) -> DataFrame:
+def top_products(spark: SparkSession, sources_dir: str, k: int = 5,
+                 as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ``k`` products with the highest revenue; ties go to the lower id.
 
     Sales aggregate on the product id first; only the ``k`` winners are joined to their names.
     """
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     per = (wh.table("fact_sales").groupBy("product_id")
            .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("bigint").alias("units"),
                 _revenue().alias("revenue")))
@@ -42,9 +46,10 @@ def top_products(spark: SparkSession, sources_dir: str, k: int = 5) -> DataFrame
             .orderBy("rank"))
 
 
-def top_customers(spark: SparkSession, sources_dir: str, k: int = 5) -> DataFrame:
+def top_customers(spark: SparkSession, sources_dir: str, k: int = 5,
+                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ``k`` customers with the highest spend; ties go to the lower id."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     per = (wh.table("fact_sales").groupBy("customer_id")
            .agg(F.count(F.lit(1)).alias("line_count"), _revenue().alias("spend")))
     best = top_k(per, k, [F.col("spend").desc(), F.col("customer_id").asc()])
@@ -53,9 +58,9 @@ def top_customers(spark: SparkSession, sources_dir: str, k: int = 5) -> DataFram
             .select("rank", "customer_id", "customer_name", "line_count", "spend").orderBy("rank"))
 
 
-def employee_sales_ranking(spark: SparkSession, sources_dir: str) -> DataFrame:
+def employee_sales_ranking(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Employees ranked by revenue, ties to the lower id."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     per = (wh.table("fact_sales").groupBy("employee_id")
            .agg(F.count_distinct("source_sale_id").alias("invoices"),
                 F.count(F.lit(1)).alias("lines"), _revenue().alias("revenue")))
@@ -66,9 +71,9 @@ def employee_sales_ranking(spark: SparkSession, sources_dir: str) -> DataFrame:
                     "invoices", "lines", "revenue"))
 
 
-def sales_time_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
+def sales_time_rollup(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue, units and lines along year > quarter > month > day, with subtotals."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = wh.table("fact_sales").join(_calendar(wh), "date_key")
     out = hierarchy_rollup(sales, ["year", "quarter", "month", "day"],
                            [_revenue().alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
@@ -76,9 +81,9 @@ def sales_time_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
     return out.select("level", "year", "quarter", "month", "day", "revenue", "units", "lines")
 
 
-def sales_category_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
+def sales_category_rollup(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue per product with category subtotals and a grand total."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = wh.table("fact_sales").join(wh.table("dim_product").select("product_id", "category"),
                                         "product_id")
     out = hierarchy_rollup(sales, ["category", "product_id"],
@@ -93,9 +98,9 @@ def _customer_regions(wh) -> DataFrame:
     return map_distinct(c, "city", {"region": retail.region_of})
 
 
-def sales_geo_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
+def sales_geo_rollup(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue per customer city with region subtotals and a grand total."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = wh.table("fact_sales").join(_customer_regions(wh), "customer_id")
     out = hierarchy_rollup(sales, ["region", "city"],
                            [_revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"),
@@ -103,9 +108,9 @@ def sales_geo_rollup(spark: SparkSession, sources_dir: str) -> DataFrame:
     return out.select("level", "region", "city", "revenue", "lines", "customers")
 
 
-def sales_cube(spark: SparkSession, sources_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Revenue over year x category x region with every subtotal combination."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = (wh.table("fact_sales")
              .join(_calendar(wh).select("date_key", "year"), "date_key")
              .join(wh.table("dim_product").select("product_id", "category"), "product_id")
@@ -115,9 +120,9 @@ def sales_cube(spark: SparkSession, sources_dir: str) -> DataFrame:
     return out.select("grouping_id", "year", "category", "region", "revenue", "lines")
 
 
-def monthly_category_revenue(spark: SparkSession, sources_dir: str) -> DataFrame:
+def monthly_category_revenue(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Monthly revenue and units per category with the category's share of the month."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = (wh.table("fact_sales")
              .join(_calendar(wh).select("date_key", "year", "month"), "date_key")
              .join(wh.table("dim_product").select("product_id", "category"), "product_id"))
@@ -129,9 +134,9 @@ def monthly_category_revenue(spark: SparkSession, sources_dir: str) -> DataFrame
     return per.select("year", "month", "category", "revenue", "units", share.alias("share"))
 
 
-def holiday_sales_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
+def holiday_sales_summary(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales on flagged holidays against other days, per year."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sales = wh.table("fact_sales").join(_calendar(wh).select("date_key", "year", "is_holiday"),
                                         "date_key")
     per = (sales.groupBy("year", "is_holiday")
@@ -141,13 +146,13 @@ def holiday_sales_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
                           F.col("revenue").cast("double") / F.col("sale_days").cast("double"))
 
 
-def inventory_daily_snapshot(spark: SparkSession, sources_dir: str) -> DataFrame:
+def inventory_daily_snapshot(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Closing, minimum and maximum stock per product and day, with the number of readings.
 
     The closing reading is the one with the latest time (then the larger id), taken with an
     aggregate rather than a window, so a product read very often still aggregates map-side.
     """
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     fact, _ = retail.fact_inventory(wh.src("stock_readings"), wh.calendar, wh.table("dim_product"),
                                     wh.as_of, keep_reading_time=True)
     return (fact.groupBy("product_id", "date_key")
@@ -167,9 +172,9 @@ def _orders_of_unique_fact(wh) -> DataFrame:
                  F.min("cost").alias("cost"), F.min("method").alias("method")))
 
 
-def carrier_monthly_cost(spark: SparkSession, sources_dir: str) -> DataFrame:
+def carrier_monthly_cost(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Cost and orders per carrier and month, each order's cost counted once."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     orders = _orders_of_unique_fact(wh).join(
         _calendar(wh).select(F.col("date_key").alias("ship_date_key"), "year", "month"), "ship_date_key")
     return (orders.groupBy("carrier_id", "year", "month")
@@ -177,9 +182,9 @@ def carrier_monthly_cost(spark: SparkSession, sources_dir: str) -> DataFrame:
                  F.count_if(ci_equal(F.col("method"), R.EXPRESS_METHOD)).alias("express_orders")))
 
 
-def carrier_on_time_rate(spark: SparkSession, sources_dir: str) -> DataFrame:
+def carrier_on_time_rate(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Share of delivered orders per carrier that arrived within the estimated hours."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     orders = _orders_of_unique_fact(wh).filter(F.col("actual_hours").isNotNull())
     per = (orders.groupBy("carrier_id")
            .agg(F.count(F.lit(1)).alias("delivered"),
@@ -190,9 +195,9 @@ def carrier_on_time_rate(spark: SparkSession, sources_dir: str) -> DataFrame:
                     (F.col("on_time") / F.col("delivered")).alias("rate")))
 
 
-def late_shipments(spark: SparkSession, sources_dir: str) -> DataFrame:
+def late_shipments(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Delivered orders whose delivery day came after the estimated day."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     orders = _orders_of_unique_fact(wh).filter(F.col("delivery_date_key").isNotNull())
     late = F.datediff(date_of_key(F.col("delivery_date_key")), date_of_key(F.col("est_date_key")))
     return (orders.withColumn("days_late", late.cast("int"))
@@ -201,9 +206,9 @@ def late_shipments(spark: SparkSession, sources_dir: str) -> DataFrame:
                     "est_date_key", "delivery_date_key", "days_late"))
 
 
-def shipments_by_status(spark: SparkSession, sources_dir: str) -> DataFrame:
+def shipments_by_status(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Delivered shipment fact rows per status with the mean whole days to delivery."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     cal = _calendar(wh)
     f = (wh.table("fact_shipments").filter(F.col("delivery_date_key").isNotNull())
          .join(cal.select(F.col("date_key").alias("ship_date_key"), F.col("date").alias("ship_day")),
@@ -220,9 +225,9 @@ def shipments_by_status(spark: SparkSession, sources_dir: str) -> DataFrame:
         .select(F.col("rank").cast("int"), "status_name", "shipments", "mean_days")
 
 
-def table_row_counts(spark: SparkSession, sources_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Row count of each model table, dimensions first, then by name."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     parts = [wh.table(t).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), F.lit(table_kind(t)).alias("kind"), "row_count")
              for t in DIMENSIONS + FACTS]
@@ -244,9 +249,10 @@ SAMPLE_KEYS = (
 )
 
 
-def table_samples(spark: SparkSession, sources_dir: str, n: int = 3) -> DataFrame:
+def table_samples(spark: SparkSession, sources_dir: str, n: int = 3,
+                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ``n`` rows with the lowest key of six main tables, as key text."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     out = None
     for name, key in SAMPLE_KEYS:
         rows = wh.table(name).select(*key).orderBy(*key).limit(n)
@@ -257,13 +263,13 @@ def table_samples(spark: SparkSession, sources_dir: str, n: int = 3) -> DataFram
     return out
 
 
-def shipments_by_region(spark: SparkSession, sources_dir: str) -> DataFrame:
+def shipments_by_region(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Shipment orders per destination region: orders, delivered orders and mean delivery days.
 
     Over the unique shipment fact: an order counts once per region it ships to; the mean is over
     delivered orders, from ship day to delivery day.
     """
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     regions = bounded_broadcast(wh.table("dim_location").select(
         F.col("location_id").alias("destination_id"), "region"))
     f = wh.table("fact_shipments_unique").join(regions, "destination_id")
@@ -275,10 +281,10 @@ def shipments_by_region(spark: SparkSession, sources_dir: str) -> DataFrame:
                  F.avg(F.when(F.col("d").isNotNull(), days)).cast("double").alias("mean_days")))
 
 
-def inventory_stock_value(spark: SparkSession, sources_dir: str) -> DataFrame:
+def inventory_stock_value(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Closing stock per day and category, valued at the product's list price."""
-    wh = warehouse_for(spark, sources_dir)
-    snap = inventory_daily_snapshot(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
+    snap = inventory_daily_snapshot(spark, sources_dir, as_of)
     prices = wh.table("dim_product").select("product_id", "category", "price")
     j = snap.join(prices, "product_id")
     return (j.groupBy("date_key", "category")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from starwright.config import DEFAULT_AS_OF
 from starwright.operators import catalog as profiling
 from starwright.operators.catalog import storage_facts
 from starwright.operators.reports import top_k
@@ -22,24 +25,24 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def column_profile(spark: SparkSession, sources_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Exact profile of every column of the twelve raw tables."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     return profiling.column_profile({t: wh.src(t) for t in RAW_TABLES})
 
 
-def column_profile_approx(spark: SparkSession, sources_dir: str) -> DataFrame:
+def column_profile_approx(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Profile of every raw column with sketch-based distinct counts (1% relative error)."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     prof = profiling.column_profile({t: wh.src(t) for t in RAW_TABLES}, approx=True)
     return prof.select("table_name", "column_name", "row_count", "null_pct",
                        F.col("distinct_count").cast("double").alias("approx_distinct"))
 
 
-def catalog_tables(spark: SparkSession, sources_dir: str) -> DataFrame:
+def catalog_tables(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One row per model table with kind, description, rows, size, times, references and grain;
     stored as ``meta_tables``."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     spec_rows = [(t, table_kind(t), SPECS[t].description or R.DEFAULT_DESCRIPTION,
                   ", ".join(SPECS[t].dependencies) or None, SPECS[t].grain) for t in MODEL_TABLES]
     specs = spark.createDataFrame(spec_rows, StructType([
@@ -80,19 +83,19 @@ def _catalog_columns(wh) -> DataFrame:
                     "max_value"))
 
 
-def catalog_columns(spark: SparkSession, sources_dir: str) -> DataFrame:
+def catalog_columns(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every column of the model tables with type, key roles, references and profile; stored as
     ``meta_columns``."""
-    wh = warehouse_for(spark, sources_dir)
-    with wh._lock:
+    wh = warehouse_for(spark, sources_dir, as_of)
+    with wh._table_lock("meta_columns"):
         if "meta_columns" not in wh._tables:
             wh._tables["meta_columns"] = wh.store("meta_columns", _catalog_columns(wh))
     return wh._tables["meta_columns"]
 
 
-def catalog_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+def catalog_report(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The first ten fact-table columns of the column catalog by table and column name."""
-    cols = catalog_columns(spark, sources_dir).filter(F.col("table_name").startswith("fact_"))
+    cols = catalog_columns(spark, sources_dir, as_of).filter(F.col("table_name").startswith("fact_"))
     best = top_k(cols, 10, [F.col("table_name"), F.col("column_name")])
     return best.select("rank", "table_name", "column_name", "data_type", "is_pk", "is_fk", "ref_table") \
         .orderBy("rank")

@@ -7,9 +7,12 @@ uniqueness, one mean bound and one distribution row per category. Results are st
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.config import DEFAULT_AS_OF
 from starwright.functions.text import fold
 from starwright.operators.joins import bounded_broadcast
 from starwright.operators.quality import (
@@ -138,42 +141,42 @@ def _distribution(wh) -> DataFrame:
     return with_time(out, wh.as_of)
 
 
-def check_foreign_keys(spark: SparkSession, sources_dir: str) -> DataFrame:
-    wh = warehouse_for(spark, sources_dir)
+def check_foreign_keys(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse_for(spark, sources_dir, as_of)
     return (_sales_checks(wh, KEYS)
             .unionByName(_inventory_checks(wh, KEYS))
             .unionByName(_shipment_checks(wh, KEYS)))
 
 
-def check_completeness(spark: SparkSession, sources_dir: str) -> DataFrame:
-    wh = warehouse_for(spark, sources_dir)
+def check_completeness(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse_for(spark, sources_dir, as_of)
     return (_product_checks(wh).filter(F.col("check_type") == "NULL Check")
             .unionByName(_customer_checks(wh))
             .unionByName(_sales_checks(wh, "NULL Check")))
 
 
-def check_ranges(spark: SparkSession, sources_dir: str) -> DataFrame:
-    wh = warehouse_for(spark, sources_dir)
+def check_ranges(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse_for(spark, sources_dir, as_of)
     return (_sales_checks(wh, "Range Check")
             .unionByName(_inventory_checks(wh, "Range Check")))
 
 
-def check_date_order(spark: SparkSession, sources_dir: str) -> DataFrame:
-    wh = warehouse_for(spark, sources_dir)
+def check_date_order(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse_for(spark, sources_dir, as_of)
     return _shipment_checks(wh, "Date Logic")
 
 
-def check_uniqueness(spark: SparkSession, sources_dir: str) -> DataFrame:
-    wh = warehouse_for(spark, sources_dir)
+def check_uniqueness(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    wh = warehouse_for(spark, sources_dir, as_of)
     return _product_checks(wh).filter(F.col("check_type") == "Duplicate Check")
 
 
-def check_mean_bounds(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return _mean_check(warehouse_for(spark, sources_dir))
+def check_mean_bounds(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _mean_check(warehouse_for(spark, sources_dir, as_of))
 
 
-def check_distribution(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return _distribution(warehouse_for(spark, sources_dir))
+def check_distribution(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _distribution(warehouse_for(spark, sources_dir, as_of))
 
 
 def _suite(wh) -> DataFrame:
@@ -182,39 +185,38 @@ def _suite(wh) -> DataFrame:
             .unionByName(_mean_check(wh)).unionByName(_distribution(wh)))
 
 
-def validation_suite(spark: SparkSession, sources_dir: str) -> DataFrame:
+def validation_suite(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All checks of this run; ``dq_results`` is replaced with them."""
-    wh = warehouse_for(spark, sources_dir)
-    with wh._lock:
-        stored = wh.store("dq_results", _suite(wh))
-        wh._tables["dq_results"] = stored
+    wh = warehouse_for(spark, sources_dir, as_of)
+    stored = wh.store("dq_results", _suite(wh))
+    wh._tables["dq_results"] = stored
     return stored
 
 
 def _results(wh) -> DataFrame:
     if "dq_results" not in wh._tables:
-        validation_suite(wh.spark, wh.sources_dir)
+        validation_suite(wh.spark, wh.sources_dir, wh.as_of)
     return wh._tables["dq_results"]
 
 
-def validation_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
+def validation_summary(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Result rows per status, errors first."""
-    res = _results(warehouse_for(spark, sources_dir))
+    res = _results(warehouse_for(spark, sources_dir, as_of))
     per = res.groupBy("status").agg(F.count(F.lit(1)).alias("checks"))
     return (per.withColumn("rank", status_rank(F.col("status"), R.STATUS_RANK, R.STATUS_RANK_OTHER))
             .orderBy("rank", "status"))
 
 
-def _findings(spark, sources_dir, status: str) -> DataFrame:
-    res = _results(warehouse_for(spark, sources_dir))
+def _findings(spark, sources_dir, status: str, as_of: datetime) -> DataFrame:
+    res = _results(warehouse_for(spark, sources_dir, as_of))
     return (res.filter(F.col("status") == status)
             .select("table_name", "column_name", "check_type", "description", "affected_rows")
             .orderBy(F.col("affected_rows").desc(), "table_name", "column_name"))
 
 
-def validation_errors(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return _findings(spark, sources_dir, R.STATUS_ERROR)
+def validation_errors(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _findings(spark, sources_dir, R.STATUS_ERROR, as_of)
 
 
-def validation_warnings(spark: SparkSession, sources_dir: str) -> DataFrame:
-    return _findings(spark, sources_dir, R.STATUS_WARNING)
+def validation_warnings(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return _findings(spark, sources_dir, R.STATUS_WARNING, as_of)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.config import DEFAULT_AS_OF
 from starwright.functions.text import fold
 from starwright.operators import integrity
 from starwright.operators.graph import connected_components
@@ -26,19 +29,19 @@ def _duplicate_product_names(wh) -> DataFrame:
                        F.concat(F.lit("Nombre similar: "), F.col("product_name")).alias("note"))
 
 
-def duplicate_emails(spark: SparkSession, sources_dir: str) -> DataFrame:
+def duplicate_emails(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers whose e-mail (ignoring trailing spaces) another customer also has."""
-    return _duplicate_emails(warehouse_for(spark, sources_dir))
+    return _duplicate_emails(warehouse_for(spark, sources_dir, as_of))
 
 
-def duplicate_product_names(spark: SparkSession, sources_dir: str) -> DataFrame:
+def duplicate_product_names(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Products whose name (ignoring case and trailing spaces) another product also has."""
-    return _duplicate_product_names(warehouse_for(spark, sources_dir))
+    return _duplicate_product_names(warehouse_for(spark, sources_dir, as_of))
 
 
-def duplicate_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+def duplicate_report(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Both duplicate findings as one stored list; nothing is deleted."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     emails = _duplicate_emails(wh).select(
         F.lit("dim_customer").alias("table_name"), F.lit("customer_id").alias("id_column"),
         F.col("customer_id").alias("id"), "note")
@@ -59,9 +62,9 @@ ORPHAN_KEYS = (
 )
 
 
-def orphan_report(spark: SparkSession, sources_dir: str) -> DataFrame:
+def orphan_report(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Source rows whose non-NULL foreign key points to no row of its target."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     out = None
     for table, key, target in ORPHAN_KEYS:
         rows = wh.src(table).select("id", key).distinct()
@@ -75,33 +78,33 @@ def orphan_report(spark: SparkSession, sources_dir: str) -> DataFrame:
     return out
 
 
-def purge_orphan_lines(spark: SparkSession, sources_dir: str) -> DataFrame:
+def purge_orphan_lines(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Distinct sale lines without those whose non-NULL product is unknown; stored."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     lines = wh.src("invoice_lines").dropDuplicates(["id"])
     kept = integrity.keep_known_or_missing(lines, "product_id", wh.src("products"), "id")
     return wh.store("purged/invoice_lines", kept.select(*wh.src("invoice_lines").columns))
 
 
-def deduplicate_lines(spark: SparkSession, sources_dir: str) -> DataFrame:
+def deduplicate_lines(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One line per (invoice, product, quantity, price) group: the lowest id."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     lines = wh.src("invoice_lines")
     return integrity.lowest_per_group(lines, ["invoice_id", "product_id", "quantity", "unit_price"], "id")
 
 
-def deduplicate_customers(spark: SparkSession, sources_dir: str) -> DataFrame:
+def deduplicate_customers(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One customer per lower-cased e-mail, the lowest id; customers without e-mail all stay."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     c = wh.src("customers")
     has_email = F.col("email").isNotNull() & (F.col("email") != F.lit(""))
     kept = integrity.lowest_per_group(c.filter(has_email), [F.lower(F.col("email"))], "id")
     return kept.unionByName(c.filter(~has_email))
 
 
-def constraint_violations(spark: SparkSession, sources_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Source rows that break the warehouse's key, not-null, length or foreign-key rules."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     products, customers = wh.src("products"), wh.src("customers")
     lines, invoices = wh.src("invoice_lines"), wh.src("invoices")
 
@@ -143,9 +146,9 @@ def constraint_violations(spark: SparkSession, sources_dir: str) -> DataFrame:
     return out.distinct()
 
 
-def customer_duplicate_clusters(spark: SparkSession, sources_dir: str) -> DataFrame:
+def customer_duplicate_clusters(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Customers linked through equal e-mail or phone, directly or through chains."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     wh.checkpoint_dir()
     c = wh.table("dim_customer")
     edges = (c.filter(F.col("email").isNotNull() & (F.col("email") != ""))

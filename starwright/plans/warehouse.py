@@ -1,7 +1,7 @@
 """The warehouse: loads each table from the operational sources once and stores it.
 
 A :class:`Warehouse` names a source root, a storage root and a load time. ``table(name)`` builds
-the named table with its load job the first time it is asked for, writes it (and its quarantined
+the named table with its load job when none is stored yet, writes it (and its quarantined
 rows) as Parquet under the storage root, and returns the stored table. Later jobs read the stored
 tables, so a report never recomputes the load, and a lost executor only recomputes from Parquet.
 """
@@ -24,7 +24,7 @@ from starwright.operators.schema import conform_schema
 from starwright.plans import retail
 from starwright.plans.model import SPECS
 from starwright.sources.reader import Sources
-from starwright.sources.writer import read_table, write_table
+from starwright.sources.writer import path_exists, read_table, write_table
 
 # Rows of the large facts are sorted by these columns inside each file, so that scans filtered
 # on them skip row groups by their min/max statistics.
@@ -75,6 +75,18 @@ class Warehouse:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             return dict(zip(names, pool.map(self.table, names)))
 
+    def rebuild(self, names) -> None:
+        """Build the named tables from the sources as they are now, dimensions before facts."""
+        self.sources = Sources(self.spark, self.sources_dir)
+        for group in ([n for n in names if n.startswith("dim_")], [n for n in names if not n.startswith("dim_")]):
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                list(pool.map(lambda name: self.table(name, fresh=True), group))
+
+    def reopen(self, name: str) -> None:
+        """Read the stored table anew when it is next asked for, after rows were added to its folder."""
+        with self._table_lock(name):
+            self._tables.pop(name, None)
+
     def quarantine(self, name: str) -> DataFrame:
         self.table(name)
         return read_table(self.spark, self.path(f"quarantine/{name}"))
@@ -83,9 +95,12 @@ class Warehouse:
         with self._lock:
             return self._locks.setdefault(name, RLock())
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, fresh: bool = False) -> DataFrame:
+        """The stored table; it is built when there is none yet, or always with ``fresh``."""
         with self._table_lock(name):
-            if name not in self._tables:
+            if not fresh and name not in self._tables and path_exists(self.spark, f"{self.path(name)}/_SUCCESS"):
+                self._tables[name] = read_table(self.spark, self.path(name), SPECS[name].schema)
+            if fresh or name not in self._tables:
                 built = getattr(self, f"_build_{name}")()
                 if isinstance(built, Split):
                     # Kept and rejected rows come from one plan: cache it across both writes.

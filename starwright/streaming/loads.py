@@ -9,9 +9,12 @@ replayed batch add nothing, so a line delivered twice lands once.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.config import DEFAULT_AS_OF
 from starwright.operators.incremental import not_yet_loaded
 from starwright.operators.joins import bounded_broadcast
 from starwright.plans import retail
@@ -22,12 +25,11 @@ from starwright.sources.writer import list_subdirs, path_exists, read_table, wri
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Files named ``<table>*.parquet`` arriving in ``folder``, read with the declared schema."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """What arrives in ``folder`` as ``<table>*.parquet``, files or folders of files, with the declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, sink: str, key: str, staging: str) -> None:
@@ -164,22 +166,22 @@ def current_history(spark: SparkSession, versions: str, products: DataFrame, as_
     return _history_of(spark, list(latest.values()), products, untouched, as_of)
 
 
-def stream_sales_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+def stream_sales_load(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sales fact as loaded by the line stream over the source folder."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sink = run_sales_stream(wh, sources_dir, f"{wh.root}/streams/sales")
     return read_table(spark, sink)
 
 
-def stream_inventory_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+def stream_inventory_load(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The inventory fact as loaded by the reading stream over the source folder."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     sink = run_inventory_stream(wh, sources_dir, f"{wh.root}/streams/inventory")
     return read_table(spark, sink)
 
 
-def stream_product_history(spark: SparkSession, sources_dir: str) -> DataFrame:
+def stream_product_history(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Product history maintained by the change stream over the source folder."""
-    wh = warehouse_for(spark, sources_dir)
+    wh = warehouse_for(spark, sources_dir, as_of)
     versions = run_history_stream(wh, sources_dir, f"{wh.root}/streams/product_history", wh.src("products"))
     return current_history(spark, versions, wh.src("products"), wh.as_of)

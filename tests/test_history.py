@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -120,6 +121,46 @@ def test_sales_increments_equal_full_load(spark, sf0001):
     assert marks[0]["last_id"] == lines.agg(F.max("id")).first()[0]
 
 
+def test_rerun_after_a_stop_before_the_mark_moved(spark, sf0001, tmp_path):
+    wh = warehouse_for(spark, sf0001)
+    for run, source, fact, key in (
+            (history.run_sales_increment, "invoice_lines", "fact_sales", "source_line_id"),
+            (history.run_inventory_increment, "stock_readings", "fact_inventory", "source_inventory_id")):
+        state = str(tmp_path / fact)
+        added = run(wh, wh.src(source), state).count()
+        history.write_control(spark, f"{state}/load_control", {})
+        assert run(wh, wh.src(source), state).count() == 0
+        assert spark.read.parquet(f"{state}/{fact}").select(key).distinct().count() == added
+        assert spark.read.parquet(f"{state}/load_control").first()["rows_inserted"] == added
+    lines = wh.src("invoice_lines").select("id").distinct().count()
+    retried = [spark.read.parquet(str(p)).count() for p in (tmp_path / "fact_sales/retry/fact_sales").iterdir()]
+    loaded = spark.read.parquet(str(tmp_path / "fact_sales/fact_sales")).count()
+    assert retried == [lines - loaded] * 2
+
+
+def test_increment_continues_a_stored_warehouse(spark, sf0001, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    for table in RAW_SCHEMAS:
+        (source / f"{table}.parquet").write_bytes(Path(f"{sf0001}/{table}.parquet").read_bytes())
+    lines = pq.read_table(f"{sf0001}/invoice_lines.parquet")
+    old = pc.less(lines["id"], pc.max(lines["id"]).as_py() // 2)
+    pq.write_table(lines.filter(old), source / "invoice_lines.parquet")
+    first = Warehouse(spark, str(source), root=str(tmp_path / "wh"))
+    before = first.table("fact_sales").count()
+    top = first.table("fact_sales").agg(F.max("source_line_id")).first()[0]
+    history.write_control(spark, first.path("load_control"), {
+        "fact_sales": {"table_name": "fact_sales", "last_loaded_at": AS_OF, "last_id": top, "run_at": AS_OF}})
+    pq.write_table(lines, source / "invoice_lines.parquet")
+    # A new object over the same folder knows only what is stored, as a later application does.
+    later = Warehouse(spark, str(source), root=str(tmp_path / "wh"))
+    assert later.table("fact_sales").count() == before
+    added = history.run_sales_increment(later, later.src("invoice_lines"), later.root)
+    assert 0 < added.count() and added.agg(F.min("source_line_id")).first()[0] > top
+    full = warehouse_for(spark, sf0001).table("fact_sales")
+    assert _fact_rows(later.table("fact_sales"), "sales_fact_id") == _fact_rows(full, "sales_fact_id")
+
+
 def test_inventory_time_mark_misses_late_readings(spark, sf0001):
     wh = warehouse_for(spark, sf0001)
     readings = wh.src("stock_readings")
@@ -164,6 +205,15 @@ def test_sales_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     assert _fact_rows(got, "sales_fact_id") == _fact_rows(wh.table("fact_sales"), "sales_fact_id")
 
 
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    folder = tmp_path / "landing" / "invoice_lines.parquet"
+    folder.mkdir(parents=True)
+    _split_to_landing(f"{sf0001}/invoice_lines.parquet", "part", 3, folder)
+    wh = warehouse_for(spark, sf0001)
+    sink = streams.run_sales_stream(wh, str(tmp_path / "landing"), str(tmp_path / "state"))
+    assert spark.read.parquet(sink).count() == wh.table("fact_sales").count()
+
+
 def _write_changes(spark, rows, path):
     import pyarrow as pa
     frame = spark.createDataFrame(rows, RAW_SCHEMAS["product_changes"]).toPandas()

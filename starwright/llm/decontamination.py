@@ -47,6 +47,15 @@ def common_words(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, at
 
 
+def _add_rows(total: np.ndarray, group: np.ndarray, rows: np.ndarray, source: np.ndarray) -> None:
+    """Add ``rows[source]`` to ``total[group]``, where ``group`` ascends."""
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    sizes = np.diff(starts, append=len(group))
+    for k in range(int(sizes.max(initial=0))):  # the k-th entry of every group at once
+        some = starts[sizes > k] + k
+        total[group[some]] += rows[source[some]]
+
+
 def _blocks(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words and first words of the texts; first block of each text; block and term of each known word."""
     words, first = word_hashes(texts)
@@ -76,11 +85,7 @@ class PassageIndex:
         if not len(block):
             return
         latent = np.zeros((first_block[-1], self.to_latent.shape[1]), dtype=np.float32)
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        sizes = np.diff(starts, append=len(block))
-        for k in range(int(sizes.max())):  # the k-th known word of every block at once
-            some = starts[sizes > k] + k
-            latent[block[some]] += self.to_latent[term[some]]
+        _add_rows(latent, block, self.to_latent, term)
         follows = np.ones((len(latent), 1), dtype=np.float32)
         follows[first_block[1:] - 1] = 0  # a text's last block has no neighbour
         windows = latent + np.roll(latent, -1, axis=0) * follows
@@ -102,6 +107,9 @@ class PassageIndex:
         own = self.items[i]
         start = max(first[t], first[t] + low * BLOCK_WORDS - len(own))
         place = words[start:min(first[t + 1], first[t] + (high + 2) * BLOCK_WORDS + len(own))]
+        present = set(place.tolist())
+        if sum(w in present for w in own.tolist()) < COVERAGE_WITH_ANSWER * len(own):
+            return  # no common subsequence can be longer
         common, last = common_words(own, place)
         if common < COVERAGE_WITH_ANSWER * len(own):
             return
@@ -153,16 +161,19 @@ def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
     width = min(len(vocabulary), RANK + OVERSAMPLING)
     test = np.random.default_rng(0).standard_normal((len(vocabulary), width)).astype(np.float32)
 
+    weighted = test * weight[:, None]
+
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros_like(test)
         for frame in frames:
             for group in grouped(frame["text"], _CHARS // 8):
                 _, _, first_block, block, term = _blocks(group, vocabulary)
-                for low in range(0, int(first_block[-1]), 1000):
-                    part = (block >= low) & (block < low + 1000)
-                    rows = np.zeros((1000, len(vocabulary)), dtype=np.float32)
-                    np.add.at(rows, (block[part] - low, term[part]), weight[term[part]])
-                    total += rows.T @ (rows @ test)
+                block, term = block[weight[term] > 0], term[weight[term] > 0]
+                projected = np.zeros((int(first_block[-1]), width), dtype=np.float32)
+                _add_rows(projected, block, weighted, term)
+                order = np.argsort(term, kind="stable")
+                _add_rows(total, term[order], projected, block[order])
+        total *= weight[:, None]
         yield pd.DataFrame({"part": [total.tobytes()]})
 
     chosen = F.expr(f"pmod(xxhash64(text), 1000000) < {1_000_000 * min(1.0, FIT_DOCUMENTS / max(1, texts))}")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped, word_hashes
 
 # Windows are two neighbouring blocks, so an item of one block lies whole in one of them.
@@ -201,6 +202,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Clean documents have no row. Null and empty texts are clean, rows with null or repeated ids
     are searched like others, and an empty table on either side gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     schema = (f"doc_id bigint, item_id {dict(benchmark.dtypes)['item_id']}, coverage double, "
               "answer_found boolean, first_word bigint, last_word bigint")
     index = fit_index(docs, benchmark)

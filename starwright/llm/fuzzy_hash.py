@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import partitions
+from starwright.llm.storage import bound_batches, partitions
 from starwright.llm.words import grouped, mixed, span_hashes
 
 WINDOW = 7
@@ -143,6 +143,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     Null texts count as empty; null ids come last; rows that repeat an id follow by text; other
     columns are ignored; an empty table gives an empty result; a single document follows itself.
     """
+    bound_batches(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(_LOWEST)).alias("key"), "text")
     runs = 2 * partitions(docs.sparkSession)
     cuts = keyed.select(F.percentile_approx("key", [(i + 1) / runs for i in range(runs)], 100 * runs)).first()[0]

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import checkpointed, partitions
+from starwright.llm.storage import bound_batches, checkpointed, partitions
 from starwright.llm.words import grouped, mixed, shingles, word_hashes
 from starwright.operators.graph import linked_components
 
@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     matched with copies only. Repeated ids stay separate rows. Other columns are ignored and an
     empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     width = partitions(docs.sparkSession)
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped, shingles, span_hashes, word_spans
 
 GRAM_WORDS, WINDOW = 3, 3
@@ -80,6 +81,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, cover
     words counts. Texts without a notice have no row. Null texts count as empty, rows with null
     or repeated ids are scanned like others. ``templates`` is sent to every task and must be small.
     """
+    bound_batches(docs.sparkSession)
     names = list(templates)
     data, starts, ends, first = word_spans([templates[n] for n in names])
     words = span_hashes(data, starts, ends)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.ordering import with_running_totals
-from starwright.llm.storage import checkpointed
+from starwright.llm.storage import bound_batches, checkpointed
 from starwright.llm.tokens import encoder
 
 SEQUENCE_LENGTH = 2048
@@ -71,6 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
 
     Returns ``doc_id, start, length, ids_crc32, doc_tokens``. Null texts count as empty.
     """
+    bound_batches(docs.sparkSession)
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = encoder(tokenizer).encode, int(end_id).to_bytes(4, "little")
         for frame in frames:

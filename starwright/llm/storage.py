@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.config import ensure_checkpoint_dir
 
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in batches of a few megabytes, unless the session has a size of its own.
+
+    Batches are otherwise counted in rows, and ten thousand whole documents fill a worker's memory.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "4m")
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's checkpoint folder (shared storage on a cluster)."""
     fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"

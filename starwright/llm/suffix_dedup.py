@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import partitions
+from starwright.llm.storage import bound_batches, partitions
 from starwright.llm.suffix_array import repeats_previous, suffix_array
 from starwright.llm.words import grouped, span_hashes
 
@@ -258,6 +258,7 @@ def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> Data
     ids count as smaller than all others. The columns ``carry`` (strings) follow the result, others
     are ignored; an empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     width = 2 * partitions(docs.sparkSession)
     # The lowest number stands for null; all three uses of this frame share one exchange.
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text", *carry).withColumn(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.llm.ordering import with_running_totals
-from starwright.llm.storage import partitions, python_path
+from starwright.llm.storage import bound_batches, partitions, python_path
 from starwright.llm.tokens import encoder
 
 SEQUENCE_LENGTH = 2048
@@ -103,6 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     succeeded, so lost executors leave no duplicates in it. Null texts count as empty, null ids
     come first, repeated ids stay separate rows, other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     target = python_path(folder)
     dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 

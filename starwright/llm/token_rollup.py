@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.storage import bound_batches
 from starwright.llm.tokens import encoder
 
 GROUP = ["source", "lang", "tokenizer_version"]
@@ -28,6 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     The version is the tokenizer file's name without its ending. Null texts have no tokens.
     """
+    bound_batches(docs.sparkSession)
     version = os.path.basename(tokenizer).rsplit(".", 1)[0]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped
 
 # Offsets of the second and third letter, with the weight of such a subsequence.
@@ -30,7 +31,7 @@ FIT_ROUNDS = 6
 LEAST_TEXTS = 4
 THRESHOLD = 0.3
 MOST_LETTERS = 100
-_CHARS = 500_000
+_CHARS = 100_000
 
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -228,6 +229,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_SAM
     id; the choice is the same each time. Rows with a null id or label are not learned from.
     Without any labelled text, every score is the same.
     """
+    bound_batches(docs.sparkSession)
     chosen = None
     for label, rows in ((1, toxic_rows), (0, clean_rows)):
         part = (labels.filter(F.col("toxic") == label).select("doc_id", "toxic").distinct()

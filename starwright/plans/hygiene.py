@@ -86,6 +86,25 @@ def purge_orphan_lines(spark: SparkSession, sources_dir: str, as_of: datetime =
     return wh.store("purged/invoice_lines", kept.select(*wh.src("invoice_lines").columns))
 
 
+def purge_orphan_shipments(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Shipment rows whose product or customer is unknown; both they and the fact without them are stored.
+
+    Rows are those of the unique shipment fact before its existence rules. One finding per row and
+    failing key; a missing key is no finding, and its row stays in the fact.
+    """
+    wh = warehouse_for(spark, sources_dir, as_of)
+    loaded = wh.store("purged/fact_shipments_loaded", wh.shipments(unique=True, require_known=False))
+    found, kept = None, loaded
+    for key, target in (("product_id", "dim_product"), ("customer_id", "dim_customer")):
+        part = integrity.orphans(loaded, key, wh.table(target), key).select(
+            "source_shipment_id", "source_line_id", "source_detail_id", F.lit(key).alias("column_name"),
+            F.col(key).alias("value"), F.lit(target).alias("target_table"))
+        found = part if found is None else found.unionByName(part)
+        kept = integrity.keep_known_or_missing(kept, key, wh.table(target), key)
+    wh.store("purged/fact_shipments", kept)
+    return wh.store("shipment_orphans", found)
+
+
 def deduplicate_lines(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One line per (invoice, product, quantity, price) group: the lowest id."""
     wh = warehouse_for(spark, sources_dir, as_of)

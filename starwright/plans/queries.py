@@ -41,6 +41,7 @@ ALL = {
     "duplicate_report": hygiene.duplicate_report,
     "orphan_report": hygiene.orphan_report,
     "purge_orphan_lines": hygiene.purge_orphan_lines,
+    "purge_orphan_shipments": hygiene.purge_orphan_shipments,
     "deduplicate_lines": hygiene.deduplicate_lines,
     "deduplicate_customers": hygiene.deduplicate_customers,
     "constraint_violations": hygiene.constraint_violations,

@@ -309,7 +309,7 @@ SHIPMENT_COLUMNS = ("shipment_fact_id", "ship_date_key", "est_date_key", "delive
 def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, lines: DataFrame,
                    routes: DataFrame, cal: Calendar, d_product: DataFrame, d_customer: DataFrame,
                    d_carrier: DataFrame, d_location: DataFrame, as_of: datetime,
-                   unique: bool = False) -> DataFrame:
+                   unique: bool = False, require_known: bool = True) -> DataFrame:
     """Shipment fact over orders, invoice lines, destinations, carrier routes and locations.
 
     By default every route of the order's carrier and every location of each city gives a row,
@@ -318,7 +318,9 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
 
     The shuffled joins run first on narrow rows (orders with invoices and lines on the invoice
     id, then destinations on the order id); routes and locations, which are small lookup tables,
-    fan rows out last through broadcast joins.
+    fan rows out last through broadcast joins. The unique variant picks its route before, so no
+    row multiplies. Without ``require_known`` the product and the customer need not exist in
+    their dimensions.
     """
     # Status and method rules run once per distinct (status, method) pair.
     o = map_distinct(orders.filter(cal.contains(F.col("shipped_at"))), ["status", "method"],
@@ -342,18 +344,23 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
 
     # Order x route: the estimated day must be a calendar day.
     est_ts = F.timestamp_add("HOUR", F.col("est_hours"), F.col("shipped_at"))
-    orders_routes = (o.join(r, F.col("carrier_key") == F.col("carrier_id"))
-                     .filter(cal.contains(est_ts)).drop("carrier_key"))
+
+    def with_routes(orders):
+        return (orders.join(r, F.col("carrier_key") == F.col("carrier_id"))
+                .filter(cal.contains(est_ts)).drop("carrier_key"))
+
     if unique:
+        orders_routes = with_routes(o)
         order_cols = [c for c in orders_routes.columns if c not in ("source_route_id", "carrier_id", "est_hours")]
         best = orders_routes.groupBy(*order_cols).agg(
             F.min(F.struct("source_route_id", "carrier_id", "est_hours")).alias("__r"))
-        orders_routes = best.select(*order_cols, "__r.source_route_id", "__r.carrier_id", "__r.est_hours")
+        o = best.select(*order_cols, "__r.source_route_id", "__r.carrier_id", "__r.est_hours")
 
     heads = invoices.select(F.col("id").alias("invoice_id"), "customer_id")
-    heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
     body = lines.select("id", "invoice_id", "product_id").dropDuplicates(["id"])
-    body = keep_existing(body, "product_id", d_product, "product_id")
+    if require_known:
+        heads = keep_existing(heads, "customer_id", d_customer, "customer_id")
+        body = keep_existing(body, "product_id", d_product, "product_id")
     sale = body.join(heads, "invoice_id").withColumnRenamed("id", "source_line_id")
 
     # Destination locations per raw detail city, resolved once per distinct city.
@@ -366,9 +373,10 @@ def fact_shipments(orders: DataFrame, details: DataFrame, invoices: DataFrame, l
     dests = dests.join(city_map.select("d_city").distinct(), F.col("detail_city") == F.col("d_city"),
                        "left_semi")
 
-    rows = (orders_routes.join(sale, F.col("sale_id") == F.col("invoice_id"))
+    rows = (o.join(sale, F.col("sale_id") == F.col("invoice_id"))
             .join(dests, F.col("source_shipment_id") == F.col("detail_shipment_id")))
     # Fan out last, through broadcast lookups of small tables.
+    rows = rows if unique else with_routes(rows)
     rows = (rows.join(bounded_broadcast(route_origins), F.col("source_route_id") == F.col("o_route_id"))
                 .join(bounded_broadcast(city_map), F.col("detail_city") == F.col("d_city")))
 

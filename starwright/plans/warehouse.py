@@ -152,18 +152,19 @@ class Warehouse:
         return retail.fact_inventory(self.src("stock_readings"), self.calendar,
                                      self.table("dim_product"), self.as_of)
 
-    def _shipments(self, unique: bool):
+    def shipments(self, unique: bool, require_known: bool = True) -> DataFrame:
+        """The shipment fact, not stored; see :func:`retail.fact_shipments`."""
         return retail.fact_shipments(
             self.src("shipment_orders"), self.src("shipment_details"), self.src("invoices"),
             self.src("invoice_lines"), self.src("routes"), self.calendar,
             self.table("dim_product"), self.table("dim_customer"), self.table("dim_carrier"),
-            self.table("dim_location"), self.as_of, unique=unique)
+            self.table("dim_location"), self.as_of, unique=unique, require_known=require_known)
 
     def _build_fact_shipments(self):
-        return self._shipments(unique=False)
+        return self.shipments(unique=False)
 
     def _build_fact_shipments_unique(self):
-        return self._shipments(unique=True)
+        return self.shipments(unique=True)
 
 
 _REGISTRY: dict[tuple, Warehouse] = {}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import drop_existing
-from starwright.plans import pipeline
+from starwright.plans import hygiene, pipeline
 from starwright.plans.warehouse import Warehouse, warehouse_for
 from starwright.sources.reader import SchemaMismatch, Sources
 from starwright.sources.schemas import RAW_TABLES
@@ -60,6 +60,23 @@ def test_cleansed_facts_keep_no_orphans(spark, sf0001):
     loaded = spark.read.parquet(wh.path("cleansed/fact_sales_loaded")).count()
     assert removed["fact_sales"] == loaded - sales.count()
     assert [r["step"] for r in steps] == sorted(r["step"] for r in steps)
+    assert {"fact_sales", "fact_inventory", "fact_shipments"} == removed.keys()
+
+
+def test_shipments_with_unknown_keys_are_reported_and_removed(spark, sf0001):
+    found = hygiene.purge_orphan_shipments(spark, sf0001)
+    wh = warehouse_for(spark, sf0001)
+    loaded, kept = (spark.read.parquet(wh.path(f"purged/{t}")) for t in ("fact_shipments_loaded", "fact_shipments"))
+    row = ["source_shipment_id", "source_line_id", "source_detail_id"]
+    known = {k: {r[0] for r in wh.table(t).select(k).collect()}
+             for k, t in (("product_id", "dim_product"), ("customer_id", "dim_customer"))}
+    expected, spared = set(), set()
+    for r in loaded.collect():
+        bad = {k for k in known if r[k] is not None and r[k] not in known[k]}
+        expected |= {(*(r[c] for c in row), k, r[k]) for k in bad}
+        spared |= set() if bad else {tuple(r[c] for c in row)}
+    assert expected and {tuple(r) for r in found.select(*row, "column_name", "value").collect()} == expected
+    assert {tuple(r) for r in kept.select(*row).collect()} == spared
 
 
 def test_rebuild_gives_the_same_tables(spark, sf0001, tmp_path):

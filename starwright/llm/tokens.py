@@ -19,9 +19,10 @@ SPACE = "\u0120"
 class TokenEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    Such tokenizers never merge across a space that follows another character, so a text is cut
-    there, each different word is encoded once and its ids are reused. A text with runs of spaces
-    goes to the library whole. Special-token strings in a text count as ordinary text.
+    Such tokenizers start a new token at a space that stands before a visible character, so a text
+    is cut there, each different word is encoded once and its ids are reused. White space of any
+    kind after a space may join it in one token; a text with such a place goes to the library
+    whole. Special-token strings in a text count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -59,10 +60,11 @@ class TokenEncoder:
         for text in texts:
             first, *rest = (text or "").split(" ")
             words = set(rest)
-            if "" in words or (rest and not first):
+            new = words.difference(self._inner)
+            if (rest and not first) or any(not word or word[0].isspace() for word in new):
                 yield self._library([text])[0]
                 continue
-            if not words <= self._inner.keys():
+            if new:
                 self._learn(words)
             yield self._library([first])[0] + b"".join(map(self._inner.__getitem__, rest))
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 from pyspark.sql import functions as F
 
 from starwright.llm import packing, sharding, token_files, token_rollup
-from starwright.llm.tokens import encoder, tokenizer_path
+from starwright.llm.tokens import TokenEncoder, encoder, tokenizer_path
 
 ROWS = [(3, "two  spaces and\n lines"), (1, None), (2, ""), (7, "é word " * 3000), (9, "plain text"), (9, "plain text")]
 
@@ -31,6 +32,16 @@ def test_round_trips(spark, documents, scratch_dir):
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+def test_words_give_the_ids_of_whole_texts():
+    # Made-up texts with every kind of white space, as scraped pages have them.
+    r, spaces = random.Random(5), [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    texts = ["x \u00a0 \u00a0 y", "a \u00a0 b \u00a0\u00a0 c", " lead", "trail ", "one\u00a0 two", "it 's 'll\n\n so"]
+    texts += ["".join(r.choice([" ", " ", "\u00a0", "a", "7", "!", "\u00e9", "'s", r.choice(spaces)]) for _ in range(r.randrange(30)))
+              for _ in range(3000)]
+    own = TokenEncoder(tokenizer_path())
+    assert list(own.encode(texts)) == own._library(texts)
+
+
 def test_shards_and_rollups(spark, documents, scratch_dir):
     rows = sharding.shard_by_bytes(documents([(i, "x" * (i % 40)) for i in range(400)]), 8).collect()
     sizes = [sum(r["size"] for r in rows if r["shard"] == k) for k in range(8)]

@@ -1,123 +1,130 @@
-"""License notices in documents, by winnowed fingerprints and banded alignment.
+"""License notices in documents, by an index of telling words and banded alignment.
 
-Runs of three words are hashed and thinned by winnowing: of every three neighbouring hashes the
-smallest is kept. An inverted index from the templates' fingerprints to their places gives the
-candidates, so any five words in a row that a text shares with a template lead to it. A word
-alignment in a narrow band around the common place then tells how much of the template is there.
+A text that holds enough of a template must hold its marked words or, where none are marked, at
+least one of any few of its words. An inverted index from such words to the templates therefore
+leads to every place. A word alignment in a narrow band around the common word then tells how
+much of the template is there.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starwright.llm.license_notices import NOTICES as NOTICES
+from starwright.llm.license_notices import TEMPLATES
 from starwright.llm.storage import bound_batches
-from starwright.llm.words import grouped, shingles, span_hashes, word_spans
+from starwright.llm.words import grouped, span_hashes, word_spans
 
-GRAM_WORDS, WINDOW = 3, 3
 BAND = 8
 COVERAGE = 0.8
 
-# Usual notices of common licenses, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-        except in compliance with the License. You may obtain a copy of the License at
-        http://www.apache.org/licenses/LICENSE-2.0""",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MIT grant": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        and associated documentation files (the "Software"), to deal in the Software without restriction""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-        the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
-}
-
-
-def winnowed(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kept hashes of word runs, and the word where each starts; ``first`` has each text's first word."""
-    if len(words) < GRAM_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    grams = shingles(words, GRAM_WORDS)
-    text = np.searchsorted(first, np.arange(len(grams)), side="right")
-    inside = text == np.searchsorted(first, np.arange(len(grams)) + GRAM_WORDS - 1, side="right")
-    grams = np.where(inside, grams, np.uint64(2**64 - 1))  # runs across two texts are never kept
-    padded = np.concatenate((np.full(WINDOW - 1, 2**64 - 1, np.uint64), grams, np.full(WINDOW - 1, 2**64 - 1, np.uint64)))
-    low = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).min(axis=1)
-    smallest_somewhere = np.zeros(len(grams), dtype=bool)
-    for shift in range(WINDOW):
-        smallest_somewhere |= grams == low[shift:shift + len(grams)]
-    at = np.flatnonzero(smallest_somewhere & inside)
-    return grams[at], at
-
-
-def aligned(template: list[int], words: list[int], diagonal: int) -> tuple[int, int, int]:
-    """Most template words matched in order within the band, and the first and last matched word."""
-    best = {diagonal + d: (0, -1, -1) for d in range(-BAND, BAND + 1)}  # by column minus row
-    for i, wanted in enumerate(template):
-        left = (0, -1, -1)
-        for k in best:
-            j = i + k
-            here = max(best[k], left, best.get(k + 1, left), key=lambda x: x[0]) if i else left
-            if 0 <= j < len(words) and words[j] == wanted:
-                before = best[k] if i else (0, -1, -1)
-                if before[0] + 1 > here[0]:
-                    here = (before[0] + 1, before[1] if before[0] else j, j)
-            best[k] = left = here
-    return max(best.values(), key=lambda x: x[0])
-
-
-def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = NOTICES, coverage: float = COVERAGE) -> DataFrame:
+
+class Template(NamedTuple):
+    """One wording of a notice: its words as hashes, and the runs of them that must stand side by side."""
+
+    name: str
+    words: list[int]
+    runs: list[list[int]]
+    needed: int  # words that must match
+    band: int
+
+
+def indexed(templates: Mapping[str, str], coverage: float) -> tuple[list[Template], dict[int, list[tuple[int, int]]]]:
+    """All wordings, and an index from word hashes to wordings and places in them.
+
+    Every text that matches a wording has one of its indexed words, matched at that place.
+    """
+    found, marked, spelled = [], [], []
+    for name, wordings in templates.items():
+        for wording in wordings.split("|"):
+            data, starts, ends, first = word_spans(re.split(r"[\[\]]", wording))
+            if not len(starts):
+                continue
+            words = span_hashes(data, starts, ends).tolist()
+            runs = [range(a, b) for a, b in zip(first[1:-1:2].tolist(), first[2::2].tolist(), strict=True) if a < b]
+            needed = max(1, ceil(coverage * len(words) - 1e-9))
+            found.append(Template(name, words, [words[r.start:r.stop] for r in runs], needed, max(BAND, len(words) - needed)))
+            marked.append([i for r in runs for i in r])
+            spelled.append([data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)])
+    uses = Counter(w for t in found for w in set(t.words))
+    index: dict[int, list[tuple[int, int]]] = {}
+    for number, (t, own, text) in enumerate(zip(found, marked, spelled, strict=True)):
+        # Rare words first: they lead to few places in vain. A marked word is always there.
+        places = sorted(own or range(len(t.words)), key=lambda i: (text[i].isdigit(), len(text[i]) < 3, uses[t.words[i]], -len(text[i])))
+        for i in places[:1 if own else len(t.words) - t.needed + 1]:
+            index.setdefault(t.words[i], []).append((number, i))
+    return found, index
+
+
+def reach(template: list[int], words: list[int], band: int) -> tuple[int, int]:
+    """Most template words that follow in order within the band, and how many words that takes."""
+    row = [0] * (len(words) + 1)  # most matches by number of words taken
+    for i, wanted in enumerate(template[:len(words) + band]):
+        low = max(0, i - band)
+        before = row[low]
+        for j in range(low, min(len(words), i + band + 1)):
+            here = before + 1 if words[j] == wanted else max(row[j], row[j + 1])
+            before, row[j + 1] = row[j + 1], here
+    most = max(row)
+    return most, row.index(most)
+
+
+def holds(words: list[int], run: list[int]) -> bool:
+    return any(words[i:i + len(run)] == run for i in range(len(words) - len(run) + 1))
+
+
+def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:
     """Every place in ``docs(doc_id, text)`` that holds at least ``coverage`` of a template's words.
 
     Returns ``doc_id, license, coverage, first_word, last_word, matched``; ``matched`` is the place
-    in lower case. Where places overlap, the template with most matching
-    words counts. Texts without a notice have no row. Null texts count as empty, rows with null
-    or repeated ids are scanned like others. ``templates`` is sent to every task and must be small.
+    in lower case. Up to eight further words may stand among a template's words. Templates may hold
+    several wordings and mark words that must match, as in ``license_notices``. Where places overlap,
+    the template with most matching words counts. Texts without a notice have no row. Null texts
+    count as empty, rows with null or repeated ids are scanned like others. ``templates`` is sent to
+    every task and must be small.
     """
     bound_batches(docs.sparkSession)
-    names = list(templates)
-    data, starts, ends, first = word_spans([templates[n] for n in names])
-    words = span_hashes(data, starts, ends)
-    own = [words[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)]
-    index: dict[int, list[tuple[int, int]]] = {}
-    for h, at in zip(*(x.tolist() for x in winnowed(words, first[:-1])), strict=True):
-        t = int(np.searchsorted(first, at, side="right")) - 1
-        index.setdefault(h, []).append((t, at - int(first[t])))
+    wordings, index = indexed(templates, coverage)
     known = np.array(sorted(index), dtype=np.uint64)
+    different = [set(t.words) for t in wordings]
 
     def places(texts: list[str]) -> Iterator[tuple]:
         data, starts, ends, first = word_spans(texts)
         words = span_hashes(data, starts, ends)
-        hashes, at = winnowed(words, first[:-1])
-        if not len(known) or not len(hashes):
+        if not len(known) or not len(words):
             return
-        hit = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
-        done: dict[tuple[int, int], int] = {}
+        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
+        owners = np.searchsorted(first, hits, side="right") - 1
         found: list[tuple] = []
-        for h, place in zip(hashes[hit].tolist(), at[hit].tolist(), strict=True):
-            text = int(np.searchsorted(first, place, side="right")) - 1
-            for t, offset in index[h]:
-                if place <= done.get((text, t), -1):
-                    continue  # inside a place that is already reported
-                low = max(int(first[text]), place - offset - BAND)
-                high = min(int(first[text + 1]), place - offset + len(own[t]) + BAND)
-                count, a, b = aligned(own[t], words[low:high].tolist(), place - offset - low)
-                if count >= coverage * len(own[t]):
-                    a, b = a + low, b + low
-                    done[text, t] = b
-                    found.append((count, count / len(own[t]), text, names[t], a, b))
+        for place, text in zip(hits.tolist(), owners.tolist(), strict=True):
+            for number, offset in index[int(words[place])]:
+                t = wordings[number]
+                low = max(int(first[text]), place - offset - t.band)
+                high = min(int(first[text + 1]), place - offset + len(t.words) + t.band)
+                near = words[low:high].tolist()
+                if len(different[number].intersection(near)) < len(different[number]) - len(t.words) + t.needed:
+                    continue
+                at = place - low
+                left, back = reach(t.words[:offset][::-1], near[:at][::-1], t.band)
+                right, ahead = reach(t.words[offset + 1:], near[at + 1:], t.band)
+                count = left + 1 + right
+                if count >= t.needed and all(holds(near[at - back:at + ahead + 1], run) for run in t.runs):
+                    found.append((count, count / len(t.words), text, t.name, place - back, place + ahead))
         taken: dict[int, list[tuple[int, int]]] = {}
         for _, share, text, name, a, b in sorted(found, reverse=True):
             if any(a <= last and b >= start for start, last in taken.get(text, ())):
                 continue  # another template matches more words here
             taken.setdefault(text, []).append((a, b))
+            if data[ends[b]] == ord("+"):  # "GPLv2+" means this version or a later one
+                name = name.replace("-only", "-or-later")
             yield (text, name, share, a - int(first[text]), b - int(first[text]),
                    data[starts[a]:ends[b]].tobytes().decode("utf-8", "replace"))
 

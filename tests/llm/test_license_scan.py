@@ -25,3 +25,21 @@ def test_empty_tables(documents):
     assert license_scan.scan_licenses(documents([])).count() == 0
     assert license_scan.scan_licenses(documents({1: "a b c"}), {}).count() == 0
     assert license_scan.scan_licenses(documents({1: "a b c d e f"}), {"short": "a b c d e f"}).count() == 1
+
+
+def test_every_place_with_enough_words_is_found(documents):
+    notice = "Released under the MIT License."
+    texts = {1: "Released under an MIT License", 2: f"{notice} {notice}", 3: "released x under y the z mit w license"}
+    rows = license_scan.scan_licenses(documents(texts)).collect()
+    assert sorted((r["doc_id"], r["license"], r["first_word"], r["last_word"]) for r in rows) == [
+        (1, "MIT", 0, 4), (2, "MIT", 0, 4), (2, "MIT", 5, 9), (3, "MIT", 0, 8)]
+    few = {"made up": "alpha beta gamma delta epsilon zeta eta theta iota kappa"}
+    found = license_scan.scan_licenses(documents({1: "alpha beta gamma x delta epsilon zeta x eta theta"}), few).collect()
+    assert [(r["license"], r["coverage"]) for r in found] == [("made up", 0.8)]
+
+
+def test_alignment_stays_in_the_band():
+    assert license_scan.reach([1, 2, 3], [1, 9, 2, 3, 3], 8) == (3, 4)
+    assert license_scan.reach([1, 2, 3], [9, 9, 9, 1, 2, 3], 2) == (0, 0)
+    assert license_scan.reach([1] * 20, [1], 8) == (1, 1)
+    assert license_scan.reach([1], [], 8) == license_scan.reach([], [1], 8) == (0, 0)

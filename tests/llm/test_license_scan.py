@@ -27,6 +27,36 @@ def test_empty_tables(documents):
     assert license_scan.scan_licenses(documents({1: "a b c d e f"}), {"short": "a b c d e f"}).count() == 1
 
 
+def test_versions_and_variants_keep_their_names(documents):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+              "option) any later version.")
+    bsd = ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+           "disclaimer in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY")
+    named = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1-only",
+        "Licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "Released under GPLv2+": "GPL-2.0-or-later",
+        "This program is free software: you can redistribute it": "GPL, LGPL or AGPL",
+        header.format("", 3): "GPL-3.0-or-later", header.format("", 2): "GPL-2.0-or-later",
+        header.format("Affero ", 3): "AGPL-3.0-or-later", header.format("Lesser ", 3): "LGPL-3.0-or-later",
+        "Licensed under the BSD 2-Clause License.": "BSD-2-Clause",
+        "Redistribution and use in source and binary forms": "BSD",
+        bsd.format(""): "BSD-2-Clause text",
+        bsd.format("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                   "products derived from this software without specific prior written permission. "): "BSD-3-Clause text",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "SPDX-License-Identifier: EPL-2.0": "EPL-2.0",
+        "Licensed under CC BY 9.0.": None,
+    }
+    rows = license_scan.scan_licenses(documents(enumerate(named))).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == [(i, name) for i, name in enumerate(named.values()) if name]
+
+
 def test_every_place_with_enough_words_is_found(documents):
     notice = "Released under the MIT License."
     texts = {1: "Released under an MIT License", 2: f"{notice} {notice}", 3: "released x under y the z mit w license"}

@@ -138,8 +138,8 @@ def _compare_groups(frame: pd.DataFrame) -> pd.DataFrame:
     """Links of all groups of one block or pair of blocks: per class a count and one link."""
     found = []
     for (_, i, j), rows in frame.groupby(["component", "i", "j"], sort=False):
-        rows = rows.drop_duplicates(["key", "block"])
-        ids, copies, block = (rows[c].to_numpy() for c in ("first_id", "copies", "block"))
+        rows = rows.drop_duplicates(["key", "block"]).sort_values(["first_id", "key"])
+        ids, keys, copies, block = (rows[c].to_numpy() for c in ("first_id", "key", "copies", "block"))
         sets = [np.unique(np.frombuffer(s, np.uint64)) for s in rows["shingles"]]
         sketch = signatures(sets)
         left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
@@ -152,10 +152,11 @@ def _compare_groups(frame: pd.DataFrame) -> pd.DataFrame:
         if not len(a):
             continue
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        reached, some = _smallest_reached(ids, a, b), links > 0
-        found.append(pd.DataFrame({"key": rows["key"].to_numpy()[some], "first_id": ids[some],
-                                   "linked_id": reached[some], "links": links[some].astype("int64")}))
-    empty = pd.DataFrame({"key": [], "first_id": [], "linked_id": [], "links": []})
+        some = links > 0
+        reached = _smallest_reached(np.arange(len(ids)), a, b)[some]
+        found.append(pd.DataFrame({"first_id": ids[some], "key": keys[some], "linked_id": ids[reached],
+                                   "linked_key": keys[reached], "links": links[some].astype("int64")}))
+    empty = pd.DataFrame({"first_id": [], "key": [], "linked_id": [], "linked_key": [], "links": []})
     return pd.concat(found) if found else empty
 
 
@@ -189,17 +190,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketch, "doc_id bigint, key binary, bands array<bigint>"))
     classes = sketched.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
                                           F.first("bands").alias("bands"))
-    classes = classes.filter("first_id IS NOT NULL")
-    banded = classes.select("first_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last"))
-    candidates = banded.join(shared.filter("hub <> last"), "band").filter("hub <> first_id")
-    groups = linked_components(candidates.select(F.col("first_id").alias("a"), F.col("hub").alias("b")))
-    groups = checkpointed(groups.withColumnRenamed("node", "first_id"))
+    # One id may lead several classes, so a class goes by its key.
+    classes = classes.filter("first_id IS NOT NULL").withColumn("node", F.xxhash64("key"))
+    banded = classes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    candidates = banded.join(shared.filter("hub <> last"), "band").filter("hub <> node")
+    groups = checkpointed(linked_components(candidates.select(F.col("node").alias("a"), F.col("hub").alias("b"))))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_CLASSES).cast("int").alias("n"))
     # A class meets its own block and every other one of its group; i <= j names the pair.
     compared = (groups.join(blocks, "component")
-                .join(classes.select("key", "first_id", "copies"), "first_id")
-                .withColumn("block", F.expr("CAST(pmod(xxhash64(first_id), n) AS int)"))
+                .join(classes.select("node", "key", "first_id", "copies"), "node")
+                .withColumn("block", F.expr("CAST(pmod(xxhash64(node), n) AS int)"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
                 .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
 
@@ -210,16 +211,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             yield frame.assign(shingles=[np.unique(s).tobytes() for _, s in own])[same]
 
     texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    members = (texts.join(groups.join(classes.select("key", "first_id"), "first_id").select("first_id", "key"), "first_id")
+    members = (texts.join(groups.join(classes.select("node", "key", "first_id"), "node").select("first_id", "key"), "first_id")
                .mapInPandas(shingle, "first_id bigint, key binary, shingles binary"))
     linked = checkpointed(
-        compared.join(members.select("first_id", "shingles"), "first_id")
+        compared.join(members, ["first_id", "key"])
         .groupBy(F.expr(f"pmod(xxhash64(component, i, j), {4 * width})").alias("task"))
-        .applyInPandas(_compare_groups, "key binary, first_id bigint, linked_id bigint, links bigint"))
-    final = linked_components(linked.select(F.col("first_id").alias("a"), F.col("linked_id").alias("b")))
+        .applyInPandas(_compare_groups, "first_id bigint, key binary, linked_id bigint, linked_key binary, links bigint"))
+    # Ordered by id first, so the smallest class of a component has its smallest id.
+    final = linked_components(linked.select(F.struct("first_id", "key").alias("a"), F.struct(
+        F.col("linked_id").alias("first_id"), F.col("linked_key").alias("key")).alias("b")))
     per_class = (classes.select("key", "first_id", "copies")
                  .join(linked.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
-                 .join(final.withColumnRenamed("node", "first_id"), "first_id", "left")
+                 .join(final.select("node.key", F.col("component.first_id").alias("component")), "key", "left")
                  .select("key", F.coalesce("component", "first_id").alias("class_id"),
                          (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (sketched.select("doc_id", "key").join(per_class, "key", "left")

@@ -15,7 +15,7 @@ def _oriented(edges: DataFrame) -> DataFrame:
 
 
 def linked_components(edges: DataFrame) -> DataFrame:
-    """Component of every node in the links ``edges(a bigint, b bigint)``.
+    """Component of every node in the links ``edges(a, b)``, both of one type that has an order.
 
     Returns ``(node, component)`` with the smallest node of each component. Each round links the
     larger neighbours of every node to its smallest neighbour, then the smaller ones. Chains

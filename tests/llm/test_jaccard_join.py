@@ -55,6 +55,14 @@ def test_odd_tables(documents):
         ("1", "1", 2), ("1", "1", 2), ("None", "1", 2), ("None", "None", 0)]
 
 
+def test_one_id_with_several_texts(documents, prose):
+    first, second, third = (prose(i, 80) for i in (1, 2, 3))
+    rows = [(5, first), (5, first + " more"), (5, second), (7, second + " more"), (5, third), (3, third + " more"), (5, prose(4, 80))]
+    found = jaccard_join.near_duplicates(documents(rows)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["n_links"]) for r in found) == [
+        (3, 3, 1), (5, 3, 1), (5, 5, 0), (5, 5, 1), (5, 5, 1), (5, 5, 1), (7, 5, 1)]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     for n in (16, 80, 160):
         assert jaccard_join.least_matches(n, 0.8) < 0.8 * n

@@ -22,8 +22,8 @@ from starwright.llm.words import grouped, word_hashes
 # Windows are two neighbouring blocks, so an item of one block lies whole in one of them.
 BLOCK_WORDS = 16
 RANK, OVERSAMPLING = 256, 32
-# The decomposition is fitted on about this many documents; frequencies and the search cover all.
-FIT_DOCUMENTS = 4000
+# Terms whose sketch rows travel together when the tasks' sketches are summed.
+TERMS_PER_PART = 512
 # Words in a larger share of blocks than this say nothing about a passage and weigh nothing.
 MOST_COMMON = 0.25
 COSINE = 0.4
@@ -136,20 +136,19 @@ def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
     vocabulary = np.unique(hashes)
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, blocks, texts = np.zeros(len(vocabulary), dtype=np.int64), 0, 0
+        held, blocks = np.zeros(len(vocabulary), dtype=np.int64), 0
         for frame in frames:
             for group in grouped(frame["text"], _CHARS):
                 _, _, first_block, block, term = _blocks(group, vocabulary)
                 pairs = np.unique(block * len(vocabulary) + term)
                 held += np.bincount(pairs % len(vocabulary), minlength=len(vocabulary))
                 blocks += int(first_block[-1])
-                texts += len(group)
         some = np.flatnonzero(held)
-        yield pd.DataFrame({"term": np.append(some, [-1, -2]), "n": np.append(held[some], [blocks, texts])})
+        yield pd.DataFrame({"term": np.append(some, -1), "n": np.append(held[some], blocks)})
 
     counts = {r["term"]: r["n"] for r in docs.select("text").mapInPandas(frequencies, "term bigint, n bigint")
               .groupBy("term").agg(F.sum("n").alias("n")).collect()}  # one row per benchmark word
-    blocks, texts = max(1, counts.get(-1, 0)), counts.get(-2, 0)
+    blocks = max(1, counts.get(-1, 0))
     share = np.array([max(1, counts.get(i, 0)) for i in range(len(vocabulary))]) / blocks
     weight = np.where(share <= MOST_COMMON, -np.log(np.minimum(share, 1)), 0).astype(np.float32)
     if not weight.any():  # too few documents to tell common words
@@ -175,14 +174,25 @@ def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
                 order = np.argsort(term, kind="stable")
                 _add_rows(total, term[order], projected, block[order])
         total *= weight[:, None]
-        yield pd.DataFrame({"part": [total.tobytes()]})
-
-    chosen = F.expr(f"pmod(xxhash64(text), 1000000) < {1_000_000 * min(1.0, FIT_DOCUMENTS / max(1, texts))}")
-    parts = docs.select("text").filter(chosen).repartition(8).mapInPandas(sketch, "part binary").collect()
+        for start in range(0, len(total), TERMS_PER_PART):
+            yield pd.DataFrame({"start": [start], "part": [total[start:start + TERMS_PER_PART].tobytes()]})
+
+    def summed(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for frame in rows:
+            for start, part in zip(frame["start"].tolist(), frame["part"], strict=True):
+                sums[start] = sums.get(start, 0) + np.frombuffer(part, np.float32).astype(np.float64)
+        for start, total in sums.items():
+            yield pd.DataFrame({"start": [start], "part": [total.astype(np.float32).tobytes()]})
+
+    parts = (docs.select("text").mapInPandas(sketch, "start int, part binary")
+             .repartition("start").mapInPandas(summed, "start int, part binary").collect())  # one matrix in all
+    sketched = np.concatenate([np.frombuffer(r["part"], np.float32) for r in sorted(parts, key=lambda r: r["start"])]
+                              or [np.zeros(test.size, np.float32)]).reshape(test.shape)
     # Benchmark passages are rows of the matrix too, heavy enough to shape the latent space.
     norms = np.linalg.norm(own, axis=1, keepdims=True) + 1e-9
     heavy = own / norms * np.sqrt(blocks)
-    product = heavy.T @ (heavy @ test) + sum(np.frombuffer(r["part"], np.float32).reshape(test.shape) for r in parts)
+    product = heavy.T @ (heavy @ test) + sketched
     basis, _ = np.linalg.qr(product.astype(np.float64))
     core = (basis.T @ product) @ np.linalg.pinv(basis.T @ test)  # the matrix's square within the basis
     values, vectors = np.linalg.eigh((core + core.T) / 2)

@@ -50,6 +50,15 @@ def test_leaks_and_paraphrases_are_found(spark, documents, prose):
         assert abs(_plain_common(own, place) / len(own) - r["coverage"]) < 1e-9
 
 
+def test_all_documents_shape_the_latent_space(spark, documents, prose, monkeypatch):
+    monkeypatch.setattr(decontamination, "RANK", 4)  # fewer directions than the items need
+    # Twice the same documents double the whole matrix, so its directions stay.
+    docs = [(i, prose((i & -i).bit_length(), 12)) for i in range(1, 6000)]
+    benchmark = spark.createDataFrame([(i, prose(i, 12)) for i in range(1, 14)], "item_id bigint, text string")
+    one, two = (decontamination.fit_index(documents(rows), benchmark).to_latent for rows in (docs, docs + docs))
+    assert np.allclose(one @ one.T, two @ two.T, atol=1e-2)
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id bigint, text string")
     some = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")

@@ -7,7 +7,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from starwright.llm import packing, sharding, token_files, token_rollup
+from starwright.llm import packing, queries, sharding, token_files, token_rollup
 from starwright.llm.tokens import TokenEncoder, encoder, tokenizer_path
 
 ROWS = [(3, "two  spaces and\n lines"), (1, None), (2, ""), (7, "é word " * 3000), (9, "plain text"), (9, "plain text")]
@@ -54,3 +54,13 @@ def test_shards_and_rollups(spark, documents, scratch_dir):
     token_rollup.commit_batch(spark, scratch_dir, "b", token_rollup.changes_between(counts, counts.filter("doc_id <> 7")))
     total = token_rollup.token_totals(spark, scratch_dir).first()
     assert (total["documents"], total["tokens"]) == tuple(counts.filter("doc_id <> 7").agg(F.count("*"), F.sum("tokens")).first())
+
+
+def test_rollup_of_changes_ends_at_plain_totals(spark, documents, prose, scratch_dir, monkeypatch):
+    monkeypatch.setattr(queries, "shared_folder", lambda *_: f"{scratch_dir}/state")
+    docs = documents([(i, prose(i, 5 + i)) for i in range(40)] + [(None, "no id"), (50, None)])
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    total = queries.token_count_rollup(spark, scratch_dir).first()
+    plain = token_rollup.count_tokens(docs, tokenizer_path()).agg(F.count("*"), F.sum("tokens")).first()
+    assert (total["documents"], total["tokens"]) == tuple(plain)
+    assert spark.read.parquet(f"{scratch_dir}/state/commits").count() == 2

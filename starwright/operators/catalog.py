@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -26,8 +28,9 @@ def value_text(c: Column, data_type) -> Column:
 
 def pct(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half up to two places; NULL when whole is 0."""
-    exact = part.cast("decimal(38,0)") * F.lit(100) / whole.cast("decimal(38,0)")
-    return F.when(whole == 0, F.lit(None)).otherwise(F.round(exact, 2)).cast("decimal(5,2)")
+    # In whole numbers: a quotient that is rounded twice can come out one hundredth too high.
+    hundredths = F.call_function("div", part * 20000 + whole, F.nullif(whole * 2, F.lit(0)))
+    return (hundredths.cast("decimal(5,0)") * F.lit(Decimal("0.01"))).cast("decimal(5,2)")
 
 
 def _table_stats(df: DataFrame, table: str) -> DataFrame:
@@ -99,14 +102,14 @@ def column_profile(frames: dict[str, DataFrame], approx: bool = False, rsd: floa
         "min_value", "max_value")
 
 
-def storage_facts(spark: SparkSession, path: str, table: str) -> DataFrame:
+def storage_facts(spark: SparkSession, folders: list[str], table: str) -> DataFrame:
     """Size in KB and first and last modification time of the data files of a stored table.
 
     The files are listed by Spark's binary-file source with only path, length and time selected,
     so no file content is read.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(path)
+             .option("recursiveFileLookup", "true").load(folders)
              .select("length", "modificationTime"))
     return files.agg(
         (F.sum("length").cast("decimal(38,2)") / F.lit(1024)).cast("decimal(18,2)").alias("size_kb"),

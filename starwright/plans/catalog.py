@@ -51,7 +51,7 @@ def catalog_tables(spark: SparkSession, sources_dir: str, as_of: datetime = DEFA
         StructField("grain", StringType())]))
     counts = _union([wh.table(t).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(t).alias("table_name"), "row_count") for t in MODEL_TABLES])
-    storage = _union([storage_facts(spark, wh.path(t), t) for t in MODEL_TABLES])
+    storage = _union([storage_facts(spark, wh.entries()[t]["folders"], t) for t in MODEL_TABLES])
     out = (specs.join(counts, "table_name").join(storage, "table_name", "left")
            .select("table_name", "kind", "description", F.col("row_count").cast("bigint"), "size_kb",
                    "created_at", "modified_at", "dependencies", "grain"))
@@ -86,11 +86,7 @@ def _catalog_columns(wh) -> DataFrame:
 def catalog_columns(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every column of the model tables with type, key roles, references and profile; stored as
     ``meta_columns``."""
-    wh = warehouse_for(spark, sources_dir, as_of)
-    with wh._table_lock("meta_columns"):
-        if "meta_columns" not in wh._tables:
-            wh._tables["meta_columns"] = wh.store("meta_columns", _catalog_columns(wh))
-    return wh._tables["meta_columns"]
+    return warehouse_for(spark, sources_dir, as_of).derived("meta_columns", MODEL_TABLES, _catalog_columns)
 
 
 def catalog_report(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

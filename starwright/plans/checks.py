@@ -111,7 +111,7 @@ def _shipment_checks(wh, only: str | None = None) -> DataFrame:
 def _product_checks(wh) -> DataFrame:
     p = wh.table("dim_product")
     return run_checks(p, [
-        Check(COMPLETE, "dim_product", "product_name", "NULL Check", "Productos sin nombre",
+        Check(COMPLETE, "dim_product", "product_name", "NULL Check", "Nombre de producto ausente o en blanco",
               blank_count("product_name"), R.STATUS_ERROR, R.STATUS_PASS),
         Check("Calidad de Datos", "dim_product", "product_name", "Duplicate Check",
               "Posibles valores duplicados en nombres de producto",
@@ -121,7 +121,7 @@ def _product_checks(wh) -> DataFrame:
 
 def _customer_checks(wh) -> DataFrame:
     return run_checks(wh.table("dim_customer"), [
-        Check(COMPLETE, "dim_customer", "customer_name", "NULL Check", "Clientes sin nombre",
+        Check(COMPLETE, "dim_customer", "customer_name", "NULL Check", "Nombre de cliente ausente o en blanco",
               blank_count("customer_name"), R.STATUS_ERROR, R.STATUS_PASS),
     ], wh.as_of)
 
@@ -185,18 +185,19 @@ def _suite(wh) -> DataFrame:
             .unionByName(_mean_check(wh)).unionByName(_distribution(wh)))
 
 
+CHECKED = ("dim_date", "dim_product", "dim_customer", "fact_sales", "fact_inventory", "fact_shipments")
+
+
 def validation_suite(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """All checks of this run; ``dq_results`` is replaced with them."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    stored = wh.store("dq_results", _suite(wh))
-    wh._tables["dq_results"] = stored
-    return stored
+    wh.load(CHECKED)
+    return wh.store("dq_results", _suite(wh), made_of={t: wh.entries()[t]["folders"] for t in CHECKED})
 
 
 def _results(wh) -> DataFrame:
-    if "dq_results" not in wh._tables:
-        validation_suite(wh.spark, wh.sources_dir, wh.as_of)
-    return wh._tables["dq_results"]
+    """The stored results, renewed when a checked table was loaded again since."""
+    return wh.derived("dq_results", CHECKED, _suite)
 
 
 def validation_summary(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

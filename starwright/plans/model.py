@@ -6,7 +6,7 @@ model is stated once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -146,6 +146,10 @@ SPECS: dict[str, TableSpec] = {s.name: s for s in [
         (), "Resultados de validación", "Un resultado de verificación"),
 ]}
 
+SPECS["fact_shipments_unique"] = replace(
+    SPECS["fact_shipments"], name="fact_shipments_unique", key=("source_shipment_id", "source_line_id", "source_detail_id"),
+    description="Envíos sin repetición por rutas ni ubicaciones", grain="Orden de envío, línea y detalle")
+
 DIMENSIONS = ("dim_date", "dim_product", "dim_customer", "dim_employee", "dim_supplier",
               "dim_carrier", "dim_location", "dim_ship_status")
 FACTS = ("fact_sales", "fact_inventory", "fact_shipments")

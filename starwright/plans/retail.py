@@ -193,17 +193,23 @@ def fact_sales(lines: DataFrame, invoices: DataFrame, cal: Calendar, d_product:
         body = keep_existing(body, "product_id", d_product, "product_id")
     joined = body.join(heads, F.col("invoice_id") == F.col("source_sale_id"))
     split = split_required(joined, ["quantity", "unit_price"])
-    return split.map(lambda good: good.select(
+    return split.map(lambda good: sale_rows(good, as_of),
+                     lambda rejected: rejected.select(lines.columns + ["failed_columns"]))
+
+
+def sale_rows(lines: DataFrame, as_of: datetime) -> DataFrame:
+    """Fact rows of sale lines that carry ``sold_at, customer_id, employee_id`` of their invoice."""
+    return lines.select(
         F.col("id").alias("sales_fact_id"),
         date_key(F.to_date("sold_at")).alias("date_key"),
         "product_id", "customer_id", "employee_id", "quantity",
         F.col("unit_price").cast(MONEY).alias("unit_price"),
         F.lit(0).cast(MONEY).alias("discount"),
         (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast(MONEY).alias("total"),
-        "source_sale_id",
+        F.col("invoice_id").alias("source_sale_id"),
         F.col("id").alias("source_line_id"),
         _as_of(as_of).alias("loaded_at"),
-    ), lambda rejected: rejected.select(lines.columns + ["failed_columns"]))
+    )
 
 
 def repaired_stock(q: Column) -> Column:
@@ -222,6 +228,11 @@ def fact_inventory(readings: DataFrame, cal: Calendar, d_product: DataFrame, as_
                    ) -> tuple[DataFrame, DataFrame]:
     """One row per stock reading; returns (fact, readings rejected for NULL quantity)."""
     split = split_required(inventory_rows(readings, cal, d_product, require_known), ["quantity"])
+    return split.map(lambda good: reading_rows(good, as_of, keep_reading_time))
+
+
+def reading_rows(readings: DataFrame, as_of: datetime, keep_reading_time: bool = False) -> DataFrame:
+    """Fact rows of stock readings, with impossible quantities replaced."""
     cols = [
         F.col("id").alias("inventory_fact_id"),
         date_key(F.to_date("updated_at")).alias("date_key"),
@@ -230,9 +241,7 @@ def fact_inventory(readings: DataFrame, cal: Calendar, d_product: DataFrame, as_
         F.col("id").alias("source_inventory_id"),
         _as_of(as_of).alias("loaded_at"),
     ]
-    if keep_reading_time:
-        cols.append("updated_at")
-    return split.map(lambda good: good.select(*cols))
+    return readings.select(*cols, *(["updated_at"] if keep_reading_time else []))
 
 
 def status_id(status: Column) -> Column:

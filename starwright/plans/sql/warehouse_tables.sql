@@ -192,9 +192,9 @@ dq_suite AS (
   UNION ALL SELECT 'Integridad Referencial', 'fact_shipments', 'customer_id', 'FK Validation',
          'Registros en fact_shipments con customer_id que no existe en dim_customer',
          count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM dim_customer)), 'Error', NULL FROM shipments_fanout
-  UNION ALL SELECT 'Completitud de Datos', 'dim_product', 'product_name', 'NULL Check', 'Productos sin nombre',
+  UNION ALL SELECT 'Completitud de Datos', 'dim_product', 'product_name', 'NULL Check', 'Nombre de producto ausente o en blanco',
          count(*) FILTER (WHERE product_name IS NULL OR trim(product_name, ' ') = ''), 'Error', NULL FROM dim_product
-  UNION ALL SELECT 'Completitud de Datos', 'dim_customer', 'customer_name', 'NULL Check', 'Clientes sin nombre',
+  UNION ALL SELECT 'Completitud de Datos', 'dim_customer', 'customer_name', 'NULL Check', 'Nombre de cliente ausente o en blanco',
          count(*) FILTER (WHERE customer_name IS NULL OR trim(customer_name, ' ') = ''), 'Error', NULL FROM dim_customer
   UNION ALL SELECT 'Completitud de Datos', 'fact_sales', 'quantity', 'NULL Check', 'Ventas sin cantidad',
          count(*) FILTER (WHERE quantity IS NULL), 'Error', NULL FROM fact_sales

@@ -1,14 +1,17 @@
 """Streaming loads of the warehouse facts and of the product history.
 
-Source files are read as a file stream with the table's declared schema. Each micro-batch is
-loaded with the same builders as the batch jobs, against the stored dimensions (a stream-static
-join), and appended only for keys the sink does not hold yet. The checkpoint records which
-files were processed, so a restarted stream resumes where it stopped; the key check makes a
-replayed batch add nothing, so a line delivered twice lands once.
+Source files are read as a file stream with the table's declared schema. Each micro-batch adds its
+rows to a table in a :class:`TableStore` under the stream's state folder, in one publication. The
+checkpoint records which files were processed, so a restarted stream resumes where it stopped, and
+a row that the table already has isn't added again.
+
+A sale line or reading can arrive before its invoice, product or customer. Such rows wait in the
+store and are tried again with every batch and at every start.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +19,11 @@ from pyspark.sql import functions as F
 
 from starwright.config import DEFAULT_AS_OF
 from starwright.operators.incremental import not_yet_loaded
-from starwright.operators.joins import bounded_broadcast
-from starwright.plans import retail
+from starwright.plans import outcomes, retail
 from starwright.plans.history import HISTORY_COLUMNS, product_history
 from starwright.plans.warehouse import Warehouse, warehouse_for
 from starwright.sources.schemas import RAW_SCHEMAS
-from starwright.sources.writer import list_subdirs, path_exists, read_table, write_table
+from starwright.sources.store import TableStore
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -32,13 +34,6 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
     return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, sink: str, key: str, staging: str) -> None:
-    target = read_table(spark, sink) if path_exists(spark, sink) else None
-    fresh = not_yet_loaded(rows, target, key)
-    write_table(fresh, staging, "overwrite")
-    write_table(read_table(spark, staging), sink, "append")
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -48,140 +43,104 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def run_sales_stream(wh: Warehouse, landing: str, state: str, max_files: int | None = None,
-                     available_now: bool = True):
-    """Load every line file in ``landing`` into ``<state>/fact_sales``."""
-    spark = wh.spark
-    sink = f"{state}/fact_sales"
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        fact, _ = retail.fact_sales(batch, wh.src("invoices"), wh.calendar, wh.table("dim_product"),
-                                    wh.table("dim_customer"), wh.table("dim_employee"), wh.as_of)
-        _append_new(spark, fact, sink, "source_line_id", f"{state}/staging/{batch_id}")
-
-    _run(file_stream(spark, landing, "invoice_lines", max_files), load, f"{state}/checkpoint", available_now)
-    return sink
-
-
-def run_inventory_stream(wh: Warehouse, landing: str, state: str, max_files: int | None = None,
-                         available_now: bool = True):
-    """Load every reading file in ``landing`` into ``<state>/fact_inventory``, late ones too."""
-    spark = wh.spark
-    sink = f"{state}/fact_inventory"
+def _add_resolved(store: TableStore, batch: DataFrame, fact: str, key: str,
+                  judge: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Add to ``fact`` what ``judge`` finds loadable of the batch and of the rows that wait; keep the rest waiting."""
+    tables = store.current()
+    columns = batch.columns
+    arrived = batch if "waiting" not in tables else batch.unionByName(store.open(tables["waiting"]).select(*columns))
+    arrived = arrived.dropDuplicates(["id"])
+    if fact in tables:
+        arrived = not_yet_loaded(arrived, store.open(tables[fact]).select(F.col(key).alias("id")), "id")
+    judged = store.open(store.write("judged", judge(arrived)))
+    grown = store.write(fact, rows(judged.filter(F.col("outcome") == outcomes.LOADED)), grows=tables.get(fact))
+    waiting = store.write("waiting", outcomes.may_still_load(judged).select(*columns))
+    store.publish({fact: store.compacted(fact, grown), "waiting": waiting})
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        fact, _ = retail.fact_inventory(batch, wh.calendar, wh.table("dim_product"), wh.as_of)
-        _append_new(spark, fact, sink, "source_inventory_id", f"{state}/staging/{batch_id}")
 
-    _run(file_stream(spark, landing, "stock_readings", max_files), load, f"{state}/checkpoint", available_now)
-    return sink
+def run_sales_stream(wh: Warehouse, landing: str, state: str, max_files: int | None = None,
+                     available_now: bool = True) -> TableStore:
+    """Load every line file in ``landing`` into ``fact_sales`` of the store at ``state``."""
+    store = TableStore(wh.spark, state)
 
+    def load(batch: DataFrame, _: int) -> None:
+        now = wh.renewed()
+        _add_resolved(store, batch, "fact_sales", "source_line_id", lambda rows: outcomes.sale_outcomes(rows, now),
+                      lambda rows: retail.sale_rows(rows, wh.as_of))
 
-# Products are hashed into this many buckets; a batch rewrites only the buckets it touches.
-HISTORY_BUCKETS = 64
+    load(wh.spark.createDataFrame([], RAW_SCHEMAS["invoice_lines"]), -1)
+    _run(file_stream(wh.spark, landing, "invoice_lines", max_files), load, f"{state}/checkpoint", available_now)
+    return store
 
 
-def _bucket(product_id):
-    return F.pmod(F.xxhash64(product_id), F.lit(HISTORY_BUCKETS)).cast("int")
+def run_inventory_stream(wh: Warehouse, landing: str, state: str, max_files: int | None = None,
+                         available_now: bool = True) -> TableStore:
+    """Load every reading file in ``landing`` into ``fact_inventory`` of the store at ``state``, late ones too."""
+    store = TableStore(wh.spark, state)
 
+    def load(batch: DataFrame, _: int) -> None:
+        now = wh.renewed()
+        _add_resolved(store, batch, "fact_inventory", "source_inventory_id",
+                      lambda rows: outcomes.reading_outcomes(rows, now),
+                      lambda rows: retail.reading_rows(rows, wh.as_of))
 
-def _bucket_versions(spark: SparkSession, folder: str, below: int | None = None) -> dict[int, str]:
-    """Latest complete version folder of each bucket, among batches below ``below``.
-
-    Versions live at ``<folder>/batch=<id>/bucket=<b>``; listing them touches only folder names,
-    bounded by batches times buckets.
-    """
-    latest: dict[int, tuple[int, str]] = {}
-    for name in list_subdirs(spark, folder):
-        if not name.startswith("batch="):
-            continue
-        n = int(name.split("=", 1)[1])
-        if (below is not None and n >= below) or not path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            continue
-        for sub in list_subdirs(spark, f"{folder}/{name}"):
-            if sub.startswith("bucket="):
-                b = int(sub.split("=", 1)[1])
-                if b not in latest or latest[b][0] < n:
-                    latest[b] = (n, f"{folder}/{name}/{sub}")
-    return {b: path for b, (_, path) in latest.items()}
-
-
-def _history_of(spark: SparkSession, paths: list[str], products: DataFrame, missing: list[int], as_of):
-    """History of the given bucket versions plus the master history of ``missing`` buckets."""
-    empty = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
-    out = product_history(products.filter(_bucket(F.col("id")).isin(missing)), empty, as_of) \
-        .select(*HISTORY_COLUMNS)
-    if paths:
-        out = out.unionByName(spark.read.schema(out.schema).parquet(*paths).select(*HISTORY_COLUMNS))
-    return out
+    load(wh.spark.createDataFrame([], RAW_SCHEMAS["stock_readings"]), -1)
+    _run(file_stream(wh.spark, landing, "stock_readings", max_files), load, f"{state}/checkpoint", available_now)
+    return store
 
 
 def run_history_stream(wh: Warehouse, landing: str, state: str, products: DataFrame,
-                       max_files: int | None = None, available_now: bool = True):
-    """Keep type 2 product history under ``<state>/history`` from change files in ``landing``.
-
-    Every batch appends its new changes to a change log, then rebuilds the history of the
-    products it touches from the master and their whole logged change list, so a change that
-    arrives after a later-dated one still lands in its place. History is kept per bucket of
-    products: a batch writes, in one partitioned write, a new version of just the buckets it
-    touches, carrying over their untouched products.
+                       max_files: int | None = None, available_now: bool = True) -> TableStore:
+    """Keep type 2 product history in the store at ``state`` from change files in ``landing``.
+
+    Every batch adds its changes to a log and rebuilds the history of just the products it touches from
+    the master and their logged changes, so a change that arrives after a later-dated one still lands in
+    its place. Only those products' versions are written, with the batch's number; readers take each
+    product's newest batch (:func:`current_history`).
     """
-    spark = wh.spark
-    log = f"{state}/changes"
-    versions = f"{state}/history"
+    spark, store = wh.spark, TableStore(wh.spark, state)
+    if "history" not in store.current():
+        nothing = spark.createDataFrame([], RAW_SCHEMAS["product_changes"])
+        first = product_history(products, nothing, wh.as_of).withColumn("batch", F.lit(-1).cast("bigint"))
+        store.publish({"history": store.write("history", first.select(*HISTORY_COLUMNS, "batch")),
+                       "changes": store.write("changes", nothing)})
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        _append_new(spark, batch.dropDuplicates(["change_id"]), log, "change_id",
-                    f"{state}/staging/{batch_id}")
-        changes = read_table(spark, log, RAW_SCHEMAS["product_changes"])
-        touched_path = _stage(spark, batch.select("product_id").distinct()
-                              .withColumn("bucket", _bucket(F.col("product_id"))),
-                              f"{state}/touched/{batch_id}")
-        touched = bounded_broadcast(read_table(spark, touched_path))
-        # One row per touched bucket: bounded by the bucket count.
-        buckets = sorted(r["bucket"] for r in touched.select("bucket").distinct().collect())
-        prev = _bucket_versions(spark, versions, below=batch_id)
-        base = _history_of(spark, [prev[b] for b in buckets if b in prev], products,
-                           [b for b in buckets if b not in prev], wh.as_of)
-        ids = touched.select("product_id")
+        tables = store.current()
+        fresh = not_yet_loaded(batch.dropDuplicates(["change_id"]), store.open(tables["changes"]), "change_id")
+        log = store.write("changes", fresh, grows=tables["changes"])
+        # A repeated batch finds its changes in the log, so its products are those of the batch itself.
+        ids = store.open(store.write("touched", batch.select("product_id").distinct()))
         redo = product_history(products.join(ids.withColumnRenamed("product_id", "id"), "id", "left_semi"),
-                               changes.join(ids, "product_id", "left_semi"), wh.as_of)
-        new = base.join(ids, "product_id", "left_anti").unionByName(redo.select(*HISTORY_COLUMNS))
-        (new.withColumn("bucket", _bucket(F.col("product_id"))).write.mode("overwrite")
-         .partitionBy("bucket").parquet(f"{versions}/batch={batch_id}"))
+                               store.open(log).join(ids, "product_id", "left_semi"), wh.as_of)
+        grown = store.write("history", redo.select(*HISTORY_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch")),
+                            grows=tables["history"])
+        store.publish({"changes": store.compacted("changes", log), "history": store.compacted("history", grown)})
 
     _run(file_stream(spark, landing, "product_changes", max_files), load, f"{state}/checkpoint", available_now)
-    return versions
-
-
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> str:
-    write_table(df, path, "overwrite")
-    return path
+    return store
 
 
-def current_history(spark: SparkSession, versions: str, products: DataFrame, as_of) -> DataFrame:
-    """The latest version of every touched bucket, plus the master history of the others."""
-    latest = _bucket_versions(spark, versions)
-    untouched = [b for b in range(HISTORY_BUCKETS) if b not in latest]
-    return _history_of(spark, list(latest.values()), products, untouched, as_of)
+def current_history(store: TableStore) -> DataFrame:
+    """Every product's versions as its newest batch wrote them."""
+    history = store.table("history")
+    newest = history.groupBy("product_id").agg(F.max("batch").alias("batch"))
+    return history.join(newest, ["product_id", "batch"], "left_semi").select(*HISTORY_COLUMNS).distinct()
 
 
 def stream_sales_load(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sales fact as loaded by the line stream over the source folder."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    sink = run_sales_stream(wh, sources_dir, f"{wh.root}/streams/sales")
-    return read_table(spark, sink)
+    return run_sales_stream(wh, sources_dir, f"{wh.root}/streams/sales").table("fact_sales")
 
 
 def stream_inventory_load(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The inventory fact as loaded by the reading stream over the source folder."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    sink = run_inventory_stream(wh, sources_dir, f"{wh.root}/streams/inventory")
-    return read_table(spark, sink)
+    return run_inventory_stream(wh, sources_dir, f"{wh.root}/streams/inventory").table("fact_inventory")
 
 
 def stream_product_history(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Product history maintained by the change stream over the source folder."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    versions = run_history_stream(wh, sources_dir, f"{wh.root}/streams/product_history", wh.src("products"))
-    return current_history(spark, versions, wh.src("products"), wh.as_of)
+    return current_history(run_history_stream(wh, sources_dir, f"{wh.root}/streams/product_history", wh.src("products")))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from starwright.plans import history, loads
 from starwright.plans.warehouse import Warehouse, warehouse_for
 from starwright.sources.schemas import RAW_SCHEMAS
+from starwright.sources.store import TableStore
 from starwright.streaming import loads as streams
 
 T0 = datetime(2023, 3, 1)
@@ -106,76 +106,69 @@ def _fact_rows(df, key):
     return sorted((tuple(r) for r in df.drop(key).collect()), key=repr)
 
 
-def test_sales_increments_equal_full_load(spark, sf0001):
+def test_sales_increments_equal_full_load(spark, sf0001, tmp_path):
     wh = warehouse_for(spark, sf0001)
     lines = wh.src("invoice_lines")
     cut = lines.approxQuantile("id", [0.5], 0.0)[0]
-    state = tempfile.mkdtemp(prefix="starwright-inc-")
-    first = history.run_sales_increment(wh, lines.filter(F.col("id") <= cut), state)
-    second = history.run_sales_increment(wh, lines, state)
-    replay = history.run_sales_increment(wh, lines, state)
+    store = TableStore(spark, str(tmp_path))
+    first = history.run_sales_increment(wh, lines.filter(F.col("id") <= cut), store)
+    second = history.run_sales_increment(wh, lines, store)
+    replay = history.run_sales_increment(wh, lines, store)
     full = loads.load_fact_sales(spark, sf0001)
     assert replay.count() == 0
     assert _fact_rows(first.unionByName(second), "sales_fact_id") == _fact_rows(full, "sales_fact_id")
-    marks = spark.read.parquet(f"{state}/load_control").collect()
-    assert marks[0]["last_id"] == lines.agg(F.max("id")).first()[0]
+    assert history.read_marks(store)["fact_sales"]["last_id"] == lines.agg(F.max("id")).first()[0]
 
 
-def test_rerun_after_a_stop_before_the_mark_moved(spark, sf0001, tmp_path):
+def test_rerun_with_lost_marks_adds_nothing(spark, sf0001, tmp_path):
     wh = warehouse_for(spark, sf0001)
-    for run, source, fact, key in (
-            (history.run_sales_increment, "invoice_lines", "fact_sales", "source_line_id"),
-            (history.run_inventory_increment, "stock_readings", "fact_inventory", "source_inventory_id")):
-        state = str(tmp_path / fact)
-        added = run(wh, wh.src(source), state).count()
-        history.write_control(spark, f"{state}/load_control", {})
-        assert run(wh, wh.src(source), state).count() == 0
-        assert spark.read.parquet(f"{state}/{fact}").select(key).distinct().count() == added
-        assert spark.read.parquet(f"{state}/load_control").first()["rows_inserted"] == added
+    for run, source, fact in ((history.run_sales_increment, "invoice_lines", "fact_sales"),
+                              (history.run_inventory_increment, "stock_readings", "fact_inventory")):
+        store = TableStore(spark, str(tmp_path / fact))
+        added = run(wh, wh.src(source), store).count()
+        store.publish({"load_control": store.write("load_control", history.control_table(spark, {}))})
+        assert added > 0 and run(wh, wh.src(source), store).count() == 0
+        assert store.table(fact).count() == added
+    store = TableStore(spark, str(tmp_path / "fact_sales"))
     lines = wh.src("invoice_lines").select("id").distinct().count()
-    retried = [spark.read.parquet(str(p)).count() for p in (tmp_path / "fact_sales/retry/fact_sales").iterdir()]
-    loaded = spark.read.parquet(str(tmp_path / "fact_sales/fact_sales")).count()
-    assert retried == [lines - loaded] * 2
+    assert store.table("retry/fact_sales").count() == lines - store.table("fact_sales").count()
 
 
 def test_increment_continues_a_stored_warehouse(spark, sf0001, tmp_path):
-    source = tmp_path / "source"
-    source.mkdir()
-    for table in RAW_SCHEMAS:
-        (source / f"{table}.parquet").write_bytes(Path(f"{sf0001}/{table}.parquet").read_bytes())
-    lines = pq.read_table(f"{sf0001}/invoice_lines.parquet")
-    old = pc.less(lines["id"], pc.max(lines["id"]).as_py() // 2)
-    pq.write_table(lines.filter(old), source / "invoice_lines.parquet")
-    first = Warehouse(spark, str(source), root=str(tmp_path / "wh"))
-    before = first.table("fact_sales").count()
-    top = first.table("fact_sales").agg(F.max("source_line_id")).first()[0]
-    history.write_control(spark, first.path("load_control"), {
-        "fact_sales": {"table_name": "fact_sales", "last_loaded_at": AS_OF, "last_id": top, "run_at": AS_OF}})
-    pq.write_table(lines, source / "invoice_lines.parquet")
+    lines = warehouse_for(spark, sf0001).src("invoice_lines")
+    half = lines.agg(F.max("id")).first()[0] // 2
+    sources = {t: warehouse_for(spark, sf0001).src(t) for t in RAW_SCHEMAS}
+    first = Warehouse(spark, sf0001, root=str(tmp_path), sources=sources | {"invoice_lines": lines.filter(F.col("id") < half)})
+    before, top = first.table("fact_sales").agg(F.count("*"), F.max("source_line_id")).first()
+    first.store("load_control", history.control_table(spark, {
+        "fact_sales": {"table_name": "fact_sales", "last_loaded_at": AS_OF, "last_id": top, "run_at": AS_OF}}))
     # A new object over the same folder knows only what is stored, as a later application does.
-    later = Warehouse(spark, str(source), root=str(tmp_path / "wh"))
+    later = Warehouse(spark, sf0001, root=str(tmp_path))
     assert later.table("fact_sales").count() == before
-    added = history.run_sales_increment(later, later.src("invoice_lines"), later.root)
+    added = history.run_sales_increment(later, later.src("invoice_lines"), later.tables)
     assert 0 < added.count() and added.agg(F.min("source_line_id")).first()[0] > top
+    # The report that began before keeps its rows.
+    assert later.table("fact_sales").count() == before
     full = warehouse_for(spark, sf0001).table("fact_sales")
-    assert _fact_rows(later.table("fact_sales"), "sales_fact_id") == _fact_rows(full, "sales_fact_id")
+    now = Warehouse(spark, sf0001, root=str(tmp_path)).table("fact_sales")
+    assert _fact_rows(now, "sales_fact_id") == _fact_rows(full, "sales_fact_id")
 
 
-def test_inventory_time_mark_misses_late_readings(spark, sf0001):
+def test_inventory_time_mark_misses_late_readings(spark, sf0001, tmp_path):
     wh = warehouse_for(spark, sf0001)
     readings = wh.src("stock_readings")
     early = readings.filter(F.col("id") <= readings.approxQuantile("id", [0.5], 0.0)[0])
-    state = tempfile.mkdtemp(prefix="starwright-inv-")
-    history.run_inventory_increment(wh, early, state)
+    store = TableStore(spark, str(tmp_path))
+    history.run_inventory_increment(wh, early, store)
     mark = early.agg(F.max("updated_at")).first()[0]
-    second = history.run_inventory_increment(wh, readings, state)
+    second = history.run_inventory_increment(wh, readings, store)
     ids = {r[0] for r in second.select("source_inventory_id").collect()}
     late = readings.join(early.select("id"), "id", "left_anti")
     expected_ids = {r[0] for r in loads.load_fact_inventory(spark, sf0001)
                     .join(late.filter(F.col("updated_at") > mark).select(F.col("id").alias("source_inventory_id")),
                           "source_inventory_id", "left_semi").collect()}
     assert ids == expected_ids
-    assert history.run_inventory_increment(wh, readings, state).count() == 0
+    assert history.run_inventory_increment(wh, readings, store).count() == 0
 
 
 def _split_to_landing(src_path, table, parts, landing):
@@ -200,7 +193,7 @@ def test_sales_stream_equals_batch_after_restart(spark, sf0001, tmp_path):
     # A redelivered copy of some lines arrives after a restart.
     pq.write_table(tab.slice(0, 200), f"{landing}/invoice_lines-redelivered.parquet")
     streams.run_sales_stream(wh, str(landing), state, max_files=1)
-    got = spark.read.parquet(first)
+    got = first.table("fact_sales")
     assert got.count() == got.select("source_line_id").distinct().count()
     assert _fact_rows(got, "sales_fact_id") == _fact_rows(wh.table("fact_sales"), "sales_fact_id")
 
@@ -211,7 +204,30 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
     _split_to_landing(f"{sf0001}/invoice_lines.parquet", "part", 3, folder)
     wh = warehouse_for(spark, sf0001)
     sink = streams.run_sales_stream(wh, str(tmp_path / "landing"), str(tmp_path / "state"))
-    assert spark.read.parquet(sink).count() == wh.table("fact_sales").count()
+    assert sink.table("fact_sales").count() == wh.table("fact_sales").count()
+
+
+def test_lines_wait_for_their_invoice_and_product(spark, sf0001, tmp_path):
+    source, landing = tmp_path / "source", tmp_path / "landing"
+    landing.mkdir()
+    shutil.copytree(sf0001, source)
+    pq.write_table(pq.read_table(f"{sf0001}/invoice_lines.parquet"), landing / "invoice_lines-0.parquet")
+    full = {t: pq.read_table(f"{sf0001}/{t}.parquet") for t in ("invoices", "products")}
+    for t, table in full.items():
+        pq.write_table(table.slice(0, len(table) // 2), source / f"{t}.parquet")
+    wh = Warehouse(spark, str(source), root=str(tmp_path / "wh"))
+    state = str(tmp_path / "state")
+    early = streams.run_sales_stream(wh, str(landing), state).table("fact_sales").count()
+    for t, table in full.items():
+        pq.write_table(table, source / f"{t}.parquet")
+        wh = wh.renewed()
+        wh.table("dim_product", fresh=True)
+        found = streams.run_sales_stream(wh, str(landing), state).table("fact_sales")
+    expected = warehouse_for(spark, sf0001).table("fact_sales")
+    assert early < expected.count()
+    assert _fact_rows(found, "sales_fact_id") == _fact_rows(expected, "sales_fact_id")
+    waiting = TableStore(spark, state).table("waiting")
+    assert waiting.join(found, F.col("id") == F.col("source_line_id")).count() == 0
 
 
 def _write_changes(spark, rows, path):
@@ -230,10 +246,12 @@ def test_history_stream_places_late_changes(spark, tmp_path):
     _write_changes(spark, early, landing / "product_changes-0.parquet")
     wh = Warehouse(spark, str(tmp_path), root=str(tmp_path / "wh"))
     state = str(tmp_path / "state")
-    versions = streams.run_history_stream(wh, str(landing), state, products)
+    store = streams.run_history_stream(wh, str(landing), state, products)
     _write_changes(spark, late + early[:2], landing / "product_changes-1.parquet")
     streams.run_history_stream(wh, str(landing), state, products)
-    got = streams.current_history(spark, versions, products, AS_OF)
+    got = streams.current_history(store)
+    # Only the touched products' versions were written again.
+    assert {r[0] for r in store.table("history").filter("batch = 1").select("product_id").collect()} == {1}
     assert history_rows(got) == history_rows(history.product_history(products, changes, AS_OF))
 
 

@@ -34,7 +34,7 @@ def test_ingest_counts_repeats_and_stores_distinct_rows(spark, sf0001):
     for t in RAW_TABLES:
         src = wh.src(t)
         assert rows[t]["rows_read"] == src.count()
-        assert rows[t]["rows_kept"] == src.distinct().count() == spark.read.parquet(wh.path(f"raw/{t}")).count()
+        assert rows[t]["rows_kept"] == src.distinct().count() == wh.stored(f"raw/{t}").count()
         assert rows[t]["rows_repeated"] == rows[t]["rows_read"] - rows[t]["rows_kept"]
 
 
@@ -42,7 +42,7 @@ def test_fill_missing_leaves_no_nulls(spark, sf0001):
     report = pipeline.fill_missing(spark, sf0001).collect()
     wh = warehouse_for(spark, sf0001)
     for t, defaults in pipeline.FILL_DEFAULTS.items():
-        filled = spark.read.parquet(wh.path(f"filled/{t}"))
+        filled = wh.stored(f"filled/{t}")
         assert filled.count() == wh.table(t).count()
         for c in defaults:
             assert filled.filter(F.col(c).isNull()).count() == 0
@@ -53,11 +53,11 @@ def test_fill_missing_leaves_no_nulls(spark, sf0001):
 def test_cleansed_facts_keep_no_orphans(spark, sf0001):
     steps = pipeline.cleanse_warehouse(spark, sf0001).collect()
     wh = warehouse_for(spark, sf0001)
-    sales = spark.read.parquet(wh.path("cleansed/fact_sales"))
+    sales = wh.stored("cleansed/fact_sales")
     for key, dim in (("product_id", "dim_product"), ("customer_id", "dim_customer")):
         assert drop_existing(sales, key, wh.table(dim), key).count() == 0
     removed = {r["table_name"]: r["affected_rows"] for r in steps if r["step_name"] == "eliminados"}
-    loaded = spark.read.parquet(wh.path("cleansed/fact_sales_loaded")).count()
+    loaded = wh.stored("cleansed/fact_sales_loaded").count()
     assert removed["fact_sales"] == loaded - sales.count()
     assert [r["step"] for r in steps] == sorted(r["step"] for r in steps)
     assert {"fact_sales", "fact_inventory", "fact_shipments"} == removed.keys()
@@ -66,7 +66,7 @@ def test_cleansed_facts_keep_no_orphans(spark, sf0001):
 def test_shipments_with_unknown_keys_are_reported_and_removed(spark, sf0001):
     found = hygiene.purge_orphan_shipments(spark, sf0001)
     wh = warehouse_for(spark, sf0001)
-    loaded, kept = (spark.read.parquet(wh.path(f"purged/{t}")) for t in ("fact_shipments_loaded", "fact_shipments"))
+    loaded, kept = (wh.stored(f"purged/{t}") for t in ("fact_shipments_loaded", "fact_shipments"))
     row = ["source_shipment_id", "source_line_id", "source_detail_id"]
     known = {k: {r[0] for r in wh.table(t).select(k).collect()}
              for k, t in (("product_id", "dim_product"), ("customer_id", "dim_customer"))}

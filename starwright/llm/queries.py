@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from starwright.llm import (
     decontamination,
     fuzzy_hash,
+    html_text,
     jaccard_join,
     license_scan,
     packing,
     sharding,
+    source_divergence,
     suffix_dedup,
     token_files,
     token_rollup,
@@ -102,3 +104,13 @@ def license_notices(spark: SparkSession, sources_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sources_dir: str) -> DataFrame:
     """What stays of every document when passages from earlier documents are removed."""
     return suffix_dedup.remove_repeated_passages(_documents(spark, sources_dir)).drop("kept")
+
+
+def source_divergence_audit(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """How the sources of each language differ in their vocabulary, pair by pair and term by term."""
+    return source_divergence.source_divergence(_documents(spark, sources_dir))
+
+
+def page_texts(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(spark.read.parquet(f"{sources_dir}/pages.parquet"))

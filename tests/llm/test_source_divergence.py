@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from starwright.llm import source_divergence as divergence
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, chunk string, term int"
@@ -18,7 +21,7 @@ def plain_counts(rows):
         lang, source = lang or "", source or ""
         groups[lang].add(source)
         lowered = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-        for term in re.findall(divergence.TERM, lowered):
+        for term in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered):
             held[lang, source][term] += 1
             documents[lang][term].add(row)
     out = []
@@ -50,7 +53,7 @@ def made_up(seed, count):
         yield i, r.choice([text, text, text, None]), r.choice(["en", "fr", None]), r.choice(["s1", "s2", "é", None]), "c", 1
 
 
-def test_report_equals_plain_counting(spark, monkeypatch):
+def test_report_equals_plain_counting(spark):
     rows = [*made_up(1, 300), (1000, "...", "de", "only", "c", 1), (1001, None, "de", "other", "c", 1)]
     frame = spark.createDataFrame(rows, SCHEMA).repartition(7)
     assert sorted(map(tuple, divergence.source_divergence(frame).collect())) == plain_counts(rows)
@@ -64,14 +67,23 @@ def test_terms_need_three_documents_whatever_their_spelling(spark):
     assert "mar" not in {x["item"] for x in found}
 
 
-def test_counts_are_handed_on_when_many_are_held():
-    counts = divergence._ChunkCounts()
-    for doc_id, text in ((5, "a b a"), (3, "b c"), (9, "b")):
-        counts.add(doc_id, 0, 0, text)
-    rows = [r for b in counts.batches() for r in b.to_pylist()]
-    assert {(r["chunk"], r["n"]) for r in rows if r["source"] == 0} == {(b"a", 2), (b"b", 3), (b"c", 1)}
-    assert {(r["chunk"], r["n"], r["low"], r["high"]) for r in rows if r["source"] < 0 and r["n"] < 3} == {
-        (b"a", 1, 5, 5), (b"c", 1, 3, 3)}
+def test_merging_by_steps_equals_merging_at_once(spark):
+    # Made-up documents counted in three parts, whose chunks meet in batches of two rows.
+    parts = []
+    for part in range(3):
+        counts = divergence._ChunkCounts()
+        for row, text in enumerate(["a b a", "b c", "B", "a"][part:]):
+            counts.add(10 * part + row, 0, row % 2, text)
+        parts += counts.batches()
+    rows = pa.Table.from_batches(parts).sort_by("item").combine_chunks()
+    merged = [r for b in divergence._merged(rows.to_batches(max_chunksize=2)) for r in b.to_pylist()]
+    found = {r["item"]: (r["documents"], {x >> 44: x & (1 << 44) - 1 for x in r["sources"]}) for r in merged}
+    assert found == {b"a": (3, {0: 3, 1: 2}), b"b": (3, {0: 2, 1: 1}), b"c": (2, {0: 1, 1: 1}), b"B": (3, {0: 2, 1: 1})}
+
+
+def test_shares_are_exact_for_large_counts():
+    counts, total = np.array([0, 1, 10**14, 9 * 10**15 - 1]), 9 * 10**15
+    assert divergence.shares(counts, np.int64(total)).tolist() == [1 + 10**9 * (int(c) + 1) // total for c in counts]
 
 
 def test_empty_table(spark):

@@ -30,13 +30,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sources_di
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sources_dir: str) -> DataFrame:
     """Documents without the passages of earlier ones; those of which nothing is left go."""
-    @F.pandas_udf("string")
-    def decoded(kept):
-        return kept.map(lambda raw: bytes(raw).decode("utf-8", "ignore"))  # a cut may halve a character
-
-    rest = suffix_dedup.remove_repeated_passages(docs, carry=["lang", "source"])
-    return (rest.filter("n_removed = 0 OR n_removed < n_bytes").withColumn("text", decoded("kept"))
-            .select("doc_id", "text", "lang", "source", F.char_length("text").alias("n_chars")))
+    rest = suffix_dedup.remove_repeated_passages(docs, carry=["lang", "source"], as_text=True)
+    return (rest.filter("n_removed = 0 OR n_removed < n_bytes")
+            .select("doc_id", F.col("kept").alias("text"), "lang", "source", F.char_length("kept").alias("n_chars")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sources_dir: str) -> DataFrame:

@@ -17,15 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.storage import bound_batches
-from starwright.llm.words import grouped, word_hashes
+from starwright.llm.words import grouped, shingles, word_hashes
+from starwright.llm.worker_memory import take_over
 
 # Windows are two neighbouring blocks, so an item of one block lies whole in one of them.
 BLOCK_WORDS = 16
 RANK, OVERSAMPLING = 256, 32
 # Terms whose sketch rows travel together when the tasks' sketches are summed.
 TERMS_PER_PART = 512
-# Words in a larger share of blocks than this say nothing about a passage and weigh nothing.
+# Words in a larger share of blocks than this say little about a passage. They weigh nothing, except those of
+# items that have mostly such words, as a widely copied item does: these weigh like words of this share.
 MOST_COMMON = 0.25
+# Runs of so many words lead to such items directly, because rarer words beside them outweigh theirs.
+RUN_WORDS = 4
 COSINE = 0.4
 COVERAGE, COVERAGE_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.6, 5
 _CHARS = 1_000_000
@@ -59,6 +63,7 @@ def _add_rows(total: np.ndarray, group: np.ndarray, rows: np.ndarray, source: np
 
 def _blocks(texts: list[str], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words and first words of the texts; first block of each text; block and term of each known word."""
+    take_over("benchmark leaks")
     words, first = word_hashes(texts)
     count = np.maximum(1, -(-np.diff(first) // BLOCK_WORDS))
     first_block = np.concatenate(([0], np.cumsum(count)))
@@ -77,6 +82,8 @@ class PassageIndex:
     vocabulary: np.ndarray
     to_latent: np.ndarray  # a row per term: its weight times its latent direction
     latent_items: np.ndarray
+    runs: np.ndarray  # sorted hashes of runs of words from items of common words
+    run_items: np.ndarray
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, object, float, bool, int, int]]:
         """Per leak: text number, item, coverage, whether the answer occurs, first and last word."""
@@ -92,6 +99,8 @@ class PassageIndex:
         windows = latent + np.roll(latent, -1, axis=0) * follows
         lengths = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
         near, item = np.nonzero(windows @ self.latent_items.T >= COSINE * lengths[:, None])
+        if len(self.runs):
+            near, item = self._with_runs(near, item, words, first, first_block)
         text = np.searchsorted(first_block, near, side="right") - 1
         seen: dict[tuple[int, int], tuple[int, int]] = {}
         for t, i, b in zip(text.tolist(), item.tolist(), (near - first_block[text]).tolist(), strict=True):
@@ -104,6 +113,17 @@ class PassageIndex:
         for (t, i), (low, high) in seen.items():
             yield from self._checked(words, first, t, i, low, high)
 
+    def _with_runs(self, near, item, words, first, first_block) -> tuple[np.ndarray, np.ndarray]:
+        """The near pairs and those of blocks in which a run of a common item begins."""
+        run = word_runs(words)
+        low, high = (np.searchsorted(self.runs, run, side=side) for side in ("left", "right"))
+        at = np.repeat(np.arange(len(run)), high - low)
+        entry = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange(len(at))
+        text = np.searchsorted(first, at, side="right") - 1
+        block = first_block[text] + (at - first[text]) // BLOCK_WORDS
+        pairs = np.unique(np.column_stack([np.append(near, block), np.append(item, self.run_items[entry])]), axis=0)
+        return pairs[:, 0], pairs[:, 1]
+
     def _checked(self, words, first, t, i, low, high):
         own = self.items[i]
         start = max(first[t], first[t] + low * BLOCK_WORDS - len(own))
@@ -122,6 +142,11 @@ class PassageIndex:
             yield t, self.item_ids[i], common / len(own), found, begin + last - back, begin + last
 
 
+def word_runs(words: np.ndarray) -> np.ndarray:
+    """A hash of the run of words that begins at each word; at the end, of the words left."""
+    return shingles(np.append(words, np.zeros(RUN_WORDS - 1, np.uint64)), RUN_WORDS)
+
+
 def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
     """Index ``benchmark(item_id, text)`` with word frequencies from all of ``docs``.
 
@@ -156,6 +181,15 @@ def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
     own = np.zeros((len(kept), len(vocabulary)), dtype=np.float32)
     for row, (_, words) in enumerate(kept):
         np.add.at(own[row], np.searchsorted(vocabulary, words), 1)
+    # Items of common words only would have no direction, however often they are copied.
+    common = [k for k, (_, words) in enumerate(kept) if 2 * (weight[np.searchsorted(vocabulary, words)] > 0).sum() < len(words)]
+    for k in common:
+        words = np.searchsorted(vocabulary, kept[k][1])
+        weight[words] = np.maximum(weight[words], -np.log(MOST_COMMON))
+    runs = [word_runs(kept[k][1])[:max(1, len(kept[k][1]) - RUN_WORDS + 1)] for k in common]
+    run_items = np.repeat(np.array(common, np.int64), [len(r) for r in runs])
+    runs = np.concatenate([np.zeros(0, np.uint64), *runs])
+    order = np.argsort(runs)
     own *= weight
 
     width = min(len(vocabulary), RANK + OVERSAMPLING)
@@ -201,7 +235,8 @@ def fit_index(docs: DataFrame, benchmark: DataFrame) -> PassageIndex | None:
     to_latent = (top * weight[:, None]).astype(np.float32)
     to_latent[weight > 0, 0] += 1e-12
     return PassageIndex([i for i, _ in kept], [w for _, w in kept], vocabulary, to_latent,
-                        (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9)).astype(np.float32))
+                        (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-9)).astype(np.float32),
+                        runs[order], run_items[order])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.storage import bound_batches, checkpointed, partitions
 from starwright.llm.words import grouped, mixed, shingles, word_hashes
+from starwright.llm.worker_memory import take_over
 from starwright.operators.graph import linked_components
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,7 @@ def text_shingles(texts) -> Iterator[tuple[bytes, np.ndarray]]:
 
     A text without words has one shingle made from its characters, so such texts match when equal.
     """
+    take_over("near duplicates")
     for group in grouped(texts):
         words, first = word_hashes(group)
         for text, a, b in zip(group, first[:-1], first[1:], strict=True):

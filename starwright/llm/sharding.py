@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.ordering import with_running_totals
@@ -10,6 +10,15 @@ from starwright.llm.ordering import with_running_totals
 ROW_OVERHEAD_BYTES = 16
 
 
+def shard_of(before: Column, size: Column, total: Column, shards: int) -> Column:
+    """The shard of a document that has ``before`` of ``total`` bytes ahead of it: where its middle falls.
+
+    In whole numbers, so that the last document of any table stays in the last shard.
+    """
+    middle = (2 * before + size).cast("decimal(28,0)") * F.lit(shards).cast("decimal(9,0)")
+    return F.call_function("div", middle, (2 * total).cast("decimal(28,0)")).cast("int")
+
+
 def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     """Put ``docs(doc_id, text)`` into ``shards`` runs of consecutive ids with near-equal bytes.
 
@@ -27,10 +36,8 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     placed = with_running_totals(sized, ["doc_id", "size", "text_crc32"],
                                  {"bytes_before": F.col("size"), "rows_before": F.lit(1)})
     total = placed.agg(F.max(F.col("bytes_before") + F.col("size")).alias("total_bytes"))
-    # The middle of a document decides its shard; whole numbers keep the cut exact.
-    middle = (2 * F.col("bytes_before") + F.col("size")).cast("decimal(38,0)") * shards
     cut = placed.join(F.broadcast(total)).withColumn(  # one row
-        "shard", F.floor(middle / (2 * F.col("total_bytes"))).cast("int"))
+        "shard", shard_of(F.col("bytes_before"), F.col("size"), F.col("total_bytes"), shards))
     first = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     return (cut.join(F.broadcast(first), "shard")  # one row per shard
             .select("doc_id", "size", "text_crc32", "shard",

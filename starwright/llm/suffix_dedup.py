@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starwright.llm.storage import bound_batches, partitions
 from starwright.llm.suffix_array import repeats_previous, suffix_array
 from starwright.llm.words import grouped, span_hashes
+from starwright.llm.worker_memory import take_over
 
 LENGTH = 50
 ANCHOR_BYTES = 20
@@ -66,6 +67,7 @@ def _pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _each_group(frame: pd.DataFrame) -> Iterator[tuple]:
     """Per group of texts: ids, bytes, text begins, and the pieces with the id of their document."""
+    take_over("repeated passages")
     ids, start = frame["doc_id"].to_numpy(), 0
     for texts in grouped(frame["text"], GROUP_CHARS):
         data, begins = _encoded(texts)
@@ -222,8 +224,14 @@ def _earlier_runs(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> tuple
     return runs, own
 
 
-def _removal(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
-    """Cut the marked strings out of every text."""
+def _removal(as_text: bool):
+    """Cuts the marked strings out of every text."""
+    def cut(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
+        return _without_marked(frame, marks, as_text)
+    return cut
+
+
+def _without_marked(frame: pd.DataFrame, marks: pd.DataFrame, as_text: bool) -> pd.DataFrame:
     runs = np.concatenate([np.frombuffer(x, _RUN) for x in marks["runs"]] or [np.zeros(0, _RUN)])
     runs = runs[np.argsort(runs["piece"], kind="stable")]
     out = []
@@ -242,19 +250,20 @@ def _removal(frame: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
             gone = removed[a:b]
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rest = data[a:b][~gone].tobytes()
-            out.append((doc_id, int(b - a), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest(), rest))
+            out.append((doc_id, int(b - a), int(gone.sum()), spans, hashlib.sha256(rest).hexdigest(),
+                        rest.decode("utf-8", "ignore") if as_text else rest))
     result = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
     carried = frame.columns.difference(["doc_id", "text", "bucket"])
     return result.assign(**{c: frame[c].to_numpy() for c in carried})
 
 
-def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """Remove from ``docs(doc_id, text)`` what also stands in a document with a smaller id.
 
     A byte goes if it lies in a string of 50 bytes that also starts in such a document. All strings
     are judged on the input. Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``:
     ``n_spans`` counts removed runs and ``kept`` has the remaining bytes, which may split a
-    character. Null texts count as empty. Rows with one id don't remove from each other, and null
+    character; with ``as_text`` it is text without such halves. Null texts count as empty. Rows with one id don't remove from each other, and null
     ids count as smaller than all others. The columns ``carry`` (strings) follow the result, others
     are ignored; an empty table gives an empty result.
     """
@@ -270,5 +279,6 @@ def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> Data
         _surroundings(width), "bucket int, shard int, pieces binary, docs binary, sizes binary, steps binary, text binary")
     marks = pieces.groupBy("shard").applyInPandas(_first_documents, "bucket int, runs binary")
     removed = texts.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInPandas(
-        _removal, "".join(f"{c} string, " for c in carry) + "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+        _removal(as_text), "".join(f"{c} string, " for c in carry) + "doc_id bigint, n_bytes bigint, n_removed bigint, "
+                           f"n_spans bigint, kept_sha256 string, kept {'string' if as_text else 'binary'}")
     return removed.withColumn("doc_id", F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)"))

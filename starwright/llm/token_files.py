@@ -95,29 +95,29 @@ class SequenceReader:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
-                      vocabulary: int = 1 << 16, length: int = SEQUENCE_LENGTH) -> None:
+                      length: int = SEQUENCE_LENGTH) -> None:
     """Encode ``docs(doc_id, text)`` into token files under ``folder``, in ascending id order.
 
     Every text is followed by ``end_id``. ``folder`` must be storage that all executors share.
     A repeated task writes a file of another name; the index names only files of tasks that
     succeeded, so lost executors leave no duplicates in it. Null texts count as empty, null ids
-    come first, repeated ids stay separate rows, other columns are ignored.
+    come first, repeated ids stay separate rows, other columns are ignored. Ids take two bytes where the tokenizer's vocabulary and ``end_id`` allow.
     """
     bound_batches(docs.sparkSession)
     target = python_path(folder)
-    dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(target)
         name, writer, sink = f"ids-{uuid.uuid4().hex}.arrow", None, None
-        encode = encoder(tokenizer).encode
+        own = encoder(tokenizer)
+        dtype = np.dtype("<u2" if max(own.vocabulary, end_id + 1) <= 1 << 16 else "<u4")
         for frame in frames:
             if writer is None:
                 store.create_dir(base, recursive=True)
                 sink = store.open_output_stream(f"{base}/{name}")
                 writer = SequenceWriter(sink, length, dtype)
             starts, counts = [], []
-            for raw in encode(frame["text"]):
+            for raw in own.encode(frame["text"]):
                 ids = np.append(np.frombuffer(raw, "<u4"), end_id)
                 starts.append(writer.written)
                 counts.append(len(ids))

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from starwright.llm.worker_memory import take_over
+
 # Words remembered by one Python worker; reaching the bound clears them, which costs only time.
 REMEMBERED_WORDS = 1_000_000
 # Words that go to the library in one call.
@@ -22,7 +24,7 @@ class TokenEncoder:
     Such tokenizers start a new token at a space that stands before a visible character, so a text
     is cut there, each different word is encoded once and its ids are reused. White space of any
     kind after a space may join it in one token; a text with such a place goes to the library
-    whole. Special-token strings in a text count as ordinary text.
+    whole, and so does a text that spells out a special token.
     """
 
     def __init__(self, path: str):
@@ -30,9 +32,10 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         ids = self._tokenizer.get_vocab()
-        self._opens_word = np.zeros(max(ids.values()) + 1, dtype=bool)
+        self.vocabulary = max(ids.values()) + 1
+        self._opens_word = np.zeros(self.vocabulary, dtype=bool)
         self._opens_word[[i for token, i in ids.items() if token.startswith(SPACE)]] = True
         self._inner: dict[str, bytes] = {}  # words after a space
 
@@ -58,6 +61,9 @@ class TokenEncoder:
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Per text, its ids as little-endian unsigned 32-bit integers (null: none)."""
         for text in texts:
+            if text and any(token in text for token in self._special):
+                yield self._library([text])[0]
+                continue
             first, *rest = (text or "").split(" ")
             words = set(rest)
             new = words.difference(self._inner)
@@ -73,7 +79,8 @@ _ENCODERS: dict[str, TokenEncoder] = {}
 
 
 def encoder(path: str) -> TokenEncoder:
-    """The encoder of ``path`` in this Python worker, loaded once."""
+    """The encoder of ``path`` in this Python worker, kept for the tasks that follow."""
+    take_over("tokens", _ENCODERS.clear)
     if path not in _ENCODERS:
         _ENCODERS[path] = TokenEncoder(path)
     return _ENCODERS[path]

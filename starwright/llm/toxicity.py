@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped
+from starwright.llm.worker_memory import take_over
 
 # Offsets of the second and third letter, with the weight of such a subsequence.
 SHAPES = [(1, 2, 1.0), (1, 3, 0.7), (2, 3, 0.7), (2, 4, 0.49)]
@@ -127,6 +128,7 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each whole text is toxic; null counts as empty."""
+        take_over("toxicity")
         found = []
         for group in grouped(texts, _CHARS):
             rows, owner = self.landmarks.sentences(group)

@@ -50,6 +50,34 @@ def test_leaks_and_paraphrases_are_found(spark, documents, prose):
         assert abs(_plain_common(own, place) / len(own) - r["coverage"]) < 1e-9
 
 
+def test_widely_copied_items_are_found_in_every_copy(spark, documents, prose):
+    # Most documents are copies of one item or hold it between other words; the others are unlike it.
+    item, short = prose(1, 20), "one two three"
+    rows = {i: item for i in range(60)} | {i: prose(i, 40) for i in range(100, 140)}
+    rows |= {i: f"{prose(i, 9)} {prose(2, 12)} {item} {prose(3, 12)} {prose(i, 9)}" for i in range(200, 230)}
+    rows |= {i: f"{short} {prose(i, 2)}" for i in range(300, 500)}
+    benchmark = spark.createDataFrame([(1, item), (2, prose(2, 12)), (3, prose(3, 12)), (4, short)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(rows), benchmark).collect()}
+    assert found == ({(i, 1) for i in (*range(60), *range(200, 230))} | {(i, k) for i in range(200, 230) for k in (2, 3)}
+                     | {(i, 4) for i in range(300, 500)})
+
+
+def test_recall_against_aligning_every_pair(spark, documents, prose):
+    # Made-up passages reworded to different degrees: words changed, left out and put in.
+    items, rows, expected = {i: prose(5000 + i, 12 + i % 30) for i in range(60)}, {}, set()
+    for i in range(400):
+        r, k = random.Random(i), i % 60
+        words = [w for w in items[k].split() if r.random() > i % 5 / 20]
+        words = [x for w in words for x in ([w, f"new{r.randrange(999)}"] if r.random() < i % 4 / 15 else [w])]
+        rows[i] = f"{prose(i, r.randrange(60))} {' '.join(words)} {prose(i + 999, r.randrange(60))}"
+        own = items[k].split()
+        if _plain_common(own, rows[i].split()) >= decontamination.COVERAGE * len(own):
+            expected.add((i, k))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(documents(rows), benchmark).collect()}
+    assert len(expected) > 200 and len(found & expected) >= 0.98 * len(expected)
+
+
 def test_all_documents_shape_the_latent_space(spark, documents, prose, monkeypatch):
     monkeypatch.setattr(decontamination, "RANK", 4)  # fewer directions than the items need
     # Twice the same documents double the whole matrix, so its directions stay.

@@ -33,6 +33,8 @@ LEAST_TEXTS = 4
 THRESHOLD = 0.3
 MOST_LETTERS = 100
 _CHARS = 100_000
+# Sentences whose margins are computed at once, which bounds the memory of the fit.
+_ROWS_PER_STEP = 20_000
 
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -194,18 +196,23 @@ def fit_texts(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -
     gram[owner] = own
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     root = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
-    rows, owners, start = [], [], 0
+    rows, owners, start = np.zeros((0, len(marks.words)), dtype=np.float32), [], 0
     for group in grouped(texts, _CHARS):
         some, where = marks.sentences(group)
-        rows.append(some.astype(np.float32))
+        rows.resize((len(rows) + len(some), len(marks.words)), refcheck=False)  # grows in place
+        rows[len(rows) - len(some):] = some
         owners.append(where + start)
         start += len(group)
-    rows, owners = np.concatenate(rows), np.concatenate(owners)
+    owners = np.concatenate(owners)
+
+    def margins_of(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([rows[i:i + _ROWS_PER_STEP] @ weights for i in range(0, max(1, len(rows)), _ROWS_PER_STEP)])
+
     weights, bias = np.ones(len(marks.words)), 0.0
     y = np.where(toxic, 1.0, -1.0)
     cost = np.where(toxic, len(toxic) / max(1, toxic.sum()), len(toxic) / max(1, (~toxic).sum())) / 2
     for _ in range(FIT_ROUNDS):
-        margins = rows @ weights
+        margins = margins_of(weights)
         order = np.lexsort((margins, owners))
         last = order[np.flatnonzero(np.diff(owners[order], append=-1))]
         worst = np.zeros((len(texts), rows.shape[1]))
@@ -213,7 +220,7 @@ def fit_texts(texts: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -
         w = _linear_machine(worst @ root, y, cost)
         weights, bias = root @ w[:-1], float(w[-1])
     top = np.full(len(texts), bias)
-    np.maximum.at(top, owners, rows @ weights + bias)
+    np.maximum.at(top, owners, margins_of(weights) + bias)
     curve = np.array([1.0, 0.0])
     x = np.column_stack([top, np.ones(len(top))])
     for _ in range(50):

@@ -35,7 +35,7 @@ class Warehouse:
     """One reader's or load's view of the warehouse: it keeps the table versions that it began with."""
 
     def __init__(self, spark: SparkSession, sources_dir: str, root: str | None = None,
-                 as_of: datetime = DEFAULT_AS_OF, sources: Sources | None = None):
+                 as_of: datetime = DEFAULT_AS_OF, sources: Sources | dict[str, DataFrame] | None = None):
         self.spark = spark
         self.sources_dir = sources_dir
         self.sources = sources or Sources(spark, sources_dir)
@@ -120,12 +120,16 @@ class Warehouse:
             return dict(zip(names, pool.map(self.table, names)))
 
     def rebuild(self, names) -> None:
-        """Build the named tables from the sources as they are now, dimensions before facts."""
-        self.sources = Sources(self.spark, self.sources_dir)
+        """Build the named tables from the sources, dimensions before facts."""
         for group in ([n for n in names if n.startswith("dim_")], [n for n in names if not n.startswith("dim_")]):
             with ThreadPoolExecutor(max_workers=4) as pool:
                 list(pool.map(lambda name: self.table(name, fresh=True), group))
 
+    def publish_load(self, names) -> None:
+        """Build the named tables anew and show them to readers all at once; a stop leaves the earlier ones in force."""
+        with self.together():
+            self.rebuild(names)
+
     def quarantine(self, name: str) -> DataFrame:
         self.table(name)
         return self.stored(f"quarantine/{name}")
@@ -197,10 +201,10 @@ class Warehouse:
         return retail.fact_inventory(self.src("stock_readings"), self.calendar,
                                      self.table("dim_product"), self.as_of)
 
-    def shipments(self, unique: bool, require_known: bool = True) -> DataFrame:
-        """The shipment fact, not stored; see :func:`retail.fact_shipments`."""
+    def shipments(self, unique: bool, require_known: bool = True, orders: DataFrame | None = None) -> DataFrame:
+        """The shipment fact, not stored, of all or of the given orders; see :func:`retail.fact_shipments`."""
         return retail.fact_shipments(
-            self.src("shipment_orders"), self.src("shipment_details"), self.src("invoices"),
+            self.src("shipment_orders") if orders is None else orders, self.src("shipment_details"), self.src("invoices"),
             self.src("invoice_lines"), self.src("routes"), self.calendar,
             self.table("dim_product"), self.table("dim_customer"), self.table("dim_carrier"),
             self.table("dim_location"), self.as_of, unique=unique, require_known=require_known)

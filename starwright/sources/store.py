@@ -52,6 +52,10 @@ class TableStore:
         """The tables in force now, by name."""
         return self._newest()[1]
 
+    def version(self) -> int:
+        """The number of publications so far."""
+        return self._newest()[0]
+
     def publish(self, changes: dict[str, Entry]) -> int:
         """Put all of ``changes`` in force at once, beside the tables they don't name; returns the number."""
         jvm, fs, folder = self._files()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.config import DEFAULT_AS_OF
-from starwright.functions.dates import date_of_key
+from starwright.functions.dates import date_key, date_of_key
 from starwright.functions.text import ci_equal
 from starwright.operators.joins import bounded_broadcast, map_distinct
 from starwright.operators.reports import cube_report, hierarchy_rollup, rank_few, top_k
@@ -282,9 +282,18 @@ def shipments_by_region(spark: SparkSession, sources_dir: str, as_of: datetime =
 
 
 def inventory_stock_value(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Closing stock per day and category, valued at the product's list price."""
+    """Closing stock per day and category, valued at the product's list price.
+
+    A product keeps its last closing stock on days without a reading, up to the last day with any reading.
+    """
     wh = warehouse_for(spark, sources_dir, as_of)
-    snap = inventory_daily_snapshot(spark, sources_dir, as_of)
+    read = inventory_daily_snapshot(spark, sources_dir, as_of).select(
+        "product_id", "closing_quantity", date_of_key(F.col("date_key")).alias("day"))
+    last = F.lit(read.agg(F.max("day")).first()[0]).cast("date")
+    following = F.lead("day").over(Window.partitionBy("product_id").orderBy("day"))  # one row a day at most
+    snap = (read.withColumn("until", F.coalesce(F.date_sub(following, 1), last))
+            .select("product_id", "closing_quantity", F.explode(F.sequence("day", "until")).alias("day"))
+            .withColumn("date_key", date_key("day")))
     prices = wh.table("dim_product").select("product_id", "category", "price")
     j = snap.join(prices, "product_id")
     return (j.groupBy("date_key", "category")

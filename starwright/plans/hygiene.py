@@ -67,8 +67,8 @@ def orphan_report(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAU
     wh = warehouse_for(spark, sources_dir, as_of)
     out = None
     for table, key, target in ORPHAN_KEYS:
-        rows = wh.src(table).select("id", key).distinct()
-        bad = integrity.orphans(rows, key, wh.src(target), "id")
+        # Repeated rows are removed among the few orphans, not in the whole table.
+        bad = integrity.orphans(wh.src(table).select("id", key), key, wh.src(target), "id").distinct()
         part = bad.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
                           F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("value"),
                           F.lit(target).alias("target_table"),

@@ -1,81 +1,25 @@
-"""Catalog of the warehouse jobs by name: each takes (spark, sources_dir) and returns a DataFrame."""
+"""The warehouse jobs by name: every public function of the job modules that takes ``(spark, sources_dir)``."""
 
 from __future__ import annotations
 
-from starwright.plans import analysis, catalog, checks, history, hygiene, loads, pipeline
+import inspect
+
+from starwright.plans import (
+    analysis,
+    baskets,
+    catalog,
+    checks,
+    customers,
+    history,
+    hygiene,
+    loads,
+    outcomes,
+    pipeline,
+)
 from starwright.streaming import loads as streams
 
-ALL = {
-    "load_dim_date": loads.load_dim_date,
-    "load_dim_ship_status": loads.load_dim_ship_status,
-    "load_dim_product": loads.load_dim_product,
-    "load_dim_customer": loads.load_dim_customer,
-    "load_dim_employee": loads.load_dim_employee,
-    "load_dim_supplier": loads.load_dim_supplier,
-    "load_dim_carrier": loads.load_dim_carrier,
-    "load_dim_location": loads.load_dim_location,
-    "load_fact_sales": loads.load_fact_sales,
-    "load_fact_inventory": loads.load_fact_inventory,
-    "load_fact_shipments": loads.load_fact_shipments,
-    "load_fact_shipments_unique": loads.load_fact_shipments_unique,
-    "shipping_cost": loads.shipping_cost,
-    "delivery_milestones": loads.delivery_milestones,
-    "top_products": analysis.top_products,
-    "top_customers": analysis.top_customers,
-    "employee_sales_ranking": analysis.employee_sales_ranking,
-    "sales_time_rollup": analysis.sales_time_rollup,
-    "sales_category_rollup": analysis.sales_category_rollup,
-    "sales_geo_rollup": analysis.sales_geo_rollup,
-    "sales_cube": analysis.sales_cube,
-    "monthly_category_revenue": analysis.monthly_category_revenue,
-    "holiday_sales_summary": analysis.holiday_sales_summary,
-    "inventory_daily_snapshot": analysis.inventory_daily_snapshot,
-    "carrier_monthly_cost": analysis.carrier_monthly_cost,
-    "carrier_on_time_rate": analysis.carrier_on_time_rate,
-    "late_shipments": analysis.late_shipments,
-    "shipments_by_status": analysis.shipments_by_status,
-    "table_row_counts": analysis.table_row_counts,
-    "table_samples": analysis.table_samples,
-    "duplicate_emails": hygiene.duplicate_emails,
-    "duplicate_product_names": hygiene.duplicate_product_names,
-    "duplicate_report": hygiene.duplicate_report,
-    "orphan_report": hygiene.orphan_report,
-    "purge_orphan_lines": hygiene.purge_orphan_lines,
-    "purge_orphan_shipments": hygiene.purge_orphan_shipments,
-    "deduplicate_lines": hygiene.deduplicate_lines,
-    "deduplicate_customers": hygiene.deduplicate_customers,
-    "constraint_violations": hygiene.constraint_violations,
-    "customer_duplicate_clusters": hygiene.customer_duplicate_clusters,
-    "check_foreign_keys": checks.check_foreign_keys,
-    "check_completeness": checks.check_completeness,
-    "check_ranges": checks.check_ranges,
-    "check_date_order": checks.check_date_order,
-    "check_uniqueness": checks.check_uniqueness,
-    "check_mean_bounds": checks.check_mean_bounds,
-    "check_distribution": checks.check_distribution,
-    "validation_suite": checks.validation_suite,
-    "validation_summary": checks.validation_summary,
-    "validation_errors": checks.validation_errors,
-    "validation_warnings": checks.validation_warnings,
-    "seed_load_control": history.seed_load_control,
-    "incremental_sales_load": history.incremental_sales_load,
-    "incremental_inventory_load": history.incremental_inventory_load,
-    "detect_product_changes": history.detect_product_changes,
-    "scd2_product_history": history.scd2_product_history,
-    "product_current_upsert": history.product_current_upsert,
-    "column_profile": catalog.column_profile,
-    "column_profile_approx": catalog.column_profile_approx,
-    "catalog_tables": catalog.catalog_tables,
-    "catalog_columns": catalog.catalog_columns,
-    "catalog_report": catalog.catalog_report,
-    "stream_sales_load": streams.stream_sales_load,
-    "stream_inventory_load": streams.stream_inventory_load,
-    "stream_product_history": streams.stream_product_history,
-    "ingest_sources": pipeline.ingest_sources,
-    "fill_missing": pipeline.fill_missing,
-    "cleanse_warehouse": pipeline.cleanse_warehouse,
-    "build_warehouse": pipeline.build_warehouse,
-    "shipments_by_region": analysis.shipments_by_region,
-    "inventory_stock_value": analysis.inventory_stock_value,
-    "product_price_changes": history.product_price_changes,
-}
+_MODULES = (loads, analysis, baskets, customers, hygiene, checks, outcomes, history, catalog, streams, pipeline)
+
+ALL = {name: job for module in _MODULES for name, job in vars(module).items()
+       if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+       and list(inspect.signature(job).parameters)[:2] == ["spark", "sources_dir"]}

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from starwright.operators.graph import connected_components
 from starwright.operators.reports import ordinal_rank, rank_few
-from starwright.plans import catalog, checks, history, hygiene, loads
+from starwright.plans import analysis, catalog, checks, history, hygiene, loads
 from starwright.plans.warehouse import warehouse_for
+from starwright.operators.catalog import column_profile
 from starwright.operators.incremental import delta_by_id
+from starwright.plans.model import MODEL_TABLES
 
 
 def union_find_clusters(rows):
@@ -133,3 +135,42 @@ def test_seeded_marks_resume_with_empty_increment(spark, sf001):
     wh = warehouse_for(spark, sf001)
     assert marks["fact_sales"]["last_id"] == wh.table("fact_sales").agg(F.max("source_line_id")).first()[0]
     assert delta_by_id(wh.src("invoice_lines"), "id", marks["fact_sales"]["last_id"]).count() == 0
+
+
+def test_stock_value_carries_readings_forward(spark, sf0001):
+    wh = warehouse_for(spark, sf0001)
+    prices = {r["product_id"]: (r["category"], r["price"]) for r in wh.table("dim_product").collect()}
+    readings = {(r["date_key"], r["product_id"]): r["closing_quantity"]
+                for r in analysis.inventory_daily_snapshot(spark, sf0001).collect()}
+    days = [r[0] for r in wh.table("dim_date").select("date_key").orderBy("date_key").collect()]
+    stock, expected = {}, {}
+    for day in [d for d in days if d <= max(d for d, _ in readings)]:
+        stock |= {p: q for (d, p), q in readings.items() if d == day}
+        for p, q in stock.items():
+            category, price = prices[p]
+            n, units, value = expected.get((day, category), (0, 0, 0))
+            expected[day, category] = n + 1, units + q, value + q * price
+    found = analysis.inventory_stock_value(spark, sf0001).collect()
+    assert {(r["date_key"], r["category"]): (r["products"], r["units"], r["stock_value"]) for r in found} == expected
+
+
+def test_null_share_is_rounded_once(spark):
+    rows = spark.range(20_001).select(F.when(F.col("id") > 0, F.col("id")).alias("a"), F.when(F.col("id") > 1, 1).alias("b"))
+    found = {r["column_name"]: str(r["null_pct"]) for r in column_profile({"t": rows}).collect()}
+    assert found == {"a": "0.00", "b": "0.01"}
+    assert {r["null_pct"] for r in column_profile({"t": rows.limit(0)}).collect()} == {None}
+
+
+def test_catalogs_tell_keys_references_and_rows(spark, sf0001):
+    wh = warehouse_for(spark, sf0001)
+    tables = {r["table_name"]: r for r in catalog.catalog_tables(spark, sf0001).collect()}
+    assert tables.keys() == set(MODEL_TABLES)
+    assert all(r["row_count"] == wh.table(t).count() and r["size_kb"] > 0 for t, r in tables.items())
+    columns = {(r["table_name"], r["column_name"]): r for r in catalog.catalog_columns(spark, sf0001).collect()}
+    assert columns.keys() == {(t, c) for t in MODEL_TABLES for c in wh.table(t).columns}
+    key, reference = columns["fact_sales", "sales_fact_id"], columns["fact_sales", "product_id"]
+    assert (key["is_pk"], key["is_fk"], key["distinct_count"]) == (True, False, wh.table("fact_sales").count())
+    assert (reference["is_pk"], reference["ref_table"], reference["ref_column"]) == (False, "dim_product", "product_id")
+    report = catalog.catalog_report(spark, sf0001).collect()
+    first = sorted(k for k in columns if k[0].startswith("fact_"))[:10]
+    assert [(r["table_name"], r["column_name"]) for r in report] == first

@@ -1,4 +1,4 @@
-"""Customer jobs: one record per person, and who comes back after a first purchase."""
+"""Customer jobs: one record per person, who comes back after a first purchase, and whom to address."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.config import DEFAULT_AS_OF
+from starwright.functions.dates import date_of_key
 from starwright.functions.keys import prefixed_key
 from starwright.operators.joins import bounded_broadcast
+from starwright.operators.reports import ordinal_rank
 from starwright.plans import rules as R
 from starwright.plans.hygiene import customer_duplicate_clusters
 from starwright.plans.warehouse import warehouse_for
@@ -67,3 +69,31 @@ def customer_retention(spark: SparkSession, sources_dir: str, as_of: datetime =
     return counted.withColumn("cohort_size", size).select(
         F.expr("cohort div 12").cast("int").alias("cohort_year"), (F.col("cohort") % 12 + 1).alias("cohort_month"),
         "months_since", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def score_by_rank(rows: DataFrame, measure: str, key: str, total: int, scores: int = 5) -> Column:
+    """A score of 1 for the lowest values of ``measure`` up to ``scores`` for the highest; equal values score alike.
+
+    A row scores one more for each ``1 / scores`` of the ``total`` rows that lie below it. The few values at those
+    marks decide, so only they leave the range sort. ``key`` tells rows with equal values apart.
+    """
+    marks = [-(-total * part // scores) for part in range(1, scores)]  # rounded up
+    ranked = ordinal_rank(rows.select(measure, key), [F.col(measure), F.col(key)])
+    limits = {r["rank"]: r[measure] for r in ranked.filter(F.col("rank").isin(marks)).collect()}
+    above = [(F.col(measure) > F.lit(limits[mark])).cast("int") for mark in marks if mark in limits]
+    return sum(above, F.lit(1)).cast("int")
+
+
+def customer_value_scores(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
+    wh = warehouse_for(spark, sources_dir, as_of)
+    # An invoice has one customer, so its lines combine before its customer's do: no distinct count of a busy customer.
+    invoices = (wh.table("fact_sales").groupBy("customer_id", "source_sale_id")
+                .agg(F.max("date_key").alias("date_key"), F.sum("total").alias("total")))
+    bought = wh.store("customer_value", invoices.groupBy("customer_id").agg(
+        F.max("date_key").alias("latest"), F.count("*").alias("invoices"), F.sum("total").cast("decimal(28,2)").alias("spend")))
+    known = bought.agg(F.count("*").alias("customers"), F.max("latest").alias("last")).first()
+    recency, frequency, monetary = (score_by_rank(bought, m, "customer_id", known["customers"]) for m in ("latest", "invoices", "spend"))
+    return bought.select(
+        "customer_id", F.datediff(date_of_key(F.lit(known["last"])), date_of_key(F.col("latest"))).alias("days_since"),
+        "invoices", "spend", recency.alias("recency"), frequency.alias("frequency"), monetary.alias("monetary"))

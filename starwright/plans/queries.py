@@ -10,6 +10,7 @@ from starwright.plans import (
     catalog,
     checks,
     customers,
+    demand,
     history,
     hygiene,
     loads,
@@ -18,7 +19,7 @@ from starwright.plans import (
 )
 from starwright.streaming import loads as streams
 
-_MODULES = (loads, analysis, baskets, customers, hygiene, checks, outcomes, history, catalog, streams, pipeline)
+_MODULES = (loads, analysis, baskets, customers, demand, hygiene, checks, outcomes, history, catalog, streams, pipeline)
 
 ALL = {name: job for module in _MODULES for name, job in vars(module).items()
        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")

@@ -1,9 +1,13 @@
-"""License notices in documents, by an index of telling words and banded alignment.
+"""License notices in documents, by winnowed fingerprints and banded alignment.
 
-A text that holds enough of a template must hold its marked words or, where none are marked, at
-least one of any few of its words. An inverted index from such words to the templates therefore
-leads to every place. A word alignment in a narrow band around the common word then tells how
-much of the template is there.
+A fingerprint is the hash of a few words side by side. Winnowing keeps the smallest one of every few
+neighbours, in templates and texts alike, so a run of words that both have leaves a fingerprint that both
+have. An inverted index leads from it to the templates. A word alignment in a narrow band around it then
+tells how much of the template is there.
+
+How long a run must be shared depends on the template: its marked words stand side by side, and of a template
+without marks, the words that may be missing and the further words cut the rest into so many runs at most.
+Fingerprints and windows are as long as that run allows.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame
 from starwright.llm.license_notices import NOTICES as NOTICES
 from starwright.llm.license_notices import TEMPLATES
 from starwright.llm.storage import bound_batches
-from starwright.llm.words import grouped, span_hashes, word_spans
+from starwright.llm.words import grouped, shingles, span_hashes, word_spans
 
 BAND = 8
 COVERAGE = 0.8
@@ -37,12 +41,37 @@ class Template(NamedTuple):
     band: int
 
 
-def indexed(templates: Mapping[str, str], coverage: float) -> tuple[list[Template], dict[int, list[tuple[int, int]]]]:
-    """All wordings, and an index from word hashes to wordings and places in them.
+def lengths(run: int) -> tuple[int, int]:
+    """Words of a fingerprint and fingerprints of a window, so that every shared run of ``run`` words leaves one."""
+    size = min(3, run // 2 + 1)
+    return size, min(run, 5) - size + 1
+
+
+def winnowed(prints: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest of every ``window`` neighbouring fingerprints."""
+    count = len(prints) - window + 1
+    if count <= 0:
+        return np.zeros(0, dtype=np.int64)
+    least = np.min([prints[k:k + count] for k in range(window)], axis=0)
+    kept = np.zeros(len(prints), dtype=bool)
+    for k in range(window):
+        kept[k:k + count] |= prints[k:k + count] == least
+    return np.flatnonzero(kept)
+
+
+def _fingerprints(words: list[int], start: int, stop: int, run: int) -> list[tuple[tuple[int, int], int, int]]:
+    """Winnowed fingerprints of ``words[start:stop]``: their lengths, hash and place."""
+    size, window = lengths(run)
+    prints = shingles(np.array(words[start:stop], dtype=np.uint64), size)
+    return [((size, window), int(prints[i]), start + i) for i in winnowed(prints, window).tolist()]
+
+
+def indexed(templates: Mapping[str, str], coverage: float) -> tuple[list[Template], dict[tuple[int, int], dict[int, list[tuple[int, int]]]]]:
+    """All wordings, and by fingerprint lengths an index from fingerprints to wordings and places in them.
 
-    Every text that matches a wording has one of its indexed words, matched at that place.
+    Every text that matches a wording, with up to ``BAND`` further words, has one of its fingerprints.
     """
-    found, marked, spelled = [], [], []
+    found, prints = [], []
     for name, wordings in templates.items():
         for wording in wordings.split("|"):
             data, starts, ends, first = word_spans(re.split(r"[\[\]]", wording))
@@ -51,16 +80,23 @@ def indexed(templates: Mapping[str, str], coverage: float) -> tuple[list[Templat
             words = span_hashes(data, starts, ends).tolist()
             runs = [range(a, b) for a, b in zip(first[1:-1:2].tolist(), first[2::2].tolist(), strict=True) if a < b]
             needed = max(1, ceil(coverage * len(words) - 1e-9))
-            found.append(Template(name, words, [words[r.start:r.stop] for r in runs], needed, max(BAND, len(words) - needed)))
-            marked.append([i for r in runs for i in r])
-            spelled.append([data[a:b].tobytes() for a, b in zip(starts, ends, strict=True)])
-    uses = Counter(w for t in found for w in set(t.words))
-    index: dict[int, list[tuple[int, int]]] = {}
-    for number, (t, own, text) in enumerate(zip(found, marked, spelled, strict=True)):
-        # Rare words first: they lead to few places in vain. A marked word is always there.
-        places = sorted(own or range(len(t.words)), key=lambda i: (text[i].isdigit(), len(text[i]) < 3, uses[t.words[i]], -len(text[i])))
-        for i in places[:1 if own else len(t.words) - t.needed + 1]:
-            index.setdefault(t.words[i], []).append((number, i))
+            missing = len(words) - needed
+            found.append(Template(name, words, [words[r.start:r.stop] for r in runs], needed, max(BAND, missing)))
+            if runs:  # all of them are in a matching text
+                prints.append([p for r in runs for p in _fingerprints(words, r.start, r.stop, len(r))])
+            else:
+                prints.append(_fingerprints(words, 0, len(words), ceil(needed / (missing + BAND + 1))))
+    uses = Counter(key for own in prints for key in {p[:2] for p in own})
+    index: dict[tuple[int, int], dict[int, list[tuple[int, int]]]] = {}
+    for number, (t, own) in enumerate(zip(found, prints, strict=True)):
+        # Long and rare ones first: they lead to few places in vain. One of a marked run is enough. Of single
+        # words, one more than may be missing is.
+        own.sort(key=lambda p: (-p[0][0], uses[p[:2]]))
+        enough = 1 if t.runs else len(t.words) - t.needed + 1 if own[0][0] == (1, 1) else len(own)
+        for kind, value in dict.fromkeys(p[:2] for p in own[:enough]):
+            # Wherever the wording has these words: a text may have lost them at one place and kept them at another.
+            places = np.flatnonzero(shingles(np.array(t.words, dtype=np.uint64), kind[0]) == np.uint64(value)).tolist()
+            index.setdefault(kind, {}).setdefault(value, []).extend((number, place) for place in places)
     return found, index
 
 
@@ -93,19 +129,22 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, cov
     """
     bound_batches(docs.sparkSession)
     wordings, index = indexed(templates, coverage)
-    known = np.array(sorted(index), dtype=np.uint64)
+    known = {kind: np.array(sorted(own), dtype=np.uint64) for kind, own in index.items()}
     different = [set(t.words) for t in wordings]
 
     def places(texts: list[str]) -> Iterator[tuple]:
         data, starts, ends, first = word_spans(texts)
         words = span_hashes(data, starts, ends)
-        if not len(known) or not len(words):
-            return
-        hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
-        owners = np.searchsorted(first, hits, side="right") - 1
+        candidates = []
+        for (size, window), own in known.items():
+            prints = shingles(words, size)
+            kept = winnowed(prints, window)
+            hits = kept[own[np.minimum(np.searchsorted(own, prints[kept]), len(own) - 1)] == prints[kept]]
+            owners = np.searchsorted(first, hits, side="right") - 1
+            candidates += zip(hits.tolist(), owners.tolist(), [index[size, window][p] for p in prints[hits].tolist()], strict=True)
         found: list[tuple] = []
-        for place, text in zip(hits.tolist(), owners.tolist(), strict=True):
-            for number, offset in index[int(words[place])]:
+        for place, text, leads in candidates:
+            for number, offset in leads:
                 t = wordings[number]
                 low = max(int(first[text]), place - offset - t.band)
                 high = min(int(first[text + 1]), place - offset + len(t.words) + t.band)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+
 from starwright.llm import license_scan
+from starwright.llm.words import word_hashes
 
 
 def test_notices_are_found_with_their_places(documents, prose):
@@ -73,3 +78,48 @@ def test_alignment_stays_in_the_band():
     assert license_scan.reach([1, 2, 3], [9, 9, 9, 1, 2, 3], 2) == (0, 0)
     assert license_scan.reach([1] * 20, [1], 8) == (1, 1)
     assert license_scan.reach([1], [], 8) == license_scan.reach([], [1], 8) == (0, 0)
+
+
+def aligned_everywhere(words, t):
+    """Most words of a wording that match around any word that it shares with the text."""
+    best = 0
+    for at, word in enumerate(words):
+        for offset in (i for i, own in enumerate(t.words) if own == word):
+            left, back = license_scan.reach(t.words[:offset][::-1], words[:at][::-1], t.band)
+            right, ahead = license_scan.reach(t.words[offset + 1:], words[at + 1:], t.band)
+            if all(license_scan.holds(words[at - back:at + ahead + 1], run) for run in t.runs):
+                best = max(best, left + 1 + right)
+    return best
+
+
+def test_finds_what_aligning_every_template_with_every_text_finds(documents, prose):
+    draw, texts = random.Random(5), {}
+    for i in range(150):  # made-up damage to the notices: words lost, replaced and added
+        words = draw.choice(list(license_scan.NOTICES.values())).split("|")[0].replace("[", "").replace("]", "").split()
+        for _ in range(draw.randrange(1 + len(words) // 3)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randrange(2)] = draw.choice([[], ["extra"]])
+            words = words or ["extra"]
+        texts[i] = f"{prose(i, 8)} {' '.join(words)} {prose(i + 500, 8)}"
+    wordings, _ = license_scan.indexed(license_scan.NOTICES, license_scan.COVERAGE)
+    expected = set()
+    for i, text in texts.items():
+        counts = [aligned_everywhere(word_hashes([text])[0].tolist(), t) for t in wordings]
+        if any(n >= t.needed for n, t in zip(counts, wordings, strict=True)):
+            expected.add(i)
+    found = {r["doc_id"] for r in license_scan.scan_licenses(documents(texts), license_scan.NOTICES).collect()}
+    assert found == expected and 30 < len(found) < 150
+
+
+def test_every_shared_run_leaves_a_fingerprint():
+    draw = np.random.default_rng(3)
+    for run in range(1, 9):
+        size, window = license_scan.lengths(run)
+        for _ in range(50):
+            shared = draw.integers(0, 5, run).tolist()
+            kept = []
+            for _ in range(2):
+                words = np.array([*draw.integers(9, 99, 6), *shared, *draw.integers(9, 99, 6)], dtype=np.uint64)
+                prints = license_scan.shingles(words, size)
+                kept.append({(int(prints[i]), int(i)) for i in license_scan.winnowed(prints, window)})
+            assert any(6 <= i <= 6 + run - size for _, i in kept[0] & kept[1])

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import bound_batches, partitions
+from starwright.llm.storage import bound_batches, group_count
 from starwright.llm.words import grouped, mixed, span_hashes
 
 WINDOW = 7
@@ -145,7 +145,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(_LOWEST)).alias("key"), "text")
-    runs = 2 * partitions(docs.sparkSession)
+    runs = group_count(docs)
     cuts = keyed.select(F.percentile_approx("key", [(i + 1) / runs for i in range(runs)], 100 * runs)).first()[0]
     cuts = np.unique(np.array(cuts or [], dtype=np.int64))
 

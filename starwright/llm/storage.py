@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.config import ensure_checkpoint_dir
 
 
+# A Python worker holds one group of whole texts at a time, of about so many bytes.
+GROUP_BYTES = 32 << 20
+
 _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -42,3 +47,9 @@ def python_path(uri: str) -> str:
 def partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which grows with the data on a well-configured cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def group_count(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> int:
+    """Into how many groups to deal ``docs(text)``: two a shuffle partition, more where they would outgrow ``group_bytes``."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(2 * partitions(docs.sparkSession), ceil(total / group_bytes))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.storage import bound_batches, partitions
+from starwright.llm.storage import bound_batches, group_count
 from starwright.llm.suffix_array import repeats_previous, suffix_array
 from starwright.llm.words import grouped, span_hashes
 from starwright.llm.worker_memory import take_over
@@ -268,9 +268,11 @@ def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = (), as_text
     are ignored; an empty table gives an empty result.
     """
     bound_batches(docs.sparkSession)
-    width = 2 * partitions(docs.sparkSession)
+    width = group_count(docs)
+    carried = {f"carried_{i}": c for i, c in enumerate(carry)}  # their own names may be in use here
     # The lowest number stands for null; all three uses of this frame share one exchange.
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text", *carry).withColumn(
+    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text",
+                        *[F.col(c).alias(name) for name, c in carried.items()]).withColumn(
         "bucket", F.expr(f"CAST(pmod(xxhash64(doc_id), {width}) AS int)"))
     anchors = texts.groupBy("bucket").applyInPandas(
         _anchors(width), "bucket int, shard int, anchors binary, several binary")
@@ -279,6 +281,7 @@ def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = (), as_text
         _surroundings(width), "bucket int, shard int, pieces binary, docs binary, sizes binary, steps binary, text binary")
     marks = pieces.groupBy("shard").applyInPandas(_first_documents, "bucket int, runs binary")
     removed = texts.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInPandas(
-        _removal(as_text), "".join(f"{c} string, " for c in carry) + "doc_id bigint, n_bytes bigint, n_removed bigint, "
+        _removal(as_text), "".join(f"{name} string, " for name in carried) + "doc_id bigint, n_bytes bigint, n_removed bigint, "
                            f"n_spans bigint, kept_sha256 string, kept {'string' if as_text else 'binary'}")
-    return removed.withColumn("doc_id", F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)"))
+    return removed.select(F.expr(f"nullif(doc_id, {-(1 << 63) + 1} - 1)").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+                          "kept_sha256", "kept", *[F.col(name).alias(c) for name, c in carried.items()])

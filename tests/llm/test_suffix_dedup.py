@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
-from starwright.llm import suffix_dedup
+from pyspark.sql import functions as F
+
+from starwright.llm import storage, suffix_dedup
 
 LENGTH = suffix_dedup.LENGTH
 
@@ -53,3 +55,16 @@ def test_odd_tables(documents):
     assert suffix_dedup.remove_repeated_passages(documents([])).count() == 0
     rows = [(2, "short"), (1, None)]
     assert _found(suffix_dedup.remove_repeated_passages(documents(rows))) == _expected(rows)
+
+
+def test_carried_columns_keep_their_names_and_values(documents):
+    docs = documents({1: "one", 2: "two"}).withColumns({"bucket": F.col("text"), "shard": F.upper("text")})
+    found = suffix_dedup.remove_repeated_passages(docs, carry=["bucket", "shard"]).collect()
+    assert {(r["doc_id"], r["bucket"], r["shard"]) for r in found} == {(1, "one", "ONE"), (2, "two", "TWO")}
+
+
+def test_groups_grow_in_number_not_in_size(documents):
+    docs = documents({i: "é" * 500 for i in range(100)} | {100: None})
+    least = 2 * storage.partitions(docs.sparkSession)
+    assert storage.group_count(docs) == storage.group_count(docs.limit(0)) == least
+    assert storage.group_count(docs, 1_000) == 100

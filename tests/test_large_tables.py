@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starwright.operators.catalog import distinct_count
 from starwright.plans.warehouse import warehouse_for
 
 
@@ -28,3 +29,9 @@ def test_rows_of_a_shipment_line_have_neighbouring_unique_ids(spark, sf0001):
     found = fact.agg(F.count_distinct("shipment_fact_id"), F.count_distinct(F.shiftright("shipment_fact_id", 6)),
                      F.min("shipment_fact_id")).first()
     assert found[0] == rows and found[1] * 5 < rows and found[2] > 0
+
+
+def test_distinct_counts_are_exact(spark):
+    ids = [-2**63, -65, -64, -1, 0, 63, 64, 64, 2**63 - 1, None]
+    df = spark.createDataFrame([(i, None if i is None else str(i % 3), None) for i in ids], "i bigint, s string, n int")
+    assert [distinct_count(df, c).first()[0] for c in ("i", "s", "n")] == [8, 3, 0]

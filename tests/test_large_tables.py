@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starwright.operators.catalog import distinct_count
+from starwright.plans.checks import unknown_keys
 from starwright.plans.warehouse import warehouse_for
 
 
@@ -35,3 +36,9 @@ def test_distinct_counts_are_exact(spark):
     ids = [-2**63, -65, -64, -1, 0, 63, 64, 64, 2**63 - 1, None]
     df = spark.createDataFrame([(i, None if i is None else str(i % 3), None) for i in ids], "i bigint, s string, n int")
     assert [distinct_count(df, c).first()[0] for c in ("i", "s", "n")] == [8, 3, 0]
+
+
+def test_unknown_keys_count_each_fact_row_once(spark):
+    fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (None,)], "k bigint")
+    dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
+    assert {(r["k"], r["rows"]) for r in unknown_keys(fact, "k", dim).collect()} == {(7, 3), (None, 1)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starwright.operators.catalog import distinct_count
+from starwright.operators.integrity import one_per_key
 from starwright.plans.checks import unknown_keys
 from starwright.plans.warehouse import warehouse_for
 
@@ -42,3 +43,11 @@ def test_unknown_keys_count_each_fact_row_once(spark):
     fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (None,)], "k bigint")
     dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")
     assert {(r["k"], r["rows"]) for r in unknown_keys(fact, "k", dim).collect()} == {(7, 3), (None, 1)}
+
+
+def test_repeated_rows_are_compared_after_they_moved(spark):
+    rows = spark.range(100).select((F.col("id") % 60).alias("id"), F.lit("x").alias("v"))
+    unique = one_per_key(rows, "id")
+    assert unique.count() == 60
+    plan = _plan(unique)
+    assert "Exchange" in plan and "Aggregate" not in plan[plan.index("Exchange"):]

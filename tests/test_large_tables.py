@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starwright.operators.catalog import distinct_count
+from starwright.operators.catalog import column_facts
 from starwright.operators.integrity import one_per_key
 from starwright.plans.checks import unknown_keys
 from starwright.plans.warehouse import warehouse_for
@@ -36,7 +36,12 @@ def test_rows_of_a_shipment_line_have_neighbouring_unique_ids(spark, sf0001):
 def test_distinct_counts_are_exact(spark):
     ids = [-2**63, -65, -64, -1, 0, 63, 64, 64, 2**63 - 1, None]
     df = spark.createDataFrame([(i, None if i is None else str(i % 3), None) for i in ids], "i bigint, s string, n int")
-    assert [distinct_count(df, c).first()[0] for c in ("i", "s", "n")] == [8, 3, 0]
+    assert [column_facts(df, c).first()[0] for c in ("i", "s", "n")] == [8, 3, 0]
+
+
+def test_column_facts_count_values_and_keep_the_order_of_the_type(spark):
+    df = spark.createDataFrame([(9, "b"), (10, "a"), (10, None), (None, "b")], "i int, s string")
+    assert [tuple(column_facts(df, c).first()) for c in ("i", "s")] == [(2, 3, "9", "10"), (2, 3, "a", "b")]
 
 
 def test_unknown_keys_count_each_fact_row_once(spark):

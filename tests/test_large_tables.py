@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from starwright.operators import joins
 from starwright.operators.catalog import column_facts
 from starwright.operators.integrity import one_per_key
 from starwright.plans.checks import unknown_keys
@@ -44,6 +45,22 @@ def test_column_facts_count_values_and_keep_the_order_of_the_type(spark):
     assert [tuple(column_facts(df, c).first()) for c in ("i", "s")] == [(2, 3, "9", "10"), (2, 3, "a", "b")]
 
 
+def test_sale_lines_move_once(spark, sf0001):
+    kept, rejected = warehouse_for(spark, sf0001)._build_fact_sales()
+    moves = [x for x in _plan(kept).splitlines() if "Exchange hashpartitioning(invoice_id" in x]
+    assert len(moves) == 1 and "Exchange hashpartitioning(id" not in _plan(kept)
+
+
+def test_partitions_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    assert one_per_key(spark.range(1000), "id").rdd.getNumPartitions() == 100
+
+
+def test_rejected_rows_filter_the_scan(spark, sf0001):
+    _, rejected = warehouse_for(spark, sf0001)._build_fact_sales()
+    assert "isnull(quantity" in _plan(rejected)
+
+
 def test_unknown_keys_count_each_fact_row_once(spark):
     fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (None,)], "k bigint")
     dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")

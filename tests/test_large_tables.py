@@ -51,6 +51,12 @@ def test_sale_lines_move_once(spark, sf0001):
     assert len(moves) == 1 and "Exchange hashpartitioning(id" not in _plan(kept)
 
 
+def test_shipment_lines_move_once(spark, sf0001):
+    plan = _plan(warehouse_for(spark, sf0001)._build_fact_shipments())
+    assert plan.count("Exchange hashpartitioning(invoice_id") == 1
+    assert "Exchange hashpartitioning(id" not in plan
+
+
 def test_partitions_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     assert one_per_key(spark.range(1000), "id").rdd.getNumPartitions() == 100

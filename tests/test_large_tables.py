@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from starwright.operators import joins
 from starwright.operators.catalog import column_facts
 from starwright.operators.integrity import one_per_key
+from starwright.plans import retail
 from starwright.plans.checks import unknown_keys
+from starwright.plans.history import marks_from_load
 from starwright.plans.warehouse import warehouse_for
 
 
@@ -67,6 +69,12 @@ def test_rejected_rows_filter_the_scan(spark, sf0001):
     assert "isnull(quantity" in _plan(rejected)
 
 
+def test_marks_read_the_latest_reading_without_comparing_readings(spark, sf0001):
+    wh = warehouse_for(spark, sf0001)
+    latest, _ = retail.fact_inventory(wh.src("stock_readings"), wh.calendar, wh.table("dim_product"), wh.as_of, keep_reading_time=True)
+    assert marks_from_load(wh)["fact_inventory"]["last_loaded_at"] == latest.agg(F.max("updated_at")).first()[0]
+
+
 def test_unknown_keys_count_each_fact_row_once(spark):
     fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (None,)], "k bigint")
     dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")

@@ -11,16 +11,18 @@ def _month(ts: Column) -> Column:
 
 
 def join_version_in_force(events: DataFrame, versions: DataFrame, key: str, ts: str,
-                          valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+                          valid_from: str = "valid_from", valid_to: str = "valid_to",
+                          times: DataFrame | None = None) -> DataFrame:
     """Join every event to the one version of ``key`` with ``valid_from <= ts < valid_to``.
 
     A version without an end is open. Events before a key's first version get that one; events whose key has no
     version get none and drop out. ``versions`` must follow each other without gaps.
 
     Versions are laid out by calendar month and joined on key and month, so an event meets only the versions of
-    its own month, and a key with very many events is dealt over its months.
+    its own month, and a key with very many events is dealt over its months. ``times`` may be a table with a
+    column ``ts`` that holds all times of the events and is cheaper to read than ``events``.
     """
-    span = events.agg(F.min(_month(F.col(ts))).alias("low"), F.max(_month(F.col(ts))).alias("high")).first()
+    span = (events if times is None else times).agg(F.min(_month(F.col(ts))).alias("low"), F.max(_month(F.col(ts))).alias("high")).first()
     low, high = F.lit(span["low"] or 0), F.lit(span["high"] or 0)
     first = versions.groupBy(key).agg(F.min(valid_from).alias("__first"))
     since = F.when(F.col(valid_from) == F.col("__first"), low).otherwise(F.greatest(low, _month(F.col(valid_from))))

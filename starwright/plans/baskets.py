@@ -59,15 +59,15 @@ def products_bought_together(spark: SparkSession, sources_dir: str, as_of: datet
 def sales_by_product_version(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Sales of each product version while it was in force, against its list price."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    sold = wh.src("invoices").select(F.col("id").alias("source_sale_id"), "sold_at")
-    # Equal times of a product combine before the join.
-    sales = (wh.table("fact_sales").join(sold, "source_sale_id").groupBy("product_id", "sold_at")
-             .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue")))
+    sold = (wh.src("invoices").filter(wh.calendar.contains(F.col("sold_at")))
+            .select(F.col("id").alias("source_sale_id"), "sold_at"))
+    # Lines of a product seldom share their time, so they combine only once their version is known.
+    sales = wh.table("fact_sales").join(sold, "source_sale_id").select("product_id", "sold_at", "quantity", "total")
     versions = (product_history(wh.src("products"), wh.src("product_changes"), wh.as_of)
                 .select("product_id", "valid_from", "valid_to", "category", F.col("price").alias("list_price")))
     value = (F.col("units").cast("decimal(12,0)") * F.col("list_price")).cast("decimal(28,2)")
-    return (join_version_in_force(sales, versions, "product_id", "sold_at")
+    return (join_version_in_force(sales, versions, "product_id", "sold_at", times=sold)
             .groupBy("product_id", "valid_from", "category", "list_price")
-            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+            .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("total").cast("decimal(28,2)").alias("revenue"))
             .withColumn("list_value", value)
             .withColumn("realization", F.col("revenue").cast("double") / F.nullif(F.col("list_value").cast("double"), F.lit(0.0))))

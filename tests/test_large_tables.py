@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starwright.operators import joins
+from starwright.operators.asof import join_version_in_force
 from starwright.operators.catalog import column_facts
 from starwright.operators.integrity import one_per_key
 from starwright.plans import retail
@@ -75,6 +76,15 @@ def test_marks_read_the_latest_reading_without_comparing_readings(spark, sf0001)
     assert marks_from_load(wh)["fact_inventory"]["last_loaded_at"] == latest.agg(F.max("updated_at")).first()[0]
 
 
+def test_bounds_of_an_as_of_join_can_come_from_a_cheaper_table(spark):
+    events = spark.sql("SELECT 1 k, TIMESTAMP_NTZ'2020-03-05' ts UNION ALL SELECT 1, TIMESTAMP_NTZ'2020-05-01'")
+    times = spark.sql("SELECT explode(array(TIMESTAMP_NTZ'2020-01-01', TIMESTAMP_NTZ'2020-07-01')) ts")
+    versions = spark.sql("SELECT 1 k, TIMESTAMP_NTZ'2020-03-01' valid_from, TIMESTAMP_NTZ'2020-04-09' valid_to, 'a' v "
+                         "UNION ALL SELECT 1, TIMESTAMP_NTZ'2020-04-09', NULL, 'b'")
+    found = [sorted((str(r.ts), r.v) for r in join_version_in_force(events, versions, "k", "ts", times=t).collect()) for t in (None, times)]
+    assert found[0] == found[1] and [v for _, v in found[0]] == ["a", "b"]
+
+
 def test_unknown_keys_count_each_fact_row_once(spark):
     fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (7,), (None,)], "k bigint")
     dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k bigint")

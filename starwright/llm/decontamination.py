@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped, shingles, word_hashes
-from starwright.llm.worker_memory import take_over
+from starwright.llm.worker_memory import give_back, take_over
 
 # Windows are two neighbouring blocks, so an item of one block lies whole in one of them.
 BLOCK_WORDS = 16
@@ -251,6 +251,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = (f"doc_id bigint, item_id {dict(benchmark.dtypes)['item_id']}, coverage double, "
               "answer_found boolean, first_word bigint, last_word bigint")
     index = fit_index(docs, benchmark)
+    give_back()  # the session lives on long after the fit
     if index is None:
         return docs.sparkSession.createDataFrame([], schema)
     shared = docs.sparkSession.sparkContext.broadcast(index)  # as large as the benchmark's vocabulary

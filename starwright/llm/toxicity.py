@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.storage import bound_batches
 from starwright.llm.words import grouped
-from starwright.llm.worker_memory import take_over
+from starwright.llm.worker_memory import give_back, take_over
 
 # Offsets of the second and third letter, with the weight of such a subsequence.
 SHAPES = [(1, 2, 1.0), (1, 3, 0.7), (2, 3, 0.7), (2, 4, 0.49)]
@@ -249,7 +249,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_SAM
     found.sort(key=lambda r: (r["doc_id"], r["text"]))
     if not found:
         return ToxicityModel(Landmarks(["none"]), np.zeros(1), 0.0, 0.0, 0.0)
-    return fit_texts([r["text"] for r in found], np.array([r["toxic"] == 1 for r in found]))
+    texts, toxic = [r["text"] for r in found], np.array([r["toxic"] == 1 for r in found])
+    del found
+    model = fit_texts(texts, toxic)
+    del texts
+    give_back()  # the session lives on long after the fit
+    return model
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -1,4 +1,4 @@
-"""Memory of long-lived Python workers, which serve one operator after another."""
+"""Memory of long-lived Python processes, which serve one operator after another."""
 
 from __future__ import annotations
 
@@ -23,6 +23,11 @@ def take_over(operator: str, forget: Callable[[], None] | None = None) -> None:
             earlier()
     _in_use.clear()
     _in_use[operator] = forget
+    give_back()
+
+
+def give_back() -> None:
+    """Return memory that this process no longer uses to the system; freed pages otherwise stay with it."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it

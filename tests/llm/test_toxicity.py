@@ -46,3 +46,12 @@ def test_labels_are_learned_from_tables(spark, documents, prose):
     unlabelled = toxicity.fit_toxicity(docs, known.limit(0))
     assert documents([]).select(unlabelled.score("text")).count() == 0
     assert docs.select(unlabelled.score("text")).distinct().count() == 1
+
+
+def test_a_fit_gives_its_memory_back(spark, documents, prose, monkeypatch):
+    freed = []
+    monkeypatch.setattr(toxicity, "give_back", lambda: freed.append(True))
+    texts, labels = _texts(prose, range(60))
+    known = spark.createDataFrame([(i, int(x)) for i, x in enumerate(labels)], "doc_id bigint, toxic int")
+    toxicity.fit_toxicity(documents([*enumerate(texts)]), known)
+    assert freed == [True]

@@ -97,3 +97,17 @@ def test_repeated_rows_are_compared_after_they_moved(spark):
     assert unique.count() == 60
     plan = _plan(unique)
     assert "Exchange" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_rows_stay_in_place_when_their_dimension_is_large(spark):
+    fact = spark.createDataFrame([(1, "a"), (1, "b"), (7, "c"), (None, "d"), (2, "e")], "k bigint, v string")
+    dim = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "id bigint")
+    for limit in (1, 2_000_000):
+        kept = joins.keep_existing(fact, "k", dim, "id", limit)
+        assert sorted(r["v"] for r in kept.collect()) == ["a", "b", "e"]
+        assert "Exchange hashpartitioning(k" not in _plan(kept)
+
+
+def test_unknown_keys_may_be_many(spark):
+    fact, dim = spark.range(100).withColumnRenamed("id", "k"), spark.range(90, 120)
+    assert joins.keep_existing(fact, "k", dim, "id", 5).count() == 10

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starwright.config import DEFAULT_AS_OF
 from starwright.operators.asof import join_version_in_force
-from starwright.operators.joins import bounded_broadcast
+from starwright.operators.integrity import one_per_key
+from starwright.operators.joins import bounded_broadcast, known_row_count, task_count
 from starwright.plans.history import product_history
 from starwright.plans.warehouse import warehouse_for
 
@@ -21,13 +22,17 @@ def pair_counts(baskets: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
     """``product_a, product_b, invoices`` for every pair in distinct ``baskets(source_sale_id, product_id)``.
 
     The products of an invoice are paired inside one row. Those of a very large invoice are dealt into blocks
-    first, and each pair of blocks is a row of its own, so no task gathers all its pairs.
+    first, and each pair of blocks is a row of its own, so no task gathers all its pairs. The number of
+    tasks follows the rows, so the pairs that one of them counts stay few as the table grows.
     """
+    rows = known_row_count(baskets)
+    tasks = task_count(baskets.sparkSession, baskets.count() if rows is None else rows)
     large = (baskets.groupBy("source_sale_id").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
              .filter("blocks > 1").withColumnRenamed("source_sale_id", "large_id"))
     parts = (baskets.join(bounded_broadcast(large), F.col("source_sale_id") == F.col("large_id"), "left")
              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .groupBy("source_sale_id", "blocks", F.expr("CAST(pmod(xxhash64(product_id), blocks) AS int)").alias("part"))
+             .withColumn("part", F.expr("CAST(pmod(xxhash64(product_id), blocks) AS int)"))
+             .repartition(tasks, "source_sale_id", "blocks", "part").groupBy("source_sale_id", "blocks", "part")
              .agg(F.collect_list("product_id").alias("products")))
     own = parts.select("products", F.col("products").alias("others"), F.lit(True).alias("same"))
     split = parts.filter("blocks > 1")
@@ -44,7 +49,9 @@ def pair_counts(baskets: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
 def products_bought_together(spark: SparkSession, sources_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every pair of products that share an invoice, with support, confidences and lift."""
     wh = warehouse_for(spark, sources_dir, as_of)
-    baskets = wh.store("baskets", wh.table("fact_sales").select("source_sale_id", "product_id").distinct())
+    sales = wh.table("fact_sales")
+    baskets = wh.store("baskets", one_per_key(sales.select("source_sale_id", "product_id"), "product_id",
+                                              near="source_sale_id", rows=known_row_count(sales)))
     total = baskets.agg(F.count_distinct("source_sale_id")).first()[0]
     bought = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
     a, b = (bounded_broadcast(bought.select(F.col("product_id").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")))

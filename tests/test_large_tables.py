@@ -9,6 +9,7 @@ from starwright.operators.asof import join_version_in_force
 from starwright.operators.catalog import column_facts
 from starwright.operators.integrity import one_per_key
 from starwright.plans import retail
+from starwright.plans.baskets import pair_counts
 from starwright.plans.checks import unknown_keys
 from starwright.plans.history import marks_from_load
 from starwright.plans.warehouse import warehouse_for
@@ -111,3 +112,11 @@ def test_rows_stay_in_place_when_their_dimension_is_large(spark):
 def test_unknown_keys_may_be_many(spark):
     fact, dim = spark.range(100).withColumnRenamed("id", "k"), spark.range(90, 120)
     assert joins.keep_existing(fact, "k", dim, "id", 5).count() == 10
+
+
+def test_products_are_paired_in_partitions_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    baskets = spark.range(900).selectExpr("id div 3 AS source_sale_id", "id % 3 AS product_id")
+    pairs = pair_counts(baskets)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 1, 300), (0, 2, 300), (1, 2, 300)}
+    assert ", 90), REPARTITION_BY_NUM" in _plan(pairs)

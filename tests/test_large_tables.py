@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starwright.operators import joins
 from starwright.operators.asof import join_version_in_force
 from starwright.operators.catalog import column_facts
-from starwright.operators.integrity import one_per_key
+from starwright.operators.integrity import keep_known_or_missing, one_per_key
 from starwright.plans import retail
 from starwright.plans.baskets import pair_counts
 from starwright.plans.checks import unknown_keys
@@ -114,6 +114,16 @@ def test_unknown_keys_may_be_many(spark):
     assert joins.keep_existing(fact, "k", dim, "id", 5).count() == 10
 
 
+def test_orphans_are_found_and_removed_where_they_lie(spark):
+    fact = spark.createDataFrame([(1, "a"), (7, "b"), (7, "c"), (None, "d"), (2, "e")], "k bigint, v string")
+    dim = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id bigint")
+    for found, expected in ((joins.drop_existing(fact, "k", dim, "id", max_broadcast_rows=1), "bc"),
+                            (joins.drop_existing(fact, "k", dim, "id"), "bc"),
+                            (keep_known_or_missing(fact, "k", dim, "id"), "ade")):
+        assert "".join(sorted(r["v"] for r in found.collect())) == expected
+        assert "Exchange hashpartitioning(k" not in _plan(found)
+
+
 def test_products_are_paired_in_partitions_that_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     baskets = spark.range(900).selectExpr("id div 3 AS source_sale_id", "id % 3 AS product_id")

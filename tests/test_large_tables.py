@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from starwright.operators import joins
 from starwright.operators.asof import join_version_in_force
 from starwright.operators.catalog import column_facts
+from starwright.operators.incremental import not_yet_loaded
 from starwright.operators.integrity import keep_known_or_missing, one_per_key
-from starwright.plans import retail
+from starwright.plans import outcomes, retail
 from starwright.plans.baskets import pair_counts
 from starwright.plans.checks import unknown_keys
 from starwright.plans.history import marks_from_load
@@ -124,6 +125,27 @@ def test_orphans_are_found_and_removed_where_they_lie(spark):
         assert "Exchange hashpartitioning(k" not in _plan(found)
 
 
+def test_judged_lines_move_to_their_invoice_only(spark, sf0001, monkeypatch):
+    wh = warehouse_for(spark, sf0001)
+    wh.load(["dim_product", "dim_customer", "dim_employee"])
+
+    def judged():
+        return outcomes.sale_outcomes(wh.src("invoice_lines").dropDuplicates(["id"]), wh)
+
+    counts = [{r["outcome"]: r["count"] for r in judged().groupBy("outcome").count().collect()}]
+    monkeypatch.setattr(outcomes, "is_small", lambda dim: False)
+    rows = judged()
+    counts.append({r["outcome"]: r["count"] for r in rows.groupBy("outcome").count().collect()})
+    assert counts[0] == counts[1] and len(counts[0]) > 3
+    assert not any(f"Exchange hashpartitioning({key}_id" in _plan(rows) for key in ("product", "customer", "employee"))
+
+
+def test_rows_above_all_loaded_keys_are_not_joined(spark):
+    loaded = spark.range(100)
+    assert "Join" not in _plan(not_yet_loaded(spark.range(100, 110), loaded, "id"))
+    assert sorted(r["id"] for r in not_yet_loaded(spark.range(98, 102), loaded, "id").collect()) == [100, 101]
+
+
 def test_products_are_paired_in_partitions_that_follow_the_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     baskets = spark.range(900).selectExpr("id div 3 AS source_sale_id", "id % 3 AS product_id")
